@@ -126,26 +126,30 @@ WIFI_SILVER_COLUMNS = ("connection_id", "timestamp", "ssid", "bssid", "signal_st
                        "security_type", "frequency", "location_lat", "location_lon", "device_id")
 
 
-def location_valid(raw: DataFrame) -> DataFrame:
-    """Typed location rows passing every drop rule, before deduplication."""
-    typed = conform_location(raw)
+def location_valid(raw: DataFrame, typed: bool = False) -> DataFrame:
+    """Typed location rows passing every drop rule, before deduplication.
+
+    ``typed`` says the input already went through :func:`conform_location`.
+    """
+    typed = raw if typed else conform_location(raw)
     if "ingestion_timestamp" not in typed.columns:
         typed = typed.withColumn("ingestion_timestamp", F.current_timestamp())
     return drop_invalid(typed, location_rules())
 
 
-def location_silver(raw: DataFrame) -> DataFrame:
+def location_silver(raw: DataFrame, typed: bool = False) -> DataFrame:
     """Clean location events: typed, validated, one row per (event_id, user_id)."""
-    deduped = first_arrival(location_valid(raw), ["event_id", "user_id"])
+    deduped = first_arrival(location_valid(raw, typed), ["event_id", "user_id"])
     return (deduped.withColumn("processing_timestamp", F.current_timestamp())
             .select(*LOCATION_SILVER_COLUMNS))
 
 
-def wifi_valid(raw: DataFrame) -> DataFrame:
+def wifi_valid(raw: DataFrame, typed: bool = False) -> DataFrame:
     """Typed WiFi rows passing every drop rule, before deduplication."""
-    return drop_invalid(conform_wifi(raw, keep_lineage=True), wifi_rules())
+    rows = raw if typed else conform_wifi(raw, keep_lineage=True)
+    return drop_invalid(rows, wifi_rules())
 
 
-def wifi_silver(raw: DataFrame) -> DataFrame:
+def wifi_silver(raw: DataFrame, typed: bool = False) -> DataFrame:
     """Clean WiFi connections: typed, validated, one row per connection_id."""
-    return first_arrival(wifi_valid(raw), ["connection_id"]).select(*WIFI_SILVER_COLUMNS)
+    return first_arrival(wifi_valid(raw, typed), ["connection_id"]).select(*WIFI_SILVER_COLUMNS)

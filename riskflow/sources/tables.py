@@ -46,9 +46,10 @@ def write_clustered(df: DataFrame, path: str, cols, mode: str = "append") -> int
 
 
 def table_exists(spark, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # AnalysisException for a missing or empty folder
+    """True when ``path`` holds a Parquet table (checked through Hadoop's file system API)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
         return False
+    return any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(hpath))
