@@ -105,15 +105,27 @@ def quality_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return totals.select(F.inline(entries))
 
 
+RUN_TIME_COLUMNS = ("ingestion_timestamp", "processing_timestamp")
+
+
+def tie_break_columns(df: DataFrame, keys, order) -> list[str]:
+    """Remaining columns, in table order, that settle copies equal in ``order``."""
+    skip = set(keys) | set(order) | set(RUN_TIME_COLUMNS)
+    return [c for c in df.columns if c not in skip]
+
+
 def first_arrival(df: DataFrame, keys: list[str],
                   order: tuple[str, ...] = ("arrival_ts", "source_file")) -> DataFrame:
     """One row per key: the copy that arrived first, ties by landing file.
 
+    Copies that also tie on the landing file are settled by their other
+    values (non-NULL first), so the survivor never depends on row order.
     Planned as ``row_number() = 1``, which Spark turns into a map-side group
     limit before the shuffle, so a key with very many copies is reduced in
     each input task and never reaches one reducer whole.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    by = list(order) + tie_break_columns(df, keys, order)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in by])
     return (df.withColumn("_copy_rank", F.row_number().over(w))
             .filter(F.col("_copy_rank") == 1).drop("_copy_rank"))
 

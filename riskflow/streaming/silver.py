@@ -45,8 +45,9 @@ def first_valid_copies(valid: DataFrame, keys: Sequence[str],
                        order: Sequence[str] = ("arrival_ts", "source_file")) -> DataFrame:
     """Stateful dedup of a stream of valid rows: the first copy per key, once ever."""
     ship_package(valid.sparkSession)
+    by = list(order) + quality.tie_break_columns(valid, keys, order)
     return valid.groupBy(*keys).applyInPandasWithState(
-        _first_copy(order), valid.schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+        _first_copy(by), valid.schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def location_silver_stream(raw_stream: DataFrame) -> DataFrame:
