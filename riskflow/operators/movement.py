@@ -204,3 +204,45 @@ def travel_summary(silver: DataFrame, max_kmh: float = 800.0, decimals: int = 2)
         F.count_distinct("cell_lat", "cell_lon").alias("distinct_cells"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))
+
+
+def typical_position_by_time(silver: DataFrame, days: int = 30) -> DataFrame:
+    """Typical position over the previous ``days`` of a user's events (a time frame).
+
+    With s the whole epoch second of an event, the frame holds the user's
+    events with seconds in [s - days·86400, s - 1]; events in the same second
+    are excluded.  Each event adds two probe rows, at s - days·86400 and at s,
+    that sort before any event of the same second and carry no weight; the
+    inclusive prefix sum at a probe is then the sum over all earlier seconds,
+    and the frame is the difference of the two probes.  The prefix sums come
+    from the chunked :func:`~riskflow.operators.trajectory.sequence`, so no
+    task holds a whole user.
+    """
+    span = days * 86400
+    sec = epoch_seconds("timestamp")
+    base = silver.select("event_id", USER, "latitude", "longitude", sec.alias("_sec"))
+    events = base.select(USER, "_sec", F.lit(1).alias("_kind"), "event_id",
+                         F.lit(1).alias("_one"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
+                         F.lit(None).cast("string").alias("_probe"))
+    probes = [base.select(USER, (F.col("_sec") - span if which == "lo" else F.col("_sec")).alias("_sec"),
+                          F.lit(0).alias("_kind"), "event_id", F.lit(0).alias("_one"), F.lit(0.0).alias("_lat"),
+                          F.lit(0.0).alias("_lon"), F.lit(which).alias("_probe"))
+              for which in ("lo", "hi")]
+    rows = events.unionByName(probes[0]).unionByName(probes[1]) \
+        .withColumn("_t", F.timestamp_seconds(F.col("_sec")))
+    seq = sequence(rows, USER, ("_t", "_kind", "event_id", "_probe"), sum_cols=("_one", "_lat", "_lon"))
+    at = seq.filter(F.col("_probe").isNotNull())
+
+    def edge(which, c):
+        return F.max(F.when(F.col("_probe") == which, F.col(f"_cum_{c}")))
+
+    frame = at.groupBy("event_id", USER).agg(
+        *[(edge("hi", c) - edge("lo", c)).alias(c) for c in ("_one", "_lat", "_lon")])
+    n = F.col("_one").cast("long")
+    out = frame.join(base, ["event_id", USER]).select(
+        "event_id", USER, n.alias("events_30d"),
+        F.when(n > 0, F.col("_lat") / n).alias("avg_latitude_30d"),
+        F.when(n > 0, F.col("_lon") / n).alias("avg_longitude_30d"), "latitude", "longitude")
+    return out.select("event_id", USER, "events_30d", "avg_latitude_30d", "avg_longitude_30d",
+                      geo.haversine_km("latitude", "longitude", "avg_latitude_30d", "avg_longitude_30d")
+                      .alias("distance_from_typical_30d_km"))

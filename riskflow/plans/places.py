@@ -38,3 +38,13 @@ def location_geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
                                   read_table(spark, folder, "places"), read_table(spark, folder, "pois"))
     overwrite_table(enriched, path)
     return spark.read.parquet(path)
+
+
+def location_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """k-means clusters of clean event positions on the unit sphere."""
+    from riskflow.operators.clustering import cluster_positions
+
+    run = new_run_dir(spark, "location_clusters")
+    overwrite_table(clean_locations(spark, folder).select("event_id", "user_id", "latitude", "longitude"),
+                    f"{run}/positions")
+    return cluster_positions(spark.read.parquet(f"{run}/positions"), k)
