@@ -116,3 +116,19 @@ def location_layer_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def wifi_layer_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "wifi_layers")
     return refresh_wifi_layers(spark, table_path(folder, "wifi_raw"), root)
+
+
+def stream_score_and_alert(spark: SparkSession, folder: str, threshold: float = 0.6) -> DataFrame:
+    """Train and save a detector, then stream the landed events through scoring and alerting.
+
+    A fitted forest rarely scores beyond the 0.9 alert threshold, so this job
+    alerts at 0.6 by default.  Returns the alert table.
+    """
+    from riskflow.plans.models import train_location_model
+    from riskflow.streaming import score_alert
+
+    root = new_run_dir(spark, "stream_score_and_alert")
+    train_location_model(spark, folder, f"{root}/training")
+    score_alert.score_and_alert(spark, table_path(folder, "location_raw"), f"{root}/stream",
+                                f"{root}/training/location_model", threshold)
+    return score_alert.alerts_table(spark, f"{root}/stream")
