@@ -41,7 +41,7 @@ def refresh_location_layers(spark: SparkSession, source: str, root: str, zones:
     ingest.ingest_locations(spark, source, f"{root}/bronze", f"{root}/_checkpoints/bronze", max_files=max_files)
     stream_location_silver(spark, ingest.bronze_stream(spark, f"{root}/bronze", LOCATION_RAW_SCHEMA),
                            f"{root}/silver", f"{root}/_checkpoints/silver")
-    clean = spark.read.parquet(f"{root}/silver")
+    clean = silver.read_table(spark, f"{root}/silver")
     overwrite_table(movement.location_gold(clean), f"{root}/gold")
     if zones is not None and places is not None and pois is not None:
         overwrite_table(spatial.geo_enrich(clean, zones, places, pois), f"{root}/geo_enriched")
@@ -53,7 +53,7 @@ def refresh_wifi_layers(spark: SparkSession, source: str, root: str, max_files:
     ingest.ingest_connections(spark, source, f"{root}/bronze", f"{root}/_checkpoints/bronze", max_files=max_files)
     stream_wifi_silver(spark, ingest.bronze_stream(spark, f"{root}/bronze", WIFI_RAW_SCHEMA),
                        f"{root}/silver", f"{root}/_checkpoints/silver")
-    overwrite_table(wifi.wifi_gold(spark.read.parquet(f"{root}/silver")), f"{root}/gold")
+    overwrite_table(wifi.wifi_gold(silver.read_table(spark, f"{root}/silver")), f"{root}/gold")
     return spark.read.parquet(f"{root}/gold")
 
 
@@ -79,7 +79,7 @@ def location_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     typed = quality.conform_location(ingest.landed_stream(spark, table_path(folder, "location_raw"),
                                                           LOCATION_RAW_SCHEMA))
     silver.run_quality_counts(typed, quality.location_rules(), f"{root}/quality", f"{root}/_ck_quality")
-    return spark.read.parquet(f"{root}/silver")
+    return silver.read_table(spark, f"{root}/silver")
 
 
 def wifi_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def wifi_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     stream_wifi_silver(spark, src, f"{root}/silver", f"{root}/_ck_silver")
     typed = quality.conform_wifi(ingest.landed_stream(spark, table_path(folder, "wifi_raw"), WIFI_RAW_SCHEMA))
     silver.run_quality_counts(typed, quality.wifi_rules(), f"{root}/quality", f"{root}/_ck_quality")
-    return spark.read.parquet(f"{root}/silver")
+    return silver.read_table(spark, f"{root}/silver")
 
 
 def location_stream_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,7 +69,8 @@ def score_and_alert(spark: SparkSession, source: str, root: str, model_path: str
         critical.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
 
     stream = silver.location_silver_stream(ingest.landed_stream(spark, source, LOCATION_RAW_SCHEMA, max_files))
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoints/score")
+    query = (stream.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", f"{root}/_checkpoints/score")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

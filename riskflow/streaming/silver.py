@@ -1,12 +1,16 @@
 """Streaming silver: validate and deduplicate events as files arrive.
 
 Rows are typed and checked against the drop rules first, so only valid
-copies compete.  The survivor of a key is chosen by a stateful operator
-keyed on the dedup key: within a micro-batch it takes the copy with the
-earliest arrival (then the smaller landing file); the key's state records
-that a row was emitted, so copies arriving later, even days late or after a
-restart, add nothing.  There is no watermark: late rows are never dropped,
-and the state lives in the checkpoint (RocksDB when configured).
+copies compete.  The survivor of a key comes from a native streaming
+aggregation keyed on the dedup key: ``min_by`` of the row, ordered by the
+micro-batch time and then arrival time, landing file and the other values,
+plus the latest micro-batch time the key was seen in.  A copy from an
+earlier micro-batch therefore always wins, and within a micro-batch the
+earliest arrival wins.  In update mode a key comes out whenever a copy of it
+arrives; it is kept only when its winning copy belongs to the current
+micro-batch, i.e. the first time.  There is no watermark: late rows are never
+dropped, and the state lives in the checkpoint (RocksDB when configured), so
+a restart neither loses nor repeats a key.
 
 Per-rule quality counts are a running global aggregate of the same stream;
 each micro-batch overwrites the published totals, and the checkpoint keeps
@@ -15,39 +19,29 @@ them across restarts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskflow.operators import quality
-from riskflow.session import ship_package
-
-
-def _first_copy(order: Sequence[str]):
-    order = list(order)
-
-    def pick(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if state.exists or not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        first = rows.sort_values(order, kind="mergesort", na_position="last").head(1)
-        state.update((True,))
-        yield first
-
-    return pick
 
 
 def first_valid_copies(valid: DataFrame, keys: Sequence[str],
                        order: Sequence[str] = ("arrival_ts", "source_file")) -> DataFrame:
-    """Stateful dedup of a stream of valid rows: the first copy per key, once ever."""
-    ship_package(valid.sparkSession)
-    by = list(order) + quality.tie_break_columns(valid, keys, order)
-    return valid.groupBy(*keys).applyInPandasWithState(
-        _first_copy(by), valid.schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+    """Stateful dedup of a stream of valid rows: the first copy per key, emitted once.
+
+    The result is an update-mode stream; write it with :func:`run_to_table`.
+    """
+    keys = list(keys)
+    others = [c for c in valid.columns if c not in keys]
+    by = ["_batch_ts", *order, *quality.tie_break_columns(valid, keys, order)]
+    stamped = valid.withColumn("_batch_ts", F.current_timestamp())
+    agg = stamped.groupBy(*keys).agg(
+        F.min_by(F.struct(*others, "_batch_ts"), F.struct(*by)).alias("_first"),
+        F.max("_batch_ts").alias("_last_seen"))
+    fresh = agg.filter(F.col("_first._batch_ts") == F.col("_last_seen"))
+    return fresh.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
 def location_silver_stream(raw_stream: DataFrame) -> DataFrame:
@@ -65,13 +59,24 @@ def wifi_silver_stream(raw_stream: DataFrame) -> DataFrame:
 
 
 def run_to_table(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet table (file sink, exactly once) until input is exhausted."""
-    query = (stream.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
+    """Append each micro-batch of an update-mode stream to a table, until input is exhausted.
+
+    Each micro-batch goes to its own ``batch_id=N`` folder, written in
+    overwrite mode, so a replayed micro-batch replaces its own output.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    query = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """All micro-batch folders of a table written by :func:`run_to_table`."""
+    return spark.read.parquet(path).drop("batch_id")
+
+
 def quality_counts_stream(typed_stream: DataFrame, rules: list[quality.Rule]) -> DataFrame:
     """Running pass counts per rule and the row count, as one aggregate row."""
     return typed_stream.agg(F.count(F.lit(1)).alias("_rows"),

@@ -44,7 +44,7 @@ def test_stream_silver_equals_batch_across_restarts(spark, tmp_path):
         all_rows += rows
         src = ingest.landed_stream(spark, landing, LOCATION_RAW_SCHEMA)
         jobs.stream_location_silver(spark, src, table, ck)  # a new query each time: a restart
-    streamed = spark.read.parquet(table)
+    streamed = silver.read_table(spark, table)
     batch = quality.location_silver(spark.createDataFrame(all_rows, LOCATION_RAW_SCHEMA))
     cols = ["event_id", "user_id", "timestamp", "latitude", "longitude", "source_file"]
     assert sorted(map(tuple, streamed.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
@@ -52,7 +52,7 @@ def test_stream_silver_equals_batch_across_restarts(spark, tmp_path):
     assert got == {1: 10.0, 2: 11.0, 6: 1.0, 7: -90.0, 8: 10.5}
     # A rerun with nothing new adds nothing.
     jobs.stream_location_silver(spark, ingest.landed_stream(spark, landing, LOCATION_RAW_SCHEMA), table, ck)
-    assert spark.read.parquet(table).count() == 5
+    assert silver.read_table(spark, table).count() == 5
 
 
 def test_stream_quality_counts_keep_totals(spark, tmp_path):
