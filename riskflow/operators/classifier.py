@@ -41,7 +41,7 @@ def build_pipeline(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Seque
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=num_trees,
                                     maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed,
-                                    minInstancesPerNode=2)
+                                    minInstancesPerNode=2, maxMemoryInMB=1024)
     return Pipeline(stages=[*indexers, assembler, forest])
 
 

@@ -105,14 +105,16 @@ def score_bins(latest: DataFrame, literal: bool = False) -> DataFrame:
                          anomaly_score_bin("anomaly_score", literal).alias("risk_tier"))
 
 
-def top_anomalies(latest: DataFrame, k: int = 20) -> DataFrame:
+def top_anomalies(latest: DataFrame, k: int = 20, descending: bool = False) -> DataFrame:
     """The k lowest (most anomalous) scores, ties by event_id, ranked 1..k.
 
-    ``orderBy().limit()`` plans as a per-task top-k and a final merge of k
-    rows per task; the rank is numbered on those k rows only.
+    ``descending=True`` ranks the highest scores first, i.e. the least
+    anomalous rows.  ``orderBy().limit()`` plans as a per-task top-k and a
+    final merge of k rows per task; the rank is numbered on those k rows only.
     """
-    top = latest.orderBy(F.col("anomaly_score").asc(), F.col("event_id").asc()).limit(k)
-    w = Window.orderBy(F.col("anomaly_score").asc(), F.col("event_id").asc())
+    score = F.col("anomaly_score").desc() if descending else F.col("anomaly_score").asc()
+    top = latest.orderBy(score, F.col("event_id").asc()).limit(k)
+    w = Window.orderBy(score, F.col("event_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "event_id", "user_id",
                       "anomaly_score", "is_suspicious", "inference_timestamp")
 

@@ -53,3 +53,27 @@ def table_exists(spark, path: str) -> bool:
     if not fs.exists(hpath):
         return False
     return any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(hpath))
+
+
+LAYERS = ("bronze", "silver", "gold")
+
+
+def publish_layer(df: DataFrame, path: str, comment: str, quality: str, mode: str = "overwrite") -> int:
+    """Store a batch result as a table of a layer, with its description.
+
+    ``quality`` is the layer tag ('bronze', 'silver' or 'gold').  The comment
+    and tag are written beside the data as ``_layer.json`` (one small file
+    written through Spark), so readers and catalogs can pick them up.
+    """
+    if quality not in LAYERS:
+        raise ValueError(f"quality must be one of {LAYERS}")
+    rows = _write(df, path, mode)
+    spark = df.sparkSession
+    meta = spark.createDataFrame([(comment, quality, rows)], "comment string, quality string, rows long")
+    meta.coalesce(1).write.mode("overwrite").json(f"{path}_layer.json")
+    return rows
+
+
+def preview(df: DataFrame, n: int = 10, order=None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` by ``order`` for a repeatable sample."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -30,18 +30,48 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def landed_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+def landed_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None,
+                  fmt: str = "parquet") -> DataFrame:
     """File stream over ``source`` (a landing folder, or one landed file) with a declared schema.
 
-    A single file is streamed as its folder filtered to that file name.
+    ``fmt`` is the landed file format ('parquet' or 'json').  A single file is
+    streamed as its folder filtered to that file name.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(source)
+
+
+def read_landed(spark: SparkSession, source: str, schema: StructType | None = None, streaming: bool = True,
+                fmt: str = "json") -> DataFrame:
+    """Landed device records as a stream or a batch.
+
+    With ``schema=None`` a batch read infers the schema (useful to inspect a
+    new feed); production reads pass the declared all-text schema.  Records
+    without a ``source_file`` get the path of the file they came from, and
+    every record gets its ``ingestion_timestamp``.
+    """
+    if streaming:
+        if schema is None:
+            raise ValueError("a file stream needs a declared schema")
+        df = landed_stream(spark, source, schema, fmt=fmt)
+    else:
+        reader = spark.read.format(fmt)
+        df = (reader.schema(schema) if schema is not None else reader).load(source)
+    return add_lineage(df)
+
+
+def add_lineage(df: DataFrame, now=None) -> DataFrame:
+    """Adds ``ingestion_timestamp`` and, when missing, ``source_file`` from the file metadata."""
+    out = df
+    if "source_file" not in df.columns:
+        out = out.withColumn("source_file", F.col("_metadata.file_path"))
+    ts = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    return out.withColumn("ingestion_timestamp", ts)
 
 
 def bronze_schema(schema: StructType) -> StructType:
@@ -62,13 +92,13 @@ def bronze_stream(spark: SparkSession, bronze: str, schema: StructType) -> DataF
 
 
 def ingest(spark: SparkSession, source: str, schema: StructType, bronze: str, checkpoint: str,
-           cluster_by: Sequence[str], max_files: int | None = None) -> None:
+           cluster_by: Sequence[str], max_files: int | None = None, fmt: str = "parquet") -> None:
     """Run the ingest until the landed files are exhausted, then stop."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("ingestion_timestamp", F.current_timestamp())
         clustered(stamped, list(cluster_by)).write.mode("overwrite").parquet(f"{bronze}/batch_id={batch_id}")
 
-    query = (landed_stream(spark, source, schema, max_files).writeStream
+    query = (landed_stream(spark, source, schema, max_files, fmt).writeStream
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
