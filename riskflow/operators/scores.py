@@ -65,10 +65,20 @@ def score_distribution(latest: DataFrame, exact: bool = True) -> DataFrame:
     """
     scores = latest.select("anomaly_score")
     if exact:
-        ranked = stats.global_rank(scores.filter(F.col("anomaly_score").isNotNull()), "anomaly_score")
+        ranked = stats.value_counts_ranked(scores, "anomaly_score")
+        w = F.col("_w")
         quart = [stats.interpolated_quantile(ranked, "anomaly_score", q).alias(f"p{int(q * 100)}")
                  for q in (0.25, 0.5, 0.75)]
-        src = ranked
+        s = F.col("anomaly_score")
+        total = F.sum(w)
+        mean = F.sum(s * w) / total
+        # Sample deviation from the weighted sums of the distinct scores; scores lie
+        # in [-1, 0), so the two sums stay well conditioned.
+        sd = F.sqrt(F.greatest(F.lit(0.0), (F.sum(w * F.pow(s, 2)) - F.pow(F.sum(w * s), 2) / total) / (total - 1)))
+        out = ranked.agg(total.cast("bigint").alias("count"), mean.alias("mean"),
+                         F.when(total > 1, sd).alias("stddev"), F.min(s).alias("min"), *quart,
+                         F.max(s).alias("max"))
+        return out.select("count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
     else:
         approx = F.percentile_approx("anomaly_score", [0.25, 0.5, 0.75], 10000)
         quart = [approx[i].alias(f"p{p}") for i, p in enumerate((25, 50, 75))]

@@ -3,9 +3,10 @@
 Exact quantiles need every value's rank.  A global window (``row_number()``
 with no partition) would put the whole table in one task, so ranks are built
 from a range-partitioned sort instead: Spark samples range bounds, each task
-sorts one value range, per-task counts give each task its offset, and a
-value's rank is its task offset plus its position inside the task.  Nothing
-but one count per task leaves the executors.
+sorts one value range, per-task totals give each task its offset, and a
+value's rank is its task offset plus its running count inside the task.
+Values are first reduced to distinct values with counts, so ties cost one
+row.  Nothing but one total per task leaves the executors.
 """
 
 from __future__ import annotations
@@ -46,19 +47,34 @@ def global_rank(df: DataFrame, col: str, descending: bool = False) -> DataFrame:
     return global_cumsum(df, col, None, descending, "_rank")
 
 
+def value_counts_ranked(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-NULL values with their count ``_w``, running count ``_cum`` and total ``_n``.
+
+    Equal values collapse in a partial aggregate before any shuffle, so a
+    value repeated a billion times is one row here, and the range sort never
+    meets a tie it cannot split.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
+    return global_cumsum(counts, col, "_w", out="_cum")
+
+
 def interpolated_quantile(ranked: DataFrame, col: str, q: float) -> Column:
-    """Aggregate: linear interpolation at position 1 + (n - 1)·q over ``ranked``."""
+    """Aggregate over :func:`value_counts_ranked`: linear interpolation at 1 + (n - 1)·q."""
     pos = F.lit(1.0) + (F.col("_n") - 1) * F.lit(q)
     lo, hi = F.floor(pos), F.ceil(pos)
-    v_lo = F.max(F.when(F.col("_rank") == lo, F.col(col)))
-    v_hi = F.max(F.when(F.col("_rank") == hi, F.col(col)))
+    first = F.col("_cum") - F.col("_w") + 1  # rank of the first copy of this value
+
+    def at(rank):
+        return F.max(F.when((first <= rank) & (rank <= F.col("_cum")), F.col(col)))
+
+    v_lo, v_hi = at(lo), at(hi)
     frac = F.max(pos - lo)
     return v_lo + (v_hi - v_lo) * frac
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
     """Exact interpolated quantiles of a column, as Python floats (NULL values ignored)."""
-    ranked = global_rank(df.select(col).filter(F.col(col).isNotNull()), col)
+    ranked = value_counts_ranked(df.select(col), col)
     row = ranked.agg(*[interpolated_quantile(ranked, col, q).alias(f"q{i}") for i, q in enumerate(qs)]).first()
     if row is None:
         return [None] * len(qs)
