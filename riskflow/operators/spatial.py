@@ -61,11 +61,11 @@ def circle_cells(circles: DataFrame, lat: str, lon: str, radius: Column, size: f
     col_lo = F.floor((F.col(lon) - dlon + 180.0) / size).cast("int")
     col_hi = F.floor((F.col(lon) + dlon + 180.0) / size).cast("int")
     col_hi = F.when(col_hi - col_lo >= nlon, col_lo + nlon - 1).otherwise(col_hi)
+    # The column range spans at most nlon cells, so wrapped cells never repeat.
     return (circles
             .withColumn("_row", F.explode(F.sequence(row_lo, row_hi)))
             .withColumn("_col", F.explode(F.sequence(col_lo, col_hi)))
-            .withColumn("_col", F.pmod(F.col("_col"), F.lit(nlon)))
-            .dropDuplicates([*circles.columns, "_row", "_col"]))
+            .withColumn("_col", F.pmod(F.col("_col"), F.lit(nlon))))
 
 
 def _events_with_cell(events: DataFrame, size: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:

@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_SECONDS = 3600
+DEFAULT_CHUNK_SECONDS = 900
 EXACT = "decimal(38,18)"
 
 
@@ -43,6 +43,24 @@ def time_bucket(ts: str | Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def suggest_chunk_seconds(table: DataFrame, key="user_id", time_col: str = "timestamp",
+                          target_rows: int = 1_000_000) -> int:
+    """Chunk length that keeps the busiest key near ``target_rows`` events per chunk.
+
+    Meant for a stored table: it reads only the key and time columns, in one
+    aggregate, and returns a length between 1 second and 1 day.
+    """
+    keys = _keys(key)
+    per_key = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_lo"),
+                                       F.max(time_col).alias("_hi"))
+    row = per_key.agg(F.max_by(F.struct("_n", "_lo", "_hi"), "_n").alias("m")).first()
+    if row is None or row["m"] is None:
+        return DEFAULT_CHUNK_SECONDS
+    n, lo, hi = row["m"]["_n"], row["m"]["_lo"], row["m"]["_hi"]
+    span = max(1.0, (hi - lo).total_seconds()) if lo is not None and hi is not None else 86400.0
+    return int(min(86400, max(1, span * target_rows / max(n, 1))))
+
+
 def sequence(events: DataFrame, key="user_id", order: Sequence[str] = ("timestamp", "event_id"),
              lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = (),
              square_cols: Sequence[str] = (), chunk_seconds: int = DEFAULT_CHUNK_SECONDS,

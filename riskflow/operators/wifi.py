@@ -110,3 +110,25 @@ def training_features(gold: DataFrame) -> tuple[str, ...]:
 
 def risky_flag(score_col: str = "risk_score") -> F.Column:
     return flag(F.col(score_col) > 0.5)
+
+
+def device_patterns(silver: DataFrame) -> DataFrame:
+    """Historical connection pattern of each device.
+
+    Per non-NULL device: connections, distinct networks and access points,
+    the shares of night (22:00-06:59 UTC), weekend and open-network
+    connections, the mean signal and the first and last connection time.
+    """
+    hour = hour_of_day("timestamp")
+    dow = day_of_week("timestamp")
+    n = F.count(F.lit(1))
+    return silver.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        n.alias("connections"),
+        F.count_distinct("ssid").alias("distinct_ssids"),
+        F.count_distinct("bssid").alias("distinct_bssids"),
+        (F.count_if((hour >= 22) | (hour <= 6)) / n).alias("night_share"),
+        (F.count_if(dow.isin(1, 7)) / n).alias("weekend_share"),
+        (F.count_if(F.col("security_type") == "OPEN") / n).alias("open_share"),
+        F.avg("signal_strength").alias("avg_signal_strength"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"))

@@ -68,3 +68,8 @@ def ssid_reputation_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_network_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return wifi.device_exposure(clean_connections(spark, folder))
+
+
+def device_connection_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: how often, where, when and over what kind of networks it connects."""
+    return wifi.device_patterns(clean_connections(spark, folder))

@@ -33,14 +33,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Batch scan of one Parquet table in ``folder``.
 
     Raw tables are read with their declared schema; others with the schema
-    stored in the files.
+    stored in the files.  With ``spread``, a scan that yields fewer splits
+    than the cluster has cores (a small table in one row group) is spread
+    round-robin over the cores; large inputs already have more splits and
+    are left alone.
     """
     reader = spark.read
     schema = RAW_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

@@ -34,6 +34,7 @@ def made_up_points(seed=5, n=400):
     return pts
 
 
+# Zones made up for the test: around the north pole, across the date line, around the south pole.
 ZONES = [(1, "north", 89.95, 10.0, 50.0, True), (2, "dateline", -17.01, 179.98, 80.0, False),
          (3, "south", -89.5, 0.0, 120.0, None), (4, "none", 0.0, 0.0, None, True),
          (5, "wide", -17.0, -179.9, 300.0, True)]

@@ -92,3 +92,10 @@ def test_feature_plan_has_no_python_udf_and_no_user_only_window(spark):
     # Every window is partitioned by the user *and* a time chunk, or by a small chunk table.
     feats = movement.movement_features(silver).filter(F.col("user_id") == "single").collect()
     assert feats[0].distance_from_prev_km == 0.0 and feats[0].velocity_kmh == 0.0
+
+
+def test_suggested_chunk_shrinks_for_a_busy_key(spark):
+    from riskflow.operators.trajectory import suggest_chunk_seconds
+
+    df = spark.createDataFrame(made_up_events(), SCHEMA)
+    assert suggest_chunk_seconds(df, target_rows=10) < suggest_chunk_seconds(df, target_rows=1000) <= 86400
