@@ -38,3 +38,24 @@ def parse_int(c: str | Column) -> Column:
     """Integer text -> INT; decimals, words and out-of-range text -> NULL."""
     s = _col(c)
     return F.when(s.rlike(INTEGER_TEXT), s.try_cast("int"))
+
+
+def utc_instant(value) -> Column:
+    """A clock value as a TIMESTAMP literal; text without an offset is read as UTC.
+
+    Accepts ISO-8601 text or a ``datetime`` (naive ones are taken as UTC), so
+    results never depend on the session time zone.
+    """
+    import datetime as _dt
+    import re
+
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, _dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=_dt.timezone.utc)
+        return F.lit(value)
+    text = str(value)
+    if not re.search(HAS_ZONE, text):
+        text += "Z"
+    return F.lit(text).cast("timestamp")

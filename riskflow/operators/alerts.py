@@ -9,11 +9,11 @@ shrinks to the users that matter.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.functions.parsing import utc_instant
+
 ALERT_COLUMNS = ("event_id", "user_id", "timestamp", "anomaly_score", "risk_level", "velocity_kmh",
                  "distance_from_typical_km", "impossible_velocity", "inference_timestamp")
 CONTEXT_COLUMNS = ("timestamp", "velocity_kmh", "distance_from_typical_km", "impossible_velocity")
@@ -21,13 +21,7 @@ DEFAULT_THRESHOLD = 0.9
 
 
 def _ts(now) -> Column:
-    if isinstance(now, Column):
-        return now
-    if isinstance(now, str):
-        return F.lit(now).cast("timestamp")
-    if isinstance(now, dt.datetime) and now.tzinfo is None:
-        now = now.replace(tzinfo=dt.timezone.utc)
-    return F.lit(now)
+    return utc_instant(now)
 
 
 def recent_detections(log: DataFrame, now, lookback: str = "1 hour") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions import tiers
+from riskflow.functions.parsing import utc_instant
 
 NUMERIC_FEATURES = ("signal_strength", "frequency", "location_lat", "location_lon", "hour_of_day",
                     "day_of_week", "is_weekend", "is_open_network", "is_wep", "is_5ghz",
@@ -74,7 +75,7 @@ class RiskClassifier:
     def score(self, df: DataFrame, now=None, output: str = "probability") -> DataFrame:
         """risk_score, is_high_risk (> 0.5), risk_level tier and inference_timestamp."""
         scored = self.probability(df, output)
-        ts = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+        ts = F.current_timestamp() if now is None else utc_instant(now)
         return scored.withColumns({"is_high_risk": tiers.high_risk_flag("risk_score"),
                                    "risk_level": tiers.risk_level("risk_score"),
                                    "inference_timestamp": ts})

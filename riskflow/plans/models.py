@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskflow.functions.parsing import utc_instant
+
 from riskflow.functions.tiers import anomaly_score_bin
 from riskflow.operators import evaluation, training, wifi as wifi_ops
 from riskflow.operators.classifier import RiskClassifier
@@ -124,7 +126,7 @@ SCORE_COLUMNS = (*FEATURE_TABLE_COLUMNS[:3], *MODEL_FEATURES, "anomaly_score", "
 def score_locations(model: IsolationForestModel, features: DataFrame, now=None,
                     literal_bins: bool = False) -> DataFrame:
     """Score feature rows: anomaly score, ±1 prediction, 0/1 flag, tier and run time."""
-    ts = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    ts = F.current_timestamp() if now is None else utc_instant(now)
     scored = model.transform(features.select(*FEATURE_TABLE_COLUMNS[:3], *MODEL_FEATURES))
     return scored.withColumns({"risk_level": anomaly_score_bin("anomaly_score", literal_bins),
                                "inference_timestamp": ts}).select(*SCORE_COLUMNS)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from riskflow.functions.parsing import utc_instant
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from riskflow.sources.raw import LOCATION_RAW_SCHEMA, WIFI_RAW_SCHEMA
@@ -70,7 +72,7 @@ def add_lineage(df: DataFrame, now=None) -> DataFrame:
     out = df
     if "source_file" not in df.columns:
         out = out.withColumn("source_file", F.col("_metadata.file_path"))
-    ts = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    ts = F.current_timestamp() if now is None else utc_instant(now)
     return out.withColumn("ingestion_timestamp", ts)
 
 
