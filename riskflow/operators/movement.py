@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions import geo
 from riskflow.functions.calendar import calendar_columns, epoch_seconds, flag
+from riskflow.operators.quality import fill_numeric
 from riskflow.operators.trajectory import rolling_previous, sequence
 
 USER = "user_id"
@@ -181,12 +182,8 @@ def location_gold(silver: DataFrame, rows: int = 100, max_kmh: float = 800.0,
         "far_from_typical": flag(F.col("distance_from_typical_km") > far_km),
         "is_new_location": flag(F.col("location_visit_count") == 1),
     })
-    silver_cols = list(silver.columns)
-    out = work.select(*silver_cols, *MODEL_FEATURES, *GOLD_EXTRA)
-    numeric = [f.name for f in out.schema.fields
-               if f.dataType.typeName() in ("double", "float", "integer", "long", "short", "byte", "decimal")]
-    return out.select(*[F.coalesce(F.col(c), F.lit(0).cast(out.schema[c].dataType)).alias(c)
-                        if c in numeric else F.col(c) for c in out.columns])
+    out = work.select(*silver.columns, *MODEL_FEATURES, *GOLD_EXTRA)
+    return fill_numeric(out, 0)
 
 
 def travel_summary(silver: DataFrame, max_kmh: float = 800.0, decimals: int = 2) -> DataFrame:

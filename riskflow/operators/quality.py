@@ -165,3 +165,25 @@ def wifi_valid(raw: DataFrame, typed: bool = False) -> DataFrame:
 def wifi_silver(raw: DataFrame, typed: bool = False) -> DataFrame:
     """Clean WiFi connections: typed, validated, one row per connection_id."""
     return first_arrival(wifi_valid(raw, typed), ["connection_id"]).select(*WIFI_SILVER_COLUMNS)
+
+
+NUMERIC_TYPES = ("double", "float", "integer", "long", "short", "byte", "decimal")
+
+
+def fill_numeric(df: DataFrame, value: float = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Replace NULL in every numeric column (except ``keep``) with ``value``; NaN stays.
+
+    Applied last, after flags are computed, as the feature tables require.
+    """
+    numeric = {f.name for f in df.schema.fields
+               if f.dataType.typeName() in NUMERIC_TYPES and f.name not in keep}
+    return df.select(*[F.coalesce(F.col(c), F.lit(value).cast(df.schema[c].dataType)).alias(c)
+                       if c in numeric else F.col(c) for c in df.columns])
+
+
+def select_features(df: DataFrame, include=None, exclude=()) -> list[str]:
+    """Model input columns: ``include`` in its order, else every numeric column not in ``exclude``."""
+    if include is not None:
+        return list(include)
+    return [f.name for f in df.schema.fields
+            if f.dataType.typeName() in NUMERIC_TYPES and f.name not in set(exclude)]

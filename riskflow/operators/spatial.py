@@ -173,10 +173,19 @@ def nearest_point(events: DataFrame, points: DataFrame, id_col: str,
     return out
 
 
-def geo_enrich(silver: DataFrame, zones: DataFrame, places: DataFrame, pois: DataFrame,
-               max_place_km: float = 50.0) -> DataFrame:
-    """Silver plus zone flag, nearest place names, office distance and risk score."""
+def geo_enrich(silver: DataFrame, zones: DataFrame | None = None, places: DataFrame | None = None,
+               pois: DataFrame | None = None, max_place_km: float = 50.0) -> DataFrame:
+    """Silver plus zone flag, nearest place names, office distance and risk score.
+
+    Without lookup tables the columns take their neutral values: not in a
+    restricted zone, 'UNKNOWN' country and city, office distance 0.0.
+    """
     keys = ["event_id", "user_id"]
+    if zones is None or places is None or pois is None:
+        return silver.select(*silver.columns, F.lit(False).alias("in_restricted_zone"),
+                             F.lit("UNKNOWN").alias("country_code"), F.lit("UNKNOWN").alias("city"),
+                             F.lit(0.0).alias("distance_to_nearest_office_km"),
+                             F.lit(0.0).alias("geographic_risk_score"))
     restricted = zones.filter(F.col("restricted").eqNullSafe(True) & F.col("radius_km").isNotNull())
     in_zone = geofence_membership(silver, restricted).select(*keys).distinct() \
         .withColumn("_in_zone", F.lit(True))

@@ -132,6 +132,17 @@ def score_locations(model: IsolationForestModel, features: DataFrame, now=None,
                                "inference_timestamp": ts}).select(*SCORE_COLUMNS)
 
 
+def score_table(spark: SparkSession, model_path: str, source: str, target: str, now=None) -> int:
+    """Score a stored movement-feature table with a saved detector and append to ``target``.
+
+    Returns the number of rows appended.
+    """
+    model = IsolationForestModel.load(spark, model_path)
+    written = append_table(score_locations(model, spark.read.parquet(source), now), target)
+    log.info("scored %d rows of %s into %s", written, source, target)
+    return written
+
+
 def location_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a detector, reload it, score every clean event and append to the score log."""
     run = new_run_dir(spark, "location_anomaly_scoring")

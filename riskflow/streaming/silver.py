@@ -44,12 +44,26 @@ def first_valid_copies(valid: DataFrame, keys: Sequence[str],
     return fresh.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
-def location_silver_stream(raw_stream: DataFrame) -> DataFrame:
+def first_copies_within_watermark(valid: DataFrame, keys: Sequence[str], event_time: str,
+                                  delay: str) -> DataFrame:
+    """Opt-in bounded-state dedup: copies more than ``delay`` apart in event time may both pass.
+
+    State of a key is dropped once the watermark passes it, so state stays
+    bounded; which copy survives inside a micro-batch is not defined.
+    """
+    return valid.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
+
+
+def location_silver_stream(raw_stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Streaming location silver; ``watermark`` (e.g. '3 days') bounds the dedup state."""
     typed = quality.conform_location(raw_stream)
     if "ingestion_timestamp" not in typed.columns:
         typed = typed.withColumn("ingestion_timestamp", F.current_timestamp())
     valid = quality.drop_invalid(typed, quality.location_rules())
-    firsts = first_valid_copies(valid, ["event_id", "user_id"])
+    if watermark:
+        firsts = first_copies_within_watermark(valid, ["event_id", "user_id"], "timestamp", watermark)
+    else:
+        firsts = first_valid_copies(valid, ["event_id", "user_id"])
     return firsts.withColumn("processing_timestamp", F.current_timestamp()).select(*quality.LOCATION_SILVER_COLUMNS)
 
 

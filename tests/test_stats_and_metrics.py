@@ -64,3 +64,13 @@ def test_metrics_with_no_positive_predictions(spark):
     assert (b.precision, b.recall, b.f1) == (0.0, 0.0, 0.0)
     empty = spark.createDataFrame([], "label int, predicted int")
     assert [r["count"] for r in evaluation.confusion_matrix(empty).collect()] == [0, 0, 0, 0]
+
+
+def test_fill_numeric_and_select_features(spark):
+    from riskflow.operators.quality import fill_numeric, select_features
+
+    df = spark.createDataFrame([(1, None, float("nan"), None, "x")], "a int, b double, c double, d timestamp, e string")
+    row = fill_numeric(df).first()
+    assert row.b == 0.0 and row.c != row.c and row.d is None and row.e == "x"
+    assert select_features(df, exclude=("a",)) == ["b", "c"]
+    assert select_features(df, include=["c", "a"]) == ["c", "a"]
