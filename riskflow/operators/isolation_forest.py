@@ -196,15 +196,22 @@ class IsolationForestModel:
                    meta["params"])
 
 
-def standardization_stats(df: DataFrame, features: Sequence[str]) -> tuple[list[float], list[float]]:
-    """Means and population deviations (scale 1 for a constant feature) from one aggregate."""
+def standardization_stats(df: DataFrame, features: Sequence[str],
+                          with_count: bool = False) -> tuple[list[float], list[float]] | tuple:
+    """Means and population deviations (scale 1 for a constant feature) from one aggregate.
+
+    ``with_count`` also returns the row count from the same pass.
+    """
     row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(features)],
-                 *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(features)]).first()
+                 *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(features)],
+                 F.count(F.lit(1)).alias("_n")).first()
     means = [float(row[f"m{i}"] or 0.0) for i in range(len(features))]
     scales = []
     for i in range(len(features)):
         s = row[f"s{i}"]
         scales.append(1.0 if s is None or s == 0.0 or math.isnan(s) else float(s))
+    if with_count:
+        return means, scales, int(row["_n"])
     return means, scales
 
 
@@ -249,10 +256,9 @@ class IsolationForest:
 
     def fit(self, df: DataFrame) -> IsolationForestModel:
         ship_package(df.sparkSession)
-        n = df.count()
+        means, scales, n = standardization_stats(df, self.features, with_count=True)
         if n < 2:
             raise ValueError("an isolation forest needs at least two rows")
-        means, scales = standardization_stats(df, self.features)
         z = standardize(df, self.features, self.keys, means, scales)
         zcols = [f"z_{c}" for c in self.features]
         picked, psi = self.sample(z, n)
