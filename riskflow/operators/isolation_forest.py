@@ -7,13 +7,15 @@ Fitting:
    aggregate.
 2. Each tree draws ψ = min(256, n) rows without replacement.  A pool of the
    T·ψ rows with the smallest ``xxhash64(seed, key)`` is taken in one pass
-   (a per-task top-k), and each tree takes the ψ pool rows with the smallest
-   ``xxhash64(seed, tree, key)``.  The sample depends only on the keys, not on
-   partitioning or row order.
-3. Trees grow in parallel, one pandas group of ψ rows per tree
-   (``applyInPandas``), seeded from (seed, tree).  A node picks a random
-   feature that is not constant in the node and a uniform cut between its
-   minimum and maximum; growth stops at depth ⌈log2 ψ⌉ or one row.
+   (a per-task top-k).  The pool is bounded by the parameters (T·ψ rows of
+   the standardized features, about 3 MB for 100 trees), so it is broadcast;
+   each tree draws its ψ pool rows with a generator seeded from
+   (seed, tree).  The pool is ordered by key hash, so the sample depends only
+   on the keys, not on partitioning or row order.
+3. Trees grow in parallel, one task group per tree (``applyInPandas`` over
+   the tree ids).  A node picks a random feature that is not constant in the
+   node and a uniform cut between its minimum and maximum; growth stops at
+   depth ⌈log2 ψ⌉ or one row.
 4. The forest is a table of at most 2ψ - 1 nodes per tree.  It is saved as
    Parquet and broadcast to score rows in Arrow batches.
 
@@ -32,7 +34,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -89,12 +91,12 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
     return [tuple(n) for n in nodes]
 
 
-def _grow_group(features: Sequence[str], seed: int, max_depth: int):
+def _grow_from_pool(pool_bc, seed: int, psi: int, max_depth: int):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])
-        pdf = pdf.sort_values("_key_hash", kind="mergesort")
-        x = pdf[list(features)].to_numpy(dtype=float)
+        pool = pool_bc.value
         rng = np.random.default_rng([seed, tree_id])
+        x = pool[np.sort(rng.choice(len(pool), size=psi, replace=False))]
         rows = grow_tree(x, rng, max_depth)
         out = pd.DataFrame(rows, columns=["node_id", "feature", "threshold", "left_child", "right_child",
                                           "size", "depth"])
@@ -241,18 +243,15 @@ class IsolationForest:
     def _key_hash(self, *salt) -> Column:
         return F.xxhash64(*[F.lit(s) for s in salt], *[F.col(k) for k in self.keys])
 
-    def sample(self, z: DataFrame, n: int) -> tuple[DataFrame, int]:
-        """Per-tree samples of ψ rows: tree_id, _key_hash and the standardized features."""
+    def pool(self, z: DataFrame, n: int) -> tuple[np.ndarray, int]:
+        """The T·ψ rows with the smallest key hash, ordered by it: (matrix, ψ)."""
         psi = min(self.max_samples, n)
-        pool_size = self.n_estimators * psi
-        pool = (z.withColumn("_pool_hash", self._key_hash(self.seed))
-                .orderBy("_pool_hash", *self.keys).limit(pool_size))
-        trees = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(self.n_estimators - 1))))
-        trees = trees.withColumn("_key_hash", F.xxhash64(F.lit(self.seed), F.col("tree_id"),
-                                                         *[F.col(k) for k in self.keys]))
-        w = Window.partitionBy("tree_id").orderBy("_key_hash", *self.keys)
-        picked = trees.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r")
-        return picked, psi
+        zcols = [f"z_{c}" for c in self.features]
+        rows = (z.withColumn("_pool_hash", self._key_hash(self.seed))
+                .orderBy("_pool_hash", *self.keys).limit(self.n_estimators * psi)
+                .select("_pool_hash", *self.keys, *zcols).toPandas())
+        rows = rows.sort_values(["_pool_hash", *self.keys], kind="mergesort")
+        return rows[zcols].to_numpy(dtype=float), psi
 
     def fit(self, df: DataFrame) -> IsolationForestModel:
         ship_package(df.sparkSession)
@@ -260,12 +259,15 @@ class IsolationForest:
         if n < 2:
             raise ValueError("an isolation forest needs at least two rows")
         z = standardize(df, self.features, self.keys, means, scales)
-        zcols = [f"z_{c}" for c in self.features]
-        picked, psi = self.sample(z, n)
+        pool, psi = self.pool(z, n)
         max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-        nodes = (picked.select("tree_id", "_key_hash", *zcols)
-                 .groupBy("tree_id").applyInPandas(_grow_group(zcols, self.seed, max_depth), NODE_SCHEMA))
+        spark = df.sparkSession
+        pool_bc = spark.sparkContext.broadcast(pool)
+        tree_ids = spark.range(self.n_estimators).select(F.col("id").cast("int").alias("tree_id"))
+        nodes = tree_ids.groupBy("tree_id").applyInPandas(
+            _grow_from_pool(pool_bc, self.seed, psi, max_depth), NODE_SCHEMA)
         nodes_pd = nodes.toPandas()  # the model: at most n_estimators * (2ψ - 1) rows
+        pool_bc.unpersist()
         model = IsolationForestModel(self.features, means, scales, nodes_pd, psi, None, self.params())
         train_scores = model.transform(df).select("anomaly_score")
         (threshold,) = stats.exact_quantiles(train_scores, "anomaly_score", [self.contamination])
