@@ -56,8 +56,7 @@ def run_alert_job(spark: SparkSession, folder: str, alert_table: str, now=REPLAY
     """
     logrows = score_log(spark, folder)
     recent = alerts.recent_detections(logrows, now, lookback)
-    candidates = recent.filter(F.col("anomaly_score") < -threshold)
-    feats = features_for(spark, folder, users=candidates)
+    feats = features_for(spark, folder, users=recent)  # the tier summary covers all recent detections
     new = alerts.new_critical_events(logrows, feats, now, lookback, threshold)
     if table_exists(spark, alert_table):
         seen = spark.read.parquet(alert_table).select("event_id")
