@@ -126,7 +126,7 @@ def top_anomalies(latest: DataFrame, k: int = 20, descending: bool = False) -> D
     top = latest.orderBy(score, F.col("event_id").asc()).limit(k)
     w = Window.orderBy(score, F.col("event_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "event_id", "user_id",
-                      "anomaly_score", "is_suspicious", "inference_timestamp")
+                      "anomaly_score", "is_suspicious", "inference_timestamp").orderBy("rank")
 
 
 def user_risk_profile(latest: DataFrame, labels: DataFrame) -> DataFrame:
