@@ -243,3 +243,22 @@ def typical_position_by_time(silver: DataFrame, days: int = 30) -> DataFrame:
     return out.select("event_id", USER, "events_30d", "avg_latitude_30d", "avg_longitude_30d",
                       geo.haversine_km("latitude", "longitude", "avg_latitude_30d", "avg_longitude_30d")
                       .alias("distance_from_typical_30d_km"))
+
+
+def home_cells(silver: DataFrame, decimals: int = 2) -> DataFrame:
+    """Each user's most visited place cell, its visits and share of the user's events.
+
+    Ties go to the cell visited first, then the smaller cell.  Built from
+    the (user, cell) aggregate with a partial ``min_by`` per user, so a busy
+    user is reduced in every task before the shuffle.
+    """
+    visits = place_visits(silver, decimals)
+    best = visits.groupBy(USER).agg(
+        F.min_by(F.struct("cell_lat", "cell_lon", "visits", "first_seen", "last_seen"),
+                 F.struct(-F.col("visits"), F.col("first_seen"), F.col("cell_lat"), F.col("cell_lon")))
+        .alias("_home"),
+        F.sum("visits").alias("_events"))
+    return best.select(USER, F.col("_home.cell_lat").alias("cell_lat"), F.col("_home.cell_lon").alias("cell_lon"),
+                       F.col("_home.visits").alias("visits"),
+                       (F.col("_home.visits") / F.col("_events")).alias("share"),
+                       F.col("_home.first_seen").alias("first_seen"), F.col("_home.last_seen").alias("last_seen"))
