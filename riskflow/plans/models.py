@@ -205,9 +205,12 @@ def train_wifi_model(spark: SparkSession, folder: str, run: str) -> DataFrame:
     test = spark.read.parquet(f"{run}/wifi_features_test")
     RiskClassifier.fit(train).save(spark, f"{run}/wifi_model")
     model = RiskClassifier.load(spark, f"{run}/wifi_model")
-    train_auc = _auc(model.probability(train))
-    test_auc = _auc(model.probability(test))
-    return _metrics_df(spark, {"train_auc": train_auc, "test_auc": test_auc, "test_samples": float(test.count())})
+    both = train.withColumn("_split", F.lit("train")).unionByName(test.withColumn("_split", F.lit("test")))
+    aucs = {r["_split"]: r for r in
+            evaluation.roc_auc_by(model.probability(both), "_split", "is_high_risk", "risk_score").collect()}
+    test_rows = aucs["test"]
+    return _metrics_df(spark, {"train_auc": aucs["train"]["auc"], "test_auc": test_rows["auc"],
+                               "test_samples": float(test_rows["positives"] + test_rows["negatives"])})
 
 
 WIFI_PARAMS = {"num_trees": 100, "max_depth": 10, "feature_subset": "sqrt", "seed": 42}

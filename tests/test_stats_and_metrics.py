@@ -74,3 +74,13 @@ def test_fill_numeric_and_select_features(spark):
     assert row.b == 0.0 and row.c != row.c and row.d is None and row.e == "x"
     assert select_features(df, exclude=("a",)) == ["b", "c"]
     assert select_features(df, include=["c", "a"]) == ["c", "a"]
+
+
+def test_grouped_roc_auc_equals_separate(spark):
+    rng = random.Random(2)
+    rows = [(g, int(rng.random() < 0.4), round(rng.random(), 2)) for g in ("a", "b", "c") for _ in range(150)]
+    df = spark.createDataFrame(rows, "g string, label int, score double")
+    got = {r.g: (r.auc, r.positives, r.negatives) for r in evaluation.roc_auc_by(df, "g").collect()}
+    for g in ("a", "b", "c"):
+        one = evaluation.roc_auc(df.filter(df.g == g), "label", "score").first()
+        assert abs(got[g][0] - one.auc) < 1e-12 and got[g][1:] == (one.positives, one.negatives)
