@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def recent_detections(spark: SparkSession, folder: str, now=REPLAY_NOW, lookback: str = "1 hour") -> DataFrame:
+    """Suspicious log rows scored within ``lookback`` before ``now``."""
     return alerts.recent_detections(score_log(spark, folder), now, lookback)
 
 
@@ -26,21 +27,25 @@ def _recent_with_features(spark, folder, now, lookback):
 
 def critical_location_alerts(spark: SparkSession, folder: str, now=REPLAY_NOW, lookback: str = "1 hour",
                              threshold: float = alerts.DEFAULT_THRESHOLD) -> DataFrame:
+    """Recent detections beyond ``threshold`` with movement context, most anomalous first."""
     recent, feats = _recent_with_features(spark, folder, now, lookback)
     return alerts.critical_alerts(recent, feats, threshold)
 
 
 def alert_summary_by_tier(spark: SparkSession, folder: str, now=REPLAY_NOW, lookback: str = "1 hour") -> DataFrame:
+    """Recent detections per risk tier: count, mean score and top velocity."""
     recent, feats = _recent_with_features(spark, folder, now, lookback)
     return alerts.alert_summary(recent, feats)
 
 
 def critical_alert_digest(spark: SparkSession, folder: str, now=REPLAY_NOW, lookback: str = "1 hour",
                           threshold: float = alerts.DEFAULT_THRESHOLD, k: int = 10) -> DataFrame:
+    """Numbered digest entries of the first ``k`` critical alerts."""
     return alerts.alert_digest(critical_location_alerts(spark, folder, now, lookback, threshold), k, threshold)
 
 
 def alert_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest scores that need attention, with the reasons."""
     latest = scores.latest_scores(score_log(spark, folder))
     return alerts.alert_reasons(latest, features_for(spark, folder, users=latest))
 

@@ -57,6 +57,7 @@ def build_location_training_set(spark: SparkSession, folder: str, run: str) -> D
 
 
 def location_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled movement features with a deterministic 80/20 split; writes both parts."""
     return build_location_training_set(spark, folder, new_run_dir(spark, "location_training_set"))
 
 
@@ -112,6 +113,7 @@ def evaluate_location_model(spark: SparkSession, run: str) -> DataFrame:
 
 
 def location_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the detector, reload it and measure it on the test events."""
     run = new_run_dir(spark, "location_model_evaluation")
     train_location_model(spark, folder, run)
     metrics = evaluate_location_model(spark, run)
@@ -181,6 +183,7 @@ def feature_standardization(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_wifi_training_set(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Write the labelled WiFi feature table and its train and test parts under ``run``."""
     gold = wifi_ops.wifi_gold(clean_connections(spark, folder))
     labelled = training.wifi_training_set(gold, read_table(spark, folder, "wifi_labels"))
     overwrite_table(labelled, f"{run}/wifi_features_labelled")
@@ -191,6 +194,7 @@ def build_wifi_training_set(spark: SparkSession, folder: str, run: str) -> DataF
 
 
 def wifi_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold features joined to risk labels with a deterministic 80/20 split; writes both parts."""
     return build_wifi_training_set(spark, folder, new_run_dir(spark, "wifi_training_set"))
 
 
@@ -217,6 +221,7 @@ WIFI_PARAMS = {"num_trees": 100, "max_depth": 10, "feature_subset": "sqrt", "see
 
 
 def wifi_risk_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, save and reload the WiFi classifier; append and return train and test AUC."""
     run = new_run_dir(spark, "wifi_risk_training")
     metrics = train_wifi_model(spark, folder, run)
     _append_metrics(spark, metrics, f"{run}/model_metrics", run.rsplit("/", 1)[-1], "wifi_risk", WIFI_PARAMS)
@@ -224,6 +229,7 @@ def wifi_risk_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_wifi_model(spark: SparkSession, run: str) -> DataFrame:
+    """Per-class report, accuracy, averages and ROC area of the saved classifier on test rows."""
     model = RiskClassifier.load(spark, f"{run}/wifi_model")
     scored = model.probability(spark.read.parquet(f"{run}/wifi_features_test"))
     pairs = scored.select(F.col("is_high_risk").alias("label"),
@@ -236,6 +242,7 @@ def evaluate_wifi_model(spark: SparkSession, run: str) -> DataFrame:
 
 
 def wifi_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the classifier, then evaluate the reloaded model on the test rows."""
     run = new_run_dir(spark, "wifi_model_evaluation")
     train_wifi_model(spark, folder, run)
     out = evaluate_wifi_model(spark, run)
@@ -257,6 +264,7 @@ def score_connections(spark: SparkSession, folder: str, run: str) -> DataFrame:
 
 
 def wifi_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the classifier, then score every clean connection with the reloaded model."""
     run = new_run_dir(spark, "wifi_risk_scoring")
     train_wifi_model(spark, folder, run)
     return score_connections(spark, folder, run)

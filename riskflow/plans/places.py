@@ -13,18 +13,22 @@ from riskflow.sources.tables import overwrite_table
 
 
 def geofence_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (clean event, geofence containing it) pair with the distance to the centre."""
     return spatial.geofence_membership(clean_locations(spark, folder), read_table(spark, folder, "geofences"))
 
 
 def restricted_zone_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restricted geofence: events, distinct users, first and last time seen."""
     return spatial.restricted_zone_visits(clean_locations(spark, folder), read_table(spark, folder, "geofences"))
 
 
 def reverse_geocode_events(spark: SparkSession, folder: str, max_km: float = 50.0) -> DataFrame:
+    """Nearest known place within ``max_km`` of each clean event."""
     return spatial.reverse_geocode(clean_locations(spark, folder), read_table(spark, folder, "places"), max_km)
 
 
 def nearest_office_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest office of each clean event and its distance, without a radius limit."""
     work_root(spark)  # the search checkpoints between radii
     offices = read_table(spark, folder, "pois").filter(F.col("kind") == "office")
     return spatial.nearest_point(clean_locations(spark, folder), offices, "poi_id")

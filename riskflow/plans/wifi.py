@@ -18,6 +18,7 @@ def wifi_conform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wifi_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass and fail counts of each WiFi drop rule over all raw rows."""
     typed = quality.conform_wifi(read_table(spark, folder, "wifi_raw"))
     return quality.quality_report(typed, quality.wifi_rules())
 
@@ -39,6 +40,7 @@ def wifi_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wifi_connection_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Security, signal and band flags of each clean connection."""
     return wifi.connection_flags(clean_connections(spark, folder))
 
 
@@ -51,22 +53,27 @@ def wifi_gold_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wifi_rule_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed security-and-signal risk score of each clean connection, with flag and tier."""
     return wifi.rule_risk(clean_connections(spark, folder))
 
 
 def ssid_connection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean connections per network name (exact text)."""
     return wifi.ssid_counts(clean_connections(spark, folder))
 
 
 def ssid_reputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per network: connections, distinct devices, mean rule risk, risky and open shares."""
     return wifi.ssid_reputation(clean_connections(spark, folder))
 
 
 def ssid_reputation_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Network reputation with sketch-based device counts for large networks."""
     return wifi.ssid_reputation(clean_connections(spark, folder), approx=True)
 
 
 def device_network_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: open and WEP connections, distinct networks and last exposure."""
     return wifi.device_exposure(clean_connections(spark, folder))
 
 

@@ -23,10 +23,12 @@ from riskflow.streaming import ingest, silver
 
 
 def stream_location_silver(spark: SparkSession, source_stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Run the streaming location silver from ``source_stream`` into ``table``."""
     silver.run_to_table(silver.location_silver_stream(source_stream), table, checkpoint)
 
 
 def stream_wifi_silver(spark: SparkSession, source_stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Run the streaming WiFi silver from ``source_stream`` into ``table``."""
     silver.run_to_table(silver.wifi_silver_stream(source_stream), table, checkpoint)
 
 
@@ -61,18 +63,21 @@ def refresh_wifi_layers(spark: SparkSession, source: str, root: str, max_files:
 
 
 def location_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed location records into a new bronze table and return it."""
     root = new_run_dir(spark, "location_bronze")
     ingest.ingest_locations(spark, table_path(folder, "location_raw"), f"{root}/bronze", f"{root}/_ck")
     return ingest.bronze_table(spark, f"{root}/bronze", LOCATION_RAW_SCHEMA)
 
 
 def wifi_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed WiFi records into a new bronze table and return it."""
     root = new_run_dir(spark, "wifi_bronze")
     ingest.ingest_connections(spark, table_path(folder, "wifi_raw"), f"{root}/bronze", f"{root}/_ck")
     return ingest.bronze_table(spark, f"{root}/bronze", WIFI_RAW_SCHEMA)
 
 
 def location_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed location records into silver, with running rule counts."""
     root = new_run_dir(spark, "location_stream_silver")
     src = ingest.landed_stream(spark, table_path(folder, "location_raw"), LOCATION_RAW_SCHEMA)
     stream_location_silver(spark, src, f"{root}/silver", f"{root}/_ck_silver")
@@ -83,6 +88,7 @@ def location_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wifi_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed WiFi records into silver, with running rule counts."""
     root = new_run_dir(spark, "wifi_stream_silver")
     src = ingest.landed_stream(spark, table_path(folder, "wifi_raw"), WIFI_RAW_SCHEMA)
     stream_wifi_silver(spark, src, f"{root}/silver", f"{root}/_ck_silver")
@@ -92,6 +98,7 @@ def wifi_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_stream_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-rule pass and fail counts of the location stream."""
     root = new_run_dir(spark, "location_stream_quality")
     typed = quality.conform_location(ingest.landed_stream(spark, table_path(folder, "location_raw"),
                                                           LOCATION_RAW_SCHEMA))
@@ -100,6 +107,7 @@ def location_stream_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wifi_stream_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-rule pass and fail counts of the WiFi stream."""
     root = new_run_dir(spark, "wifi_stream_quality")
     typed = quality.conform_wifi(ingest.landed_stream(spark, table_path(folder, "wifi_raw"), WIFI_RAW_SCHEMA))
     silver.run_quality_counts(typed, quality.wifi_rules(), f"{root}/quality", f"{root}/_ck")
@@ -107,6 +115,7 @@ def wifi_stream_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_layer_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """One triggered refresh of the location layers; returns the gold table."""
     root = new_run_dir(spark, "location_layers")
     return refresh_location_layers(spark, table_path(folder, "location_raw"), root,
                                    read_table(spark, folder, "geofences"), read_table(spark, folder, "places"),
@@ -114,6 +123,7 @@ def location_layer_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wifi_layer_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """One triggered refresh of the WiFi layers; returns the gold table."""
     root = new_run_dir(spark, "wifi_layers")
     return refresh_wifi_layers(spark, table_path(folder, "wifi_raw"), root)
 
