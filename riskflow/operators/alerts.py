@@ -30,10 +30,6 @@ def recent_detections(log: DataFrame, now, lookback: str = "1 hour") -> DataFram
     return log.filter((F.col("is_suspicious") == 1) & (F.col("inference_timestamp") >= start))
 
 
-def users_of(df: DataFrame) -> DataFrame:
-    return df.select("user_id").distinct()
-
-
 def with_context(rows: DataFrame, features: DataFrame) -> DataFrame:
     """Left join of rows to their event's movement context (NULL when unmatched)."""
     ctx = features.select("event_id", "user_id", *CONTEXT_COLUMNS)

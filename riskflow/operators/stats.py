@@ -11,7 +11,6 @@ row.  Nothing but one total per task leaves the executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,11 +41,6 @@ def global_cumsum(df: DataFrame, col: str, weight: str | None = None,
             .drop("_part", "_local", "_offset"))
 
 
-def global_rank(df: DataFrame, col: str, descending: bool = False) -> DataFrame:
-    """Adds ``_rank`` (1-based position in value order) and ``_n`` (row count)."""
-    return global_cumsum(df, col, None, descending, "_rank")
-
-
 def value_counts_ranked(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-NULL values with their count ``_w``, running count ``_cum`` and total ``_n``.
 
@@ -87,7 +81,3 @@ def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], accuracy: int
     if row is None or row["q"] is None:
         return [None] * len(qs)
     return [float(v) for v in row["q"]]
-
-
-def isfinite(x) -> bool:
-    return x is not None and not math.isnan(x)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions import tiers
-from riskflow.functions.calendar import day_of_week, flag, hour_of_day, is_weekend
+from riskflow.functions.calendar import day_of_week, hour_of_day, is_weekend
 
 GOLD_COLUMNS = ("connection_id", "timestamp", "ssid", "bssid", "signal_strength", "security_type",
                 "frequency", "location_lat", "location_lon", "device_id", "hour_of_day",
@@ -108,10 +108,6 @@ def training_features(gold: DataFrame) -> tuple[str, ...]:
             "ssid_connection_count")
 
 
-def risky_flag(score_col: str = "risk_score") -> F.Column:
-    return flag(F.col(score_col) > 0.5)
-
-
 def device_patterns(silver: DataFrame) -> DataFrame:
     """Historical connection pattern of each device.
 

@@ -10,7 +10,6 @@ landing source and a new run folder for tables and checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskflow.operators import movement, quality, spatial, wifi
 from riskflow.session import new_run_dir

@@ -1,7 +1,6 @@
 """Isolation forest: planted outliers, flagged share, determinism, save and load."""
 
 import math
-import random
 
 import numpy as np
 import pytest
