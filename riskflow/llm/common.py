@@ -63,9 +63,13 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str, rows: int) -> Iterato
         yield pd.concat(held, ignore_index=True)
 
 
-def join_small(rows: DataFrame, side: DataFrame, key: str, how: str = "left", broadcast_rows: int = 500_000) -> DataFrame:
-    """Join a stored table ``side`` by ``key``, without a shuffle of ``rows`` when it has few enough rows.
+def join_lists(rows: DataFrame, side: DataFrame, key: str, items: str, how: str = "left",
+               broadcast_items: int = 1_500_000) -> DataFrame:
+    """Join a stored table ``side`` with a list column ``items`` by ``key``.
 
-    Its rows are counted first; a larger side is joined with a shuffle.
+    The list items are counted first.  Up to ``broadcast_items`` of them are
+    broadcast, which spares a shuffle of the texts in ``rows``; more are
+    joined with a shuffle.
     """
-    return rows.join(F.broadcast(side) if side.count() <= broadcast_rows else side, key, how)
+    total = side.agg(F.sum(F.size(items) + 1)).first()[0] or 0
+    return rows.join(F.broadcast(side) if total <= broadcast_items else side, key, how)

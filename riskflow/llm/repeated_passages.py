@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.llm.common import join_small, map_frames, stored, text_bytes, whole_groups
+from riskflow.llm.common import join_lists, map_frames, stored, text_bytes, whole_groups
+from riskflow.llm.decontaminate import merge_spans
 from riskflow.llm.suffix_array import suffix_array
 
 WINDOW, CORE = 400, 240
@@ -78,10 +79,14 @@ def _signed(digests: list[int]) -> np.ndarray:
     return np.array(digests, np.uint64).view(np.int64)
 
 
-def find_anchors(documents: DataFrame) -> DataFrame:
-    """One row per anchor: doc_id, start, hashes of its core and of the core with both sides."""
+def anchor_digests(data: bytes, at: int) -> tuple[int, int]:
+    """Hashes of the core that starts at ``at``, and of the core with both sides."""
     digest = xxhash.xxh3_64_intdigest
+    return digest(data[at:at + CORE]), digest(data[max(0, at - SIDE):at + CORE + SIDE], min(at, SIDE))
+
 
+def find_anchors(documents: DataFrame) -> DataFrame:
+    """One row per anchor: doc_id, start, hashes of its core and of the core with both sides."""
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             docs, starts, cores, wholes = [], [], [], []
@@ -90,8 +95,9 @@ def find_anchors(documents: DataFrame) -> DataFrame:
                 own = anchors(data)
                 docs += [doc_id] * len(own)
                 starts += own
-                cores += [digest(data[at:at + CORE]) for at in own]
-                wholes += [digest(data[max(0, at - SIDE):at + CORE + SIDE], min(at, SIDE)) for at in own]
+                for core, whole in (anchor_digests(data, at) for at in own):
+                    cores.append(core)
+                    wholes.append(whole)
             yield pd.DataFrame({"doc_id": docs, "start": starts, "core": _signed(cores), "whole": _signed(wholes)})
 
     return map_frames(documents, find, "doc_id long, start long, core long, whole long")
@@ -236,20 +242,24 @@ def repeated_spans(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFr
     wholes = stored(wholes, "surroundings")
     shared = wholes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     wanted = stored(wholes.join(shared, "core", "left_semi").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("core", "whole", F.col("at.start").alias("start"))).alias("places")), "compared")
+        F.collect_list("at.start").alias("starts")), "compared")
 
     def sides(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for text, own in zip(frame["text"], frame["places"]):
+            cores, wholes, lefts, rights = [], [], [], []
+            for text, starts in zip(frame["text"], frame["starts"]):
                 data = text_bytes(text)
-                for p in own:
-                    at = p["start"]
-                    out.append((p["core"], 0, SYMBOLS - 1, p["core"], p["whole"], data[max(0, at - SIDE):at],
-                                data[at + CORE:at + CORE + SIDE]))
-            yield pd.DataFrame(out, columns=["part", "low", "high", "core", "whole", "left", "right"])
-
-    around = stored(map_frames(join_small(rows, wanted, "doc_id", "inner").select("text", "places"), sides, SIDES), "sides")
+                for at in starts.tolist():
+                    core, whole = anchor_digests(data, at)
+                    cores.append(core)
+                    wholes.append(whole)
+                    lefts.append(data[max(0, at - SIDE):at])
+                    rights.append(data[at + CORE:at + CORE + SIDE])
+            yield pd.DataFrame({"part": _signed(cores), "low": 0, "high": SYMBOLS - 1, "core": _signed(cores),
+                                "whole": _signed(wholes), "left": lefts, "right": rights})
+
+    around = stored(map_frames(join_lists(rows, wanted, "doc_id", "starts", "inner").select("text", "starts"), sides,
+                               SIDES), "sides")
     partial = compare_sides(around, group_rows)
     copies = wholes.where("n > 1").select("core", "whole", F.lit(0).cast("long").alias("least"),
                                           F.lit(SIDE).cast("long").alias("most"))
@@ -257,20 +267,23 @@ def repeated_spans(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFr
     spans = places.join(known, ["core", "whole"]).select(
         "doc_id", F.struct(F.greatest(F.lit(0), F.col("start") - F.col("most")).alias("start"),
                            (F.col("start") + WINDOW - F.col("least")).alias("end")).alias("span"))
-    return stored(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("spans")), "repeated-spans")
+
+    @F.pandas_udf("array<struct<start:long,end:long>>")
+    def merged(lists: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": a, "end": b} for a, b in merge_spans([(s["start"], s["end"]) for s in own])]
+                          for own in lists], dtype=object)
+
+    return stored(spans.groupBy("doc_id").agg(merged(F.collect_list("span")).alias("spans")), "repeated-spans")
 
 
 def _cut(data: bytes, spans) -> tuple[bytes, int]:
-    """``data`` without the spans (sorted, may overlap), and the number of runs removed."""
-    kept, at, runs, end = [], 0, 0, -1
+    """``data`` without the spans, and their number."""
+    kept, at = [], 0
     for span in spans if spans is not None else ():
-        start, stop = span["start"], min(span["end"], len(data))
-        if start > end:
-            kept.append(data[at:start])
-            runs += 1
-        at = end = max(end, stop)
+        kept.append(data[at:span["start"]])
+        at = span["end"]  # may lie beyond the end of the text
     kept.append(data[at:])
-    return b"".join(kept), runs
+    return b"".join(kept), len(kept) - 1
 
 
 def removal_digest(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -288,7 +301,7 @@ def removal_digest(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFr
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_frames(join_small(rows, repeated_spans(documents, group_rows), "doc_id"), digest,
+    return map_frames(join_lists(rows, repeated_spans(documents, group_rows), "doc_id", "spans"), digest,
                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -305,7 +318,7 @@ def remove_repeats(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFr
                           for text, own in zip(texts, spans)], dtype=object)
 
     spans = repeated_spans(documents, group_rows).select("doc_id", F.col("spans").alias("_repeated_spans"))
-    joined = join_small(documents, spans, "doc_id")
+    joined = join_lists(documents, spans, "doc_id", "_repeated_spans")
     changed = F.col("_repeated_spans").isNotNull()
     joined = joined.withColumn("text", F.when(changed, cut("text", "_repeated_spans")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
