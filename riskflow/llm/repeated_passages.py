@@ -263,7 +263,8 @@ def repeated_spans(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFr
     partial = compare_sides(around, group_rows)
     copies = wholes.where("n > 1").select("core", "whole", F.lit(0).cast("long").alias("least"),
                                           F.lit(SIDE).cast("long").alias("most"))
-    known = copies.union(partial).groupBy("core", "whole").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    known = stored(copies.union(partial).groupBy("core", "whole")
+                   .agg(F.min("least").alias("least"), F.max("most").alias("most")), "repeated-windows")
     spans = places.join(known, ["core", "whole"]).select(
         "doc_id", F.struct(F.greatest(F.lit(0), F.col("start") - F.col("most")).alias("start"),
                            (F.col("start") + WINDOW - F.col("least")).alias("end")).alias("span"))
