@@ -5,34 +5,66 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 300_000
+#: A task forgets its words beyond this number, at about 200 bytes each.
+CACHE_WORDS = 600_000
 #: White space, a space, then white space or the end: the only places where a break before the space may be wrong.
 RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
 
+#: Words of these characters belong to the same classes in every Unicode version.
+LATIN = re.compile(r"[\n!-~\u00a1-\u024f]*\Z")
+#: Most words: letters, which stay in one piece with the space before them, then at most one mark.
+PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,]?)\Z")
+#: How byte-level tokenizers split a text before merging.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies: itself, or the next from U+0100."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer file; as a dict it keeps the ids of words seen after a space.
 
     Byte-level tokenizers never merge across a break before a single space, so
-    words can be encoded one by one with the same result as the whole text.
-    Texts with longer runs of white space around a space, or with marks of
-    special tokens, are encoded whole.
+    words can be encoded apart with the same result as the whole text.  New
+    words go straight to the tokenizer's merge model; words with rare
+    characters, and texts with longer runs of white space around a space or
+    with marks of special tokens, go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = byte_letters()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.coded = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.marks = {mark: self.encode_whole(mark) for mark in ("", ".", ",")}
 
-    def ids(self, text: str) -> bytes:
+    def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def encode_piece(self, piece: str) -> bytes:
+        coded = self.coded
+        return b"".join([coded[token.id] for token in
+                         self.merge(piece.encode().decode("latin-1").translate(self.letters))])
+
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = ids = self.ids(" " + word)
+        """Ids of a new word after a space."""
+        if plain := PLAIN.match(word):
+            ids = self.encode_piece(" " + plain[1]) + self.marks[plain[2]]
+        elif word and LATIN.match(word):
+            ids = b"".join(map(self.encode_piece, PIECES.findall(" " + word)))
+        else:
+            ids = self.encode_whole(" " + word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -40,6 +72,8 @@ class WordEncoder(dict):
         if not isinstance(text, str) or not text:
             return np.zeros(0, self.dtype)
         if "<|" in text or RUN.search(text):
-            return np.frombuffer(self.ids(text), self.dtype)
+            return np.frombuffer(self.encode_whole(text), self.dtype)
+        if len(self) > CACHE_WORDS:
+            self.clear()
         first, *words = text.split(" ")
-        return np.frombuffer(self.ids(first) + b"".join(map(self.__getitem__, words)), self.dtype)
+        return np.frombuffer(self.encode_whole(first) + b"".join(map(self.__getitem__, words)), self.dtype)
