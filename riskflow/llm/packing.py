@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm.common import map_frames, text_bytes, trigram_counts
-from riskflow.llm.token_ids import WordEncoder
+from riskflow.llm.token_ids import word_encoder
 
 CELLS = 256
 DIMENSIONS = 3
@@ -103,7 +103,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, size: int = 1024,
     bounds = np.array(cuts if cuts is not None and ranges > 1 else [], np.int64)
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         end = np.array([end_id], encoder.dtype).tobytes()
         for frame in frames:
             for at in range(0, len(frame), 1000):
@@ -113,7 +113,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, size: int = 1024,
                                     "range": np.searchsorted(bounds, key, side="right"),
                                     "ids": [encoder.encode(t).tobytes() + end for t in part["text"]]})
 
-    width = 2 if WordEncoder(tokenizer_file).dtype.itemsize == 2 else 4
+    width = 2 if word_encoder(tokenizer_file).dtype.itemsize == 2 else 4
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequences = 0

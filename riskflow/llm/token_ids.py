@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 import regex
@@ -77,3 +78,9 @@ class WordEncoder(dict):
             self.clear()
         first, *words = text.split(" ")
         return np.frombuffer(self.encode_whole(first) + b"".join(map(self.__getitem__, words)), self.dtype)
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(path)

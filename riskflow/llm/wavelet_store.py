@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.llm.common import map_frames
-from riskflow.llm.token_ids import WordEncoder
+from riskflow.llm.token_ids import word_encoder
 
 MAGIC = b"WVM1"
 #: A shard is closed before the document that would take it over this many ids.
@@ -41,7 +41,7 @@ class WaveletMatrix:
         bits = int(ids.max()).bit_length() if len(ids) else 0
         planes = np.zeros((bits, len(ids) + 7 >> 3), np.uint8)
         for plane, shift in enumerate(range(bits - 1, -1, -1)):
-            ones = (ids >> shift & 1).astype(bool)
+            ones = ids & ids.dtype.type(1 << shift) != 0
             planes[plane] = np.packbits(ones)
             ids = np.concatenate([ids[~ones], ids[ones]])
         return cls(planes=planes, length=planes.shape[1] and len(ids))
@@ -130,7 +130,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_file: str, end_
             .sortWithinPartitions("doc_id"))
 
     def shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer_file), TaskContext.get().partitionId()
         end, start = np.array([end_id], encoder.dtype), 0
         docs: list[int] = []
         parts: list[np.ndarray] = []
