@@ -30,7 +30,7 @@ SYMBOL = 8
 #: Symbols on each side of a core.
 SYMBOLS = SIDE // SYMBOL
 #: Surroundings of one core that a task compares at once; larger groups are split by more shared bytes.
-GROUP_ROWS = 10_000
+GROUP_ROWS = 25_000
 FACTOR = 0x9E3779B97F4A7C15
 
 
