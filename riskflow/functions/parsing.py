@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+INTEGER_TEXT = r"^\s*[+-]?\d+\s*\z"
+NUMBER_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -31,7 +32,8 @@ def parse_event_time(c: str | Column) -> Column:
 
 def parse_double(c: str | Column) -> Column:
     """Number text -> DOUBLE ('NaN' stays NaN); other text -> NULL."""
-    return _col(c).try_cast("double")
+    s = _col(c)
+    return F.when(s.rlike(NUMBER_TEXT), s.try_cast("double"))
 
 
 def parse_int(c: str | Column) -> Column:

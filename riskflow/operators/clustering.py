@@ -25,7 +25,7 @@ def _nearest(centres: list[tuple[float, float, float]]) -> Column:
     return F.array_min(F.array(*cands))["j"]
 
 
-def cluster_positions(events: DataFrame, k: int = 8, seed: int = 42, max_steps: int = 50,
+def cluster_positions(events: DataFrame, k: int = 8, seed: int = 42,
                       keys=("event_id", "user_id")) -> DataFrame:
     """One row per event: cluster in [0, k) and its centre (cx, cy, cz)."""
     x, y, z = unit_vector("latitude", "longitude")
@@ -33,7 +33,7 @@ def cluster_positions(events: DataFrame, k: int = 8, seed: int = 42, max_steps:
     vecs = VectorAssembler(inputCols=["x", "y", "z"], outputCol="_v").transform(pts)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9).fit(vecs)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    for _ in range(max_steps):
+    while True:
         assigned = pts.withColumn("cluster", _nearest(centres))
         means = {r.cluster: (r.cx, r.cy, r.cz) for r in
                  assigned.groupBy("cluster").agg(F.avg("x").alias("cx"), F.avg("y").alias("cy"),
@@ -42,7 +42,7 @@ def cluster_positions(events: DataFrame, k: int = 8, seed: int = 42, max_steps:
         updated = [means.get(j, centres[j]) for j in range(len(centres))]
         moved = max(max(abs(a - b) for a, b in zip(c0, c1)) for c0, c1 in zip(centres, updated))
         centres = updated
-        if moved < 1e-13:
+        if moved < 1e-9:
             break
     assigned = pts.withColumn("cluster", _nearest(centres).cast("int"))
     cx = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("cluster") + 1)

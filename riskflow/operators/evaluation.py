@@ -7,7 +7,7 @@ zero denominator is 0, and ROC area is NULL when one class is missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.operators.stats import global_cumsum
@@ -97,20 +97,17 @@ def roc_auc_by(df: DataFrame, group: str, label: str = "label", score: str = "sc
     """ROC area per group in one ranking pass: group, auc, positives, negatives.
 
     Distinct (group, score) values are ranked together in (group, score)
-    order; each group's rank offset (the rows of earlier groups, one row per
-    group) is subtracted so ranks restart in every group.
+    order; the rows of earlier groups come off again as the smallest rank of
+    the group, so ranks restart in every group.
     """
     pairs = df.select(F.col(group).alias("_g"), F.col(score).alias("_s"), F.col(label).cast("long").alias("_y"))
     distinct = pairs.groupBy("_g", "_s").agg(F.count(F.lit(1)).alias("_w"), F.sum("_y").alias("_pos"))
     cum = global_cumsum(distinct.withColumn("_k", F.struct("_g", "_s")), "_k", "_w", out="_cum")
-    totals = distinct.groupBy("_g").agg(F.sum("_w").alias("_gw"))
-    w_before = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_g", F.coalesce(F.sum("_gw").over(w_before), F.lit(0)).alias("_goff"))
-    ranked = cum.join(F.broadcast(offsets), "_g")  # one row per group
-    avg_rank = F.col("_cum") - F.col("_goff") - (F.col("_w") - 1) / 2.0
-    sums = ranked.groupBy("_g").agg(F.sum(F.col("_pos") * avg_rank).alias("_rank_sum"),
-                                    F.sum("_pos").alias("positives"), F.sum("_w").alias("_n"))
+    avg_rank = F.col("_cum") - (F.col("_w") - 1) / 2.0
+    sums = cum.groupBy("_g").agg(F.sum(F.col("_pos") * avg_rank).alias("_rank_sum"), F.sum("_pos").alias("positives"),
+                                 F.sum("_w").alias("_rows"), F.min(F.col("_cum") - F.col("_w")).alias("_before"))
     pos = F.col("positives").cast("bigint")
-    neg = (F.col("_n") - pos).cast("bigint")
-    auc = F.when((pos > 0) & (neg > 0), (F.col("_rank_sum") - pos * (pos + 1) / 2.0) / (pos.cast("double") * neg))
+    neg = (F.col("_rows") - pos).cast("bigint")
+    own_ranks = F.col("_rank_sum") - pos.cast("double") * F.col("_before")
+    auc = F.when((pos > 0) & (neg > 0), (own_ranks - pos * (pos + 1) / 2.0) / (pos.cast("double") * neg))
     return sums.select(F.col("_g").alias(group), auc.alias("auc"), pos.alias("positives"), neg.alias("negatives"))

@@ -73,8 +73,8 @@ def conform_wifi(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
         parse_int("signal_strength").alias("signal_strength"),
         F.col("security_type"),
         parse_int("frequency").alias("frequency"),
-        parse_double("location_lat").alias("location_lat"),
-        parse_double("location_lon").alias("location_lon"),
+        F.nanvl(parse_double("location_lat"), F.lit(None).cast("double")).alias("location_lat"),
+        F.nanvl(parse_double("location_lon"), F.lit(None).cast("double")).alias("location_lon"),
         F.col("device_id"),
     ]
     if keep_lineage:

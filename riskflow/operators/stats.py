@@ -2,9 +2,10 @@
 
 Exact quantiles need every value's rank.  A global window (``row_number()``
 with no partition) would put the whole table in one task, so ranks are built
-from a range-partitioned sort instead: Spark samples range bounds, each task
-sorts one value range, per-task totals give each task its offset, and a
-value's rank is its task offset plus its running count inside the task.
+from a range-partitioned sort instead: each task sorts one value range and the
+rows are stored with the number of their range.  The totals of the ranges then
+give each range its offset, and a value's rank is that offset plus its running
+count inside the range.  Storing matters: a second sort may cut other ranges.
 Values are first reduced to distinct values with counts, so ties cost one
 row.  Nothing but one total per task leaves the executors.
 """
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.sources.tables import stored
+
 
 def global_cumsum(df: DataFrame, col: str, weight: str | None = None,
                   descending: bool = False, out: str = "_rank") -> DataFrame:
@@ -26,7 +29,7 @@ def global_cumsum(df: DataFrame, col: str, weight: str | None = None,
     """
     order = F.col(col).desc() if descending else F.col(col).asc()
     w = F.col(weight) if weight else F.lit(1)
-    ranged = df.orderBy(order).withColumn("_part", F.spark_partition_id())
+    ranged = stored(df.orderBy(order).withColumn("_part", F.spark_partition_id()), "value-ranges")
     w_local = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(w).over(w_local))
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))

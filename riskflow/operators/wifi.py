@@ -61,13 +61,11 @@ def rule_risk(silver: DataFrame) -> DataFrame:
                       "risk_level": tiers.risk_level("risk_score")})
 
 
-def ssid_reputation(silver: DataFrame, approx: bool = False, exact_below: int = 150) -> DataFrame:
+def ssid_reputation(silver: DataFrame, approx: bool = False) -> DataFrame:
     """Per network: connections, distinct devices, mean rule risk, risky and open shares.
 
-    With ``approx`` the device count of a large network comes from a
-    HyperLogLog++ sketch (1% relative standard deviation), while networks the
-    sketch puts under ``exact_below`` devices are counted exactly, so small
-    counts stay exact.
+    With ``approx`` the device count comes from a theta sketch, which is exact
+    up to 16,384 devices and within about 1% beyond, in bounded memory.
     """
     score = tiers.rule_risk_score("security_type", "signal_strength")
     rows = silver.select("ssid", "device_id", "security_type", score.alias("_risk"))
@@ -80,13 +78,8 @@ def ssid_reputation(silver: DataFrame, approx: bool = False, exact_below: int =
     cols = ["ssid", "connections", "devices", "avg_risk", "risky_share", "open_share"]
     if not approx:
         return rows.groupBy("ssid").agg(*base_aggs, F.count_distinct("device_id").alias("devices")).select(*cols)
-    sketch = rows.groupBy("ssid").agg(*base_aggs, F.approx_count_distinct("device_id", 0.01).alias("_est"))
-    small = sketch.filter(F.col("_est") < exact_below).select("ssid")
-    exact_small = (rows.join(small, "ssid", "left_semi").groupBy("ssid")
-                   .agg(F.count_distinct("device_id").alias("_exact")))
-    return (sketch.join(exact_small, "ssid", "left")
-            .withColumn("devices", F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint"))
-            .select(*cols))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("device_id", 14))
+    return rows.groupBy("ssid").agg(*base_aggs, sketch.cast("bigint").alias("devices")).select(*cols)
 
 
 def device_exposure(silver: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from riskflow.session import new_run_dir
+
 
 def _write(df: DataFrame, path: str, mode: str, partition_by=None) -> int:
     obs = Observation("rows_written")
@@ -21,6 +23,17 @@ def _write(df: DataFrame, path: str, mode: str, partition_by=None) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new table in the shared work folder and read again.
+
+    Later steps all see the same rows, and lost executors never force the work
+    before the table to be repeated.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, partition_by=None) -> int:
     """Append rows to a table and return how many were written."""
     return _write(df, path, "append", partition_by)

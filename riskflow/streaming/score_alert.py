@@ -18,7 +18,6 @@ alert step also skips event ids already recorded by earlier batches.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,16 +46,12 @@ def table_exists_any(spark: SparkSession, path: str) -> bool:
 
 
 def score_and_alert(spark: SparkSession, source: str, root: str, model_path: str,
-                    threshold: float = alerts.DEFAULT_THRESHOLD, max_files: int | None = None,
-                    history_days: int | None = None) -> None:
+                    threshold: float = alerts.DEFAULT_THRESHOLD, max_files: int | None = None) -> None:
     """Run until the landed files are exhausted; tables live under ``root``.
 
-    By default a micro-batch's features use its users' whole history, so they
-    equal a batch rebuild at that moment; the cost of a micro-batch then grows
-    with the history of its busiest user.  ``history_days`` bounds it: only
-    events up to that many days before the batch's earliest event are read
-    (the filter reaches the Parquet scan), and older history no longer
-    contributes to previous position, typical position or visit counts.
+    A micro-batch's features use its users' whole history, so they equal a
+    batch rebuild at that moment; the cost of a micro-batch grows with the
+    history of its busiest user.  Alerts are unique by event and user.
     """
     from riskflow.plans.models import score_locations
 
@@ -67,11 +62,6 @@ def score_and_alert(spark: SparkSession, source: str, root: str, model_path: str
         batch.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
         new = spark.read.parquet(f"{silver_path}/batch_id={batch_id}")
         history = spark.read.option("basePath", silver_path).parquet(silver_path).drop("batch_id")
-        if history_days is not None:
-            start = new.agg(F.min("timestamp")).first()[0]
-            if start is not None:
-                cutoff = start - dt.timedelta(days=history_days)
-                history = history.filter(F.col("timestamp") >= F.lit(cutoff))
         history = history.join(new.select("user_id").distinct(), "user_id", "left_semi")
         feats = movement.movement_features(history).join(new.select("event_id", "user_id"),
                                                          ["event_id", "user_id"], "left_semi")
@@ -81,7 +71,7 @@ def score_and_alert(spark: SparkSession, source: str, root: str, model_path: str
         critical = scored.filter((F.col("is_suspicious") == 1) & (F.col("anomaly_score") < -threshold))
         earlier = _read_other_batches(spark, alerts_path, batch_id)
         if earlier is not None:
-            critical = critical.join(earlier.select("event_id"), "event_id", "left_anti")
+            critical = critical.join(earlier.select("event_id", "user_id"), ["event_id", "user_id"], "left_anti")
         critical.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
 
     stream = silver.location_silver_stream(ingest.landed_stream(spark, source, LOCATION_RAW_SCHEMA, max_files))

@@ -36,34 +36,22 @@ def first_valid_copies(valid: DataFrame, keys: Sequence[str],
     keys = list(keys)
     others = [c for c in valid.columns if c not in keys]
     by = ["_batch_ts", *order, *quality.tie_break_columns(valid, keys, order)]
+    ranks = [part for c in by for part in (F.isnull(c), F.col(c))]  # nulls last, as in the batch job
     stamped = valid.withColumn("_batch_ts", F.current_timestamp())
     agg = stamped.groupBy(*keys).agg(
-        F.min_by(F.struct(*others, "_batch_ts"), F.struct(*by)).alias("_first"),
+        F.min_by(F.struct(*others, "_batch_ts"), F.struct(*[r.alias(f"r{i}") for i, r in enumerate(ranks)])).alias("_first"),
         F.max("_batch_ts").alias("_last_seen"))
     fresh = agg.filter(F.col("_first._batch_ts") == F.col("_last_seen"))
     return fresh.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
-def first_copies_within_watermark(valid: DataFrame, keys: Sequence[str], event_time: str,
-                                  delay: str) -> DataFrame:
-    """Opt-in bounded-state dedup: copies more than ``delay`` apart in event time may both pass.
-
-    State of a key is dropped once the watermark passes it, so state stays
-    bounded; which copy survives inside a micro-batch is not defined.
-    """
-    return valid.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
-
-
-def location_silver_stream(raw_stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Streaming location silver; ``watermark`` (e.g. '3 days') bounds the dedup state."""
+def location_silver_stream(raw_stream: DataFrame) -> DataFrame:
+    """Streaming location silver: typed, valid events, the first copy of each."""
     typed = quality.conform_location(raw_stream)
     if "ingestion_timestamp" not in typed.columns:
         typed = typed.withColumn("ingestion_timestamp", F.current_timestamp())
     valid = quality.drop_invalid(typed, quality.location_rules())
-    if watermark:
-        firsts = first_copies_within_watermark(valid, ["event_id", "user_id"], "timestamp", watermark)
-    else:
-        firsts = first_valid_copies(valid, ["event_id", "user_id"])
+    firsts = first_valid_copies(valid, ["event_id", "user_id"])
     return firsts.withColumn("processing_timestamp", F.current_timestamp()).select(*quality.LOCATION_SILVER_COLUMNS)
 
 

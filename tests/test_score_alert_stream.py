@@ -24,16 +24,5 @@ def test_each_event_once_across_restarts(spark, sf_small, tmp_path):
     assert scores.count() == clean.count()
     assert scores.select("event_id", "user_id").distinct().count() == clean.count()
     alerts = score_alert.alerts_table(spark, f"{root}/stream")
-    assert alerts.count() == alerts.select("event_id").distinct().count()
+    assert alerts.count() == alerts.select("event_id", "user_id").distinct().count()
     assert alerts.filter(F.col("anomaly_score") >= -0.55).count() == 0
-
-
-def test_bounded_history_scores_every_event_once(spark, sf_small, tmp_path):
-    root = str(tmp_path)
-    train_location_model(spark, sf_small, f"{root}/training")
-    landing = f"{root}/landing"
-    read_table(spark, sf_small, "location_raw").write.parquet(f"{landing}/drop=0")
-    score_alert.score_and_alert(spark, landing, f"{root}/stream", f"{root}/training/location_model", 0.55,
-                                history_days=2)
-    scores = spark.read.option("basePath", f"{root}/stream/scores").parquet(f"{root}/stream/scores")
-    assert scores.count() == clean_locations(spark, sf_small).count()

@@ -100,17 +100,6 @@ def test_wifi_refresh_equals_batch_gold(spark, tmp_path):
     assert got == {1: ("Cafe", 1, 0), 4: ("Cafe ", 1, 1)}
 
 
-def test_watermark_mode_keeps_one_copy(spark, tmp_path):
-    landing, table, ck = str(tmp_path / "landing"), str(tmp_path / "silver"), str(tmp_path / "ck")
-    for i, rows in enumerate(DROPS):
-        land(spark, landing, rows, f"drop={i}")
-        stream = silver.location_silver_stream(ingest.landed_stream(spark, landing, LOCATION_RAW_SCHEMA),
-                                               watermark="3 days")
-        silver.run_to_table(stream, table, ck)
-    got = silver.read_table(spark, table)
-    assert got.count() == got.select("event_id", "user_id").distinct().count() == 5
-
-
 def test_enrichment_without_lookup_tables(spark, sf_small):
     from riskflow.operators.spatial import geo_enrich
     from riskflow.plans.common import clean_locations
