@@ -118,8 +118,8 @@ def rule_cutoffs(measures: DataFrame, labels: DataFrame, max_rejected: float, er
     steps = rows.select("stratum", "quality", F.explode(F.array(*[
         F.struct(F.lit(i).alias("rule"), F.least(F.lit(STEPS), F.floor(F.col(r) * STEPS)).cast("int").alias("step"))
         for i, r in enumerate(RULES)])).alias("s")).select("stratum", "quality", "s.*")
-    counts = steps.groupBy("stratum", "rule", "step", "quality").agg(F.count(F.lit(1)).alias("n"))
-    strata = counts.select(F.count_distinct("stratum").alias("strata"))
+    counts = stored(steps.groupBy("stratum", "rule", "step", "quality").agg(F.count(F.lit(1)).alias("n")), "rule-steps")
+    tests = len(RULES) * max(1, counts.select(F.count_distinct("stratum")).first()[0])
 
     def choose(frame: pd.DataFrame) -> pd.DataFrame:
         row: dict = {"stratum": frame["stratum"].iloc[0]}
@@ -128,11 +128,10 @@ def rule_cutoffs(measures: DataFrame, labels: DataFrame, max_rejected: float, er
             for hist, quality in ((good, 1), (bad, 0)):
                 own = frame[(frame["rule"] == i) & (frame["quality"] == quality)]
                 np.add.at(hist, own["step"].to_numpy(), own["n"].to_numpy())
-            tests = len(RULES) * int(frame["strata"].iloc[0])
             row[f"cut_{rule}"] = choose_cutoff(good, bad, max_rejected / len(RULES), error / tests)
         return pd.DataFrame([row]).astype({f"cut_{r}": "float64" for r in RULES})
 
-    return counts.crossJoin(F.broadcast(strata)).groupBy("stratum").applyInPandas(
+    return counts.groupBy("stratum").applyInPandas(
         choose, "stratum string, " + ", ".join(f"cut_{r} double" for r in RULES))
 
 
