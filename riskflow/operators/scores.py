@@ -7,7 +7,7 @@ event is its row with the greatest inference time, then the greatest run id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.tiers import anomaly_score_bin
@@ -140,3 +140,34 @@ def user_risk_profile(latest: DataFrame, labels: DataFrame) -> DataFrame:
         F.min("anomaly_score").alias("min_anomaly_score"),
         F.max(F.when(sus, F.col("inference_timestamp"))).alias("last_suspicious_at"),
         F.count_if(F.col("_confirmed") == 1).alias("confirmed_events"))
+
+
+def threshold_sweep(latest: DataFrame, labels: DataFrame, percents=range(60, 100, 5)) -> DataFrame:
+    """Alerts that each threshold (in percent) would raise, and how far analysts confirmed them.
+
+    Scores are reduced to per-user counts first, so distinct users need no
+    second shuffle per threshold.  Ratios are 0 where undefined.
+    """
+    label = labels.select("event_id", F.col("is_suspicious").alias("_label"), F.lit(True).alias("_reviewed"))
+    rows = latest.select("event_id", "user_id", "anomaly_score", "is_suspicious").join(label, "event_id", "left")
+    confirmed = F.coalesce(F.col("_label") == 1, F.lit(False))
+    alert = {p: (F.col("is_suspicious") == 1) & (-F.col("anomaly_score") > p / 100) for p in percents}
+    per_user = rows.groupBy("user_id").agg(F.count_if(confirmed).alias("positives"), *[
+        F.struct(F.count_if(a).alias("alerts"), F.count_if(a & F.col("_reviewed")).alias("reviewed"),
+                 F.count_if(a & confirmed).alias("confirmed")).alias(f"at{p}") for p, a in alert.items()])
+
+    def total(c) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    entries = [F.struct(
+        F.lit(p / 100).cast("decimal(3,2)").alias("threshold"), total(f"at{p}.alerts").alias("alerts"),
+        F.count_if((F.col(f"at{p}.alerts") > 0) & F.col("user_id").isNotNull()).alias("users"),
+        total(f"at{p}.reviewed").alias("reviewed"), total(f"at{p}.confirmed").alias("confirmed"),
+        total("positives").alias("positives")) for p in percents]
+    swept = per_user.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    def share(of: str) -> Column:
+        return F.when(F.col(of) > 0, F.col("confirmed") / F.col(of)).otherwise(0.0)
+
+    return swept.select("threshold", "alerts", "users", "reviewed", "confirmed", share("reviewed").alias("precision"),
+                        share("positives").alias("recall"))

@@ -8,10 +8,9 @@ with the exact great-circle distance.  The box widens with latitude, wraps
 at ±180° and covers every longitude when the circle reaches a pole, so the
 grid never loses a true match.
 
-Nearest-point search without a radius runs over growing radii: an event is
-settled at the first radius with any candidate (the nearest point is then
-among the candidates), and only unsettled events move on to the next, larger
-radius.
+Nearest-point search looks up the points that can be nearest once per occupied
+grid cell.  Events then meet their cell's candidates in one join without being
+regrouped, and the nearest is picked by exact distance.
 """
 
 from __future__ import annotations
@@ -23,18 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
+from riskflow.sources.tables import stored
 
 # Grid cell sizes in degrees that divide 180 evenly, so cells tile the sphere.
 CELL_SIZES = (0.25, 0.5, 1.0, 2.0, 3.0, 5.0, 10.0, 15.0, 30.0, 45.0, 90.0, 180.0)
 
 
-def cell_size_for(radius_km: float) -> float:
-    """Smallest grid cell (degrees) at least as tall as the radius."""
-    need = radius_km / KM_PER_DEGREE
-    for size in CELL_SIZES:
-        if size >= need:
-            return size
-    return CELL_SIZES[-1]
+def cell_size(radius: Column) -> Column:
+    """Smallest grid cell (degrees) at least as tall as the radius (km)."""
+    size = F.lit(CELL_SIZES[-1])
+    for smaller in reversed(CELL_SIZES[:-1]):
+        size = F.when(radius <= smaller * KM_PER_DEGREE, smaller).otherwise(size)
+    return size
 
 
 def point_cell(lat: Column, lon: Column, size: float) -> tuple[Column, Column]:
@@ -68,135 +67,173 @@ def circle_cells(circles: DataFrame, lat: str, lon: str, radius: Column, size: f
             .withColumn("_col", F.pmod(F.col("_col"), F.lit(nlon))))
 
 
-def _events_with_cell(events: DataFrame, size: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    row, col = point_cell(F.col(lat), F.col(lon), size)
-    return events.withColumns({"_row": row, "_col": col})
-
-
 def circles_containing(events: DataFrame, circles: DataFrame, circle_lat: str, circle_lon: str,
-                       radius_col: str, keep: Sequence[str], size: float | None = None,
-                       lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+                       radius_col: str, keep: Sequence[str], lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Every (event, circle) pair with great-circle distance <= radius, plus ``distance_km``.
 
-    Circles with a NULL radius contain nothing.
+    Every circle lies in a grid that suits its own radius, so a wide zone does
+    not coarsen the search for small ones; an event takes part once per grid
+    in use (at most as many as there are cell sizes).  Circles with a NULL
+    radius contain nothing.
     """
-    circles = circles.filter(F.col(radius_col).isNotNull())
-    if size is None:
-        max_r = circles.agg(F.max(radius_col)).first()[0] or 0.0
-        size = cell_size_for(float(max_r))
-    cells = circle_cells(circles.select(*keep, circle_lat, circle_lon, radius_col), circle_lat, circle_lon,
-                         F.col(radius_col), size)
-    ev = _events_with_cell(events, size, lat, lon)
-    pairs = ev.join(cells, ["_row", "_col"], "inner").drop("_row", "_col")
+    sized = (circles.filter(F.col(radius_col).isNotNull()).select(*keep, circle_lat, circle_lon, radius_col)
+             .withColumn("_size", cell_size(F.col(radius_col))))
+    sizes = sorted(r["_size"] for r in sized.select("_size").distinct().collect()) or [CELL_SIZES[-1]]
+    cells = None
+    for size in sizes:
+        part = circle_cells(sized.filter(F.col("_size") == size), circle_lat, circle_lon, F.col(radius_col), size)
+        cells = part if cells is None else cells.unionByName(part)
+    grids = []
+    for size in sizes:
+        row, col = point_cell(F.col(lat), F.col(lon), size)
+        grids.append(F.struct(F.lit(size).alias("_size"), row.alias("_row"), col.alias("_col")))
+    placed = events.select("*", F.inline(F.array(*grids)))
+    pairs = placed.join(cells, ["_size", "_row", "_col"], "inner").drop("_size", "_row", "_col")
     dist = haversine_km(F.col(circle_lat), F.col(circle_lon), F.col(lat), F.col(lon))
     return pairs.withColumn("distance_km", dist).filter(F.col("distance_km") <= F.col(radius_col))
 
 
-def geofence_membership(events: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per (clean event, geofence containing it)."""
+def geofence_membership(events: DataFrame, zones: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per (clean event, geofence containing it), with the event columns ``carry``."""
     z = zones.select("zone_id", "zone_name", "restricted", "center_lat", "center_lon", "radius_km")
-    ev = events.select("event_id", "user_id", "latitude", "longitude")
+    ev = events.select("event_id", "user_id", "latitude", "longitude", *carry)
     pairs = circles_containing(ev, z, "center_lat", "center_lon", "radius_km",
                                ["zone_id", "zone_name", "restricted"])
-    return pairs.select("event_id", "user_id", "zone_id", "zone_name", "restricted", "distance_km")
+    return pairs.select("event_id", "user_id", "zone_id", "zone_name", "restricted", "distance_km", *carry)
 
 
 def restricted_zone_visits(events: DataFrame, zones: DataFrame) -> DataFrame:
     """Per restricted zone with visits: events, distinct users, first and last time."""
-    inside = geofence_membership(events, zones).filter(F.col("restricted").eqNullSafe(True))
-    with_ts = inside.join(events.select("event_id", "user_id", "timestamp"), ["event_id", "user_id"])
-    return with_ts.groupBy("zone_id").agg(
+    inside = geofence_membership(events, zones.filter(F.col("restricted").eqNullSafe(True)), ["timestamp"])
+    return inside.groupBy("zone_id").agg(
         F.first("zone_name").alias("zone_name"),
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
 
 
-def nearest_within(events: DataFrame, points: DataFrame, max_km: float, point_cols: Sequence[str],
-                   id_col: str, keys: Sequence[str] = ("event_id", "user_id"),
-                   lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Per event with a point within ``max_km``: the nearest (ties by smaller id).
+# Cell size (degrees) of the nearest-point search, and the radii (km) tried for each cell; the last covers the sphere.
+SEARCH_CELL = 0.5
+SEARCH_RADII_KM = (100.0, 500.0, 2500.0, 20100.0)
+CELL = ("_cell_row", "_cell_col")
+
+
+def _with_centre(cells: DataFrame) -> DataFrame:
+    return cells.select(*CELL, ((F.col(CELL[0]) + 0.5) * SEARCH_CELL - 90.0).alias("latitude"),
+                        ((F.col(CELL[1]) + 0.5) * SEARCH_CELL - 180.0).alias("longitude"))
+
 
-    Returns keys, ``_nearest`` (struct of ``point_cols``) and ``distance_km``.
+def cell_candidates(cells: DataFrame, points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per grid cell, ``_points``: all points that are nearest to some position in the cell.
+
+    No position lies farther from its cell's centre than r, one cell size of
+    arc.  With the centre's nearest point at distance d, the nearest point of
+    any position in the cell is within d + 2r of the centre.  Radii grow until
+    every cell has found a point; the work depends on the number of cells
+    (at most 259,200) and points, not on the number of events.
+    """
+    reach = 2 * SEARCH_CELL * KM_PER_DEGREE + 1e-6
+    spots = points.select(*columns, "lat", "lon")
+    left, found = stored(_with_centre(cells), "search-cells"), None
+    for radius in SEARCH_RADII_KM:
+        pairs = circles_containing(left, spots.select(F.col("lat").alias("_plat"), F.col("lon").alias("_plon"),
+                                                      F.lit(radius).alias("_radius")), "_plat", "_plon", "_radius", [])
+        near = stored(pairs.groupBy(*CELL).agg((F.min("distance_km") + reach).alias("_reach")), "search-reach")
+        found = near if found is None else found.unionByName(near)
+        left = stored(left.join(near, list(CELL), "left_anti"), "search-cells")
+        if left.isEmpty():
+            break
+    circles = _with_centre(found).join(found, list(CELL))
+    pairs = circles_containing(spots, circles, "latitude", "longitude", "_reach", CELL, lat="lat", lon="lon")
+    return pairs.groupBy(*CELL).agg(F.collect_list(F.struct(*columns, "lat", "lon")).alias("_points"))
+
+
+def with_nearest(events: DataFrame, points: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
+    """``events`` plus the struct ``out``: distance_km and ``columns`` of the nearest point.
+
+    Ties go to the smallest first column.  ``out`` is NULL only when there are
+    no points.  ``events`` is read twice and should be a stored table.
     """
-    size = cell_size_for(max_km)
-    pts = points.select(*point_cols, F.col("lat").alias("_plat"), F.col("lon").alias("_plon")) \
-        .withColumn("_prad", F.lit(float(max_km)))
-    cands = circles_containing(events.select(*keys, lat, lon), pts, "_plat", "_plon", "_prad",
-                               list(point_cols), size=size, lat=lat, lon=lon)
-    best = cands.groupBy(*keys).agg(
-        F.min_by(F.struct(*point_cols, "distance_km"), F.struct("distance_km", id_col)).alias("_nearest"))
-    return best.select(*keys, "_nearest", F.col("_nearest.distance_km").alias("distance_km"))
+    row, col = point_cell(F.col("latitude"), F.col("longitude"), SEARCH_CELL)
+    placed = events.withColumns({CELL[0]: row, CELL[1]: col})
+    candidates = cell_candidates(placed.select(*CELL).distinct(), points, columns)
+
+    def measured(p: Column) -> Column:
+        dist = haversine_km(p["lat"], p["lon"], F.col("latitude"), F.col("longitude"))
+        return F.struct(dist.alias("distance_km"), *[p[c].alias(c) for c in columns])
+
+    return (placed.join(candidates, list(CELL), "left")
+            .withColumn(out, F.array_min(F.transform("_points", measured))).drop(*CELL, "_points"))
 
 
 def reverse_geocode(events: DataFrame, places: DataFrame, max_km: float = 50.0) -> DataFrame:
     """Nearest place within ``max_km``; 'UNKNOWN' names and NULL id/distance otherwise."""
-    keys = ["event_id", "user_id"]
-    best = nearest_within(events, places, max_km, ["place_id", "country_code", "city"], "place_id")
-    ev = events.select(*keys)
-    out = ev.join(best, keys, "left")
-    return out.select(*keys, F.col("_nearest.place_id").alias("place_id"),
-                      F.coalesce(F.col("_nearest.country_code"), F.lit("UNKNOWN")).alias("country_code"),
-                      F.coalesce(F.col("_nearest.city"), F.lit("UNKNOWN")).alias("city"),
-                      F.col("distance_km"))
+    found = with_nearest(events.select("event_id", "user_id", "latitude", "longitude"), places,
+                         ["place_id", "country_code", "city"], "_place")
+    near = F.when(F.col("_place.distance_km") <= max_km, F.col("_place"))
+    return found.withColumn("_place", near).select(
+        "event_id", "user_id", F.col("_place.place_id").alias("place_id"),
+        F.coalesce("_place.country_code", F.lit("UNKNOWN")).alias("country_code"),
+        F.coalesce("_place.city", F.lit("UNKNOWN")).alias("city"), F.col("_place.distance_km").alias("distance_km"))
 
 
-# Search radii (km) of the nearest-point search; the last covers the whole sphere.
-SEARCH_RADII_KM = (250.0, 1000.0, 4000.0, 20100.0)
+def nearest_point(events: DataFrame, points: DataFrame, id_col: str,
+                  keys: Sequence[str] = ("event_id", "user_id")) -> DataFrame:
+    """Keys, ``id_col`` and ``distance_km`` of the point nearest to every event, without a distance limit.
 
+    Ties go to the smaller id; events are left out only when ``points`` is empty.
+    """
+    found = with_nearest(events.select(*keys, "latitude", "longitude"), points, [id_col], "_point")
+    return found.filter(F.col("_point").isNotNull()).select(
+        *keys, F.col(f"_point.{id_col}").alias(id_col), F.col("_point.distance_km").alias("distance_km"))
 
-def nearest_point(events: DataFrame, points: DataFrame, id_col: str,
-                  keys: Sequence[str] = ("event_id", "user_id"),
-                  radii: Sequence[float] = SEARCH_RADII_KM, checkpoint: bool = True) -> DataFrame:
-    """Nearest point to every event with no distance limit (ties by smaller id).
-
-    Each round searches the still unsettled events within the next radius;
-    the set of unsettled events is checkpointed between rounds so the plan
-    does not grow with the number of rounds.  Returns keys, ``id_col`` and
-    ``distance_km``; events are left out only when ``points`` is empty.
+
+# Cell size (degrees) of the zone lookup of single events.
+ZONE_CELL = 1.0
+
+
+def with_zone_flag(events: DataFrame, zones: DataFrame, out: str) -> DataFrame:
+    """``events`` plus the boolean ``out``: inside any restricted zone in force at the event's time.
+
+    Zones with the columns valid_from (inclusive) and valid_to (exclusive)
+    count only between them, NULL meaning no limit; other zones always count.
     """
-    keys = list(keys)
-    remaining = events.select(*keys, "latitude", "longitude")
-    settled = []
-    for i, radius in enumerate(radii):
-        found = nearest_within(remaining, points, radius, [id_col], id_col, keys)
-        found = found.select(*keys, F.col(f"_nearest.{id_col}").alias(id_col), "distance_km")
-        if checkpoint and i < len(radii) - 1:
-            found = found.checkpoint()
-        settled.append(found)
-        if i < len(radii) - 1:
-            remaining = remaining.join(found.select(*keys), keys, "left_anti")
-            if checkpoint:
-                remaining = remaining.checkpoint()
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+    always = F.lit(None).cast("timestamp")
+    limits = [F.col(c) if c in zones.columns else always.alias(c) for c in ("valid_from", "valid_to")]
+    live = zones.filter(F.col("restricted").eqNullSafe(True) & F.col("radius_km").isNotNull()).select(
+        "center_lat", "center_lon", "radius_km", *limits)
+    cells = (circle_cells(live, "center_lat", "center_lon", F.col("radius_km"), ZONE_CELL).groupBy("_row", "_col")
+             .agg(F.collect_list(F.struct(*live.columns)).alias("_zones")))
+
+    def holds(z: Column) -> Column:
+        ts = F.col("timestamp")
+        return ((haversine_km(z["center_lat"], z["center_lon"], F.col("latitude"), F.col("longitude")) <= z["radius_km"])
+                & (z["valid_from"].isNull() | (z["valid_from"] <= ts)) & (z["valid_to"].isNull() | (ts < z["valid_to"])))
+
+    row, col = point_cell(F.col("latitude"), F.col("longitude"), ZONE_CELL)
+    return (events.withColumns({"_row": row, "_col": col}).join(cells, ["_row", "_col"], "left")
+            .withColumn(out, F.coalesce(F.exists("_zones", holds), F.lit(False))).drop("_row", "_col", "_zones"))
 
 
 def geo_enrich(silver: DataFrame, zones: DataFrame | None = None, places: DataFrame | None = None,
                pois: DataFrame | None = None, max_place_km: float = 50.0) -> DataFrame:
     """Silver plus zone flag, nearest place names, office distance and risk score.
 
-    Without lookup tables the columns take their neutral values: not in a
-    restricted zone, 'UNKNOWN' country and city, office distance 0.0.
+    ``zones`` may be periods of zones; see :func:`with_zone_flag`.  Without
+    lookup tables the columns take their neutral values: not in a restricted
+    zone, 'UNKNOWN' country and city, office distance 0.0.  ``silver`` should
+    be a stored table, as the searches read it again.
     """
-    keys = ["event_id", "user_id"]
     if zones is None or places is None or pois is None:
         return silver.select(*silver.columns, F.lit(False).alias("in_restricted_zone"),
                              F.lit("UNKNOWN").alias("country_code"), F.lit("UNKNOWN").alias("city"),
                              F.lit(0.0).alias("distance_to_nearest_office_km"),
                              F.lit(0.0).alias("geographic_risk_score"))
-    restricted = zones.filter(F.col("restricted").eqNullSafe(True) & F.col("radius_km").isNotNull())
-    in_zone = geofence_membership(silver, restricted).select(*keys).distinct() \
-        .withColumn("_in_zone", F.lit(True))
-    place = reverse_geocode(silver, places, max_place_km).select(*keys, "country_code", "city")
-    offices = pois.filter(F.col("kind") == "office")
-    office = nearest_point(silver, offices, "poi_id", keys).select(
-        *keys, F.col("distance_km").alias("distance_to_nearest_office_km"))
-    out = (silver.join(in_zone, keys, "left").join(place, keys, "left").join(office, keys, "left"))
-    flag = F.coalesce(F.col("_in_zone"), F.lit(False))
-    return out.select(*silver.columns, flag.alias("in_restricted_zone"),
-                      F.coalesce(F.col("country_code"), F.lit("UNKNOWN")).alias("country_code"),
-                      F.coalesce(F.col("city"), F.lit("UNKNOWN")).alias("city"),
-                      "distance_to_nearest_office_km",
-                      F.when(flag, 1.0).otherwise(0.0).alias("geographic_risk_score"))
+    out = with_nearest(silver, places, ["place_id", "country_code", "city"], "_place")
+    out = with_nearest(out, pois.filter(F.col("kind") == "office"), ["poi_id"], "_office")
+    out = with_zone_flag(out, zones, "in_restricted_zone")
+    near = F.col("_place.distance_km") <= max_place_km
+    return out.select(*silver.columns, "in_restricted_zone",
+                      F.coalesce(F.when(near, F.col("_place.country_code")), F.lit("UNKNOWN")).alias("country_code"),
+                      F.coalesce(F.when(near, F.col("_place.city")), F.lit("UNKNOWN")).alias("city"),
+                      F.col("_office.distance_km").alias("distance_to_nearest_office_km"),
+                      F.when(F.col("in_restricted_zone"), 1.0).otherwise(0.0).alias("geographic_risk_score"))

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.operators import spatial
+from riskflow.operators import clustering, spatial
 from riskflow.plans.common import clean_locations
-from riskflow.session import new_run_dir, work_root
+from riskflow.session import new_run_dir
 from riskflow.sources.raw import read_table
-from riskflow.sources.tables import overwrite_table
+from riskflow.sources.tables import overwrite_table, stored
+
+
+def _positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and positions of the clean events, stored because the searches read them twice."""
+    return stored(clean_locations(spark, folder).select("event_id", "user_id", "latitude", "longitude"), "positions")
 
 
 def geofence_membership(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,31 +29,38 @@ def restricted_zone_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def reverse_geocode_events(spark: SparkSession, folder: str, max_km: float = 50.0) -> DataFrame:
     """Nearest known place within ``max_km`` of each clean event."""
-    return spatial.reverse_geocode(clean_locations(spark, folder), read_table(spark, folder, "places"), max_km)
+    return spatial.reverse_geocode(_positions(spark, folder), read_table(spark, folder, "places"), max_km)
 
 
 def nearest_office_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest office of each clean event and its distance, without a radius limit."""
-    work_root(spark)  # the search checkpoints between radii
     offices = read_table(spark, folder, "pois").filter(F.col("kind") == "office")
-    return spatial.nearest_point(clean_locations(spark, folder), offices, "poi_id")
+    return spatial.nearest_point(_positions(spark, folder), offices, "poi_id")
+
+
+def _enriched(spark: SparkSession, folder: str, zones: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'location_geo_enriched')}/location_geo_enriched"
+    silver = stored(clean_locations(spark, folder), "location_silver")
+    overwrite_table(spatial.geo_enrich(silver, read_table(spark, folder, zones), read_table(spark, folder, "places"),
+                                       read_table(spark, folder, "pois")), path)
+    return spark.read.parquet(path)
 
 
 def location_geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Write the enriched location table and return it."""
-    run = new_run_dir(spark, "location_geo_enriched")
-    path = f"{run}/location_geo_enriched"
-    enriched = spatial.geo_enrich(clean_locations(spark, folder), read_table(spark, folder, "geofences"),
-                                  read_table(spark, folder, "places"), read_table(spark, folder, "pois"))
-    overwrite_table(enriched, path)
-    return spark.read.parquet(path)
+    return _enriched(spark, folder, "geofences")
+
+
+def location_geo_enrich_with_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched location table, judged by the restricted zones in force when each event happened."""
+    return _enriched(spark, folder, "zone_periods")
 
 
 def location_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """k-means clusters of clean event positions on the unit sphere."""
-    from riskflow.operators.clustering import cluster_positions
+    return clustering.cluster_positions(_positions(spark, folder), k)
+
 
-    run = new_run_dir(spark, "location_clusters")
-    overwrite_table(clean_locations(spark, folder).select("event_id", "user_id", "latitude", "longitude"),
-                    f"{run}/positions")
-    return cluster_positions(spark.read.parquet(f"{run}/positions"), k)
+def location_cluster_summary(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Per cluster of positions: events, users and where its centre lies."""
+    return clustering.cluster_summary(location_clusters(spark, folder, k))

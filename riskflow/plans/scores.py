@@ -89,3 +89,9 @@ def score_binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def score_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, accuracy and averages."""
     return evaluation.classification_report(labelled_latest(spark, folder))
+
+
+def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """What alert thresholds from 0.60 to 0.95 would have raised, and how much of it analysts confirmed."""
+    latest = scores.latest_scores(score_log(spark, folder))
+    return scores.threshold_sweep(latest, read_table(spark, folder, "location_labels"))

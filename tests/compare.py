@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import duckdb
 import numpy as np
 import pandas as pd
 
 TABLES = ("location_raw", "wifi_raw", "location_score_log", "location_labels", "wifi_labels", "places", "pois",
-          "geofences")
+          "geofences", "zone_periods")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
@@ -23,6 +24,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, (pd.Timestamp,)):
