@@ -49,12 +49,3 @@ def cluster_positions(events: DataFrame, k: int = 8, seed: int = 42,
     cy = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("cluster") + 1)
     cz = F.element_at(F.array(*[F.lit(c[2]) for c in centres]), F.col("cluster") + 1)
     return assigned.select(*keys, "cluster", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
-
-
-def cluster_summary(clusters: DataFrame) -> DataFrame:
-    """Per cluster with events: events, distinct users, its centre and the centre's direction in degrees."""
-    flat = F.sqrt(F.pow("cx", F.lit(2)) + F.pow("cy", F.lit(2)))
-    return clusters.groupBy("cluster", "cx", "cy", "cz").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")).select(
-        "cluster", "events", "users", "cx", "cy", "cz", F.degrees(F.atan2("cz", flat)).alias("center_latitude"),
-        F.degrees(F.atan2("cy", "cx")).alias("center_longitude"))
