@@ -4,7 +4,7 @@ The pipeline indexes the signal label, assembles the numeric gold columns
 and the index in a fixed order, and fits 100 trees of depth at most 10 with
 a square-root feature subset per split, seed 42.  MLlib has no minimum
 number of rows to split a node; ``minInstancesPerNode=2`` bounds the
-children instead.  A NULL reading becomes 0 before assembly.  The ordered
+children instead.  A NULL or NaN reading becomes 0 before assembly.  The ordered
 feature list is saved beside the pipeline.
 """
 
@@ -31,7 +31,7 @@ LABEL = "is_high_risk"
 
 
 def _prepared(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    return df.withColumns({f"_f_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric})
+    return df.withColumns({f"_f_{c}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in numeric})
 
 
 def build_pipeline(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES,

@@ -5,15 +5,13 @@ Fitting:
 1. Features are standardized by the training mean and population standard
    deviation (a constant feature gets scale 1); the statistics are one
    aggregate.
-2. Each tree draws ψ = min(256, n) rows without replacement.  A pool of the
-   T·ψ rows with the smallest ``xxhash64(seed, key)`` is taken in one pass
-   (a per-task top-k).  The pool is bounded by the parameters (T·ψ rows of
-   the standardized features, about 3 MB for 100 trees), so it is broadcast;
-   each tree draws its ψ pool rows with a generator seeded from
-   (seed, tree).  The pool is ordered by key hash, so the sample depends only
-   on the keys, not on partitioning or row order.
-3. Trees grow in parallel, one task group per tree (``applyInPandas`` over
-   the tree ids).  A node picks a random feature that is not constant in the
+2. Each tree draws ψ = min(256, n) rows of the whole table without
+   replacement.  Every tree first takes each row with probability 2ψ/n,
+   independently of the other trees, and then keeps the ψ taken rows with the
+   smallest hash.  Only about 2ψ rows a tree are shuffled.  All choices come
+   from hashes of (seed, tree, key), so a sample depends only on the keys,
+   not on partitioning or row order.
+3. Trees grow in parallel, one group of rows per tree (``applyInPandas``).  A node picks a random feature that is not constant in the
    node and a uniform cut between its minimum and maximum; growth stops at
    depth ⌈log2 ψ⌉ or one row.
 4. The forest is a table of at most 2ψ - 1 nodes per tree.  It is saved as
@@ -91,13 +89,11 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
     return [tuple(n) for n in nodes]
 
 
-def _grow_from_pool(pool_bc, seed: int, psi: int, max_depth: int):
+def _grow_from_sample(seed: int, psi: int, max_depth: int):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])
-        pool = pool_bc.value
-        rng = np.random.default_rng([seed, tree_id])
-        x = pool[np.sort(rng.choice(len(pool), size=psi, replace=False))]
-        rows = grow_tree(x, rng, max_depth)
+        kept = pdf.sort_values(list(pdf.columns[1:]), kind="stable").iloc[:psi]
+        rows = grow_tree(kept.iloc[:, 2:].to_numpy(dtype=float), np.random.default_rng([seed, tree_id]), max_depth)
         out = pd.DataFrame(rows, columns=["node_id", "feature", "threshold", "left_child", "right_child",
                                           "size", "depth"])
         out.insert(0, "tree_id", tree_id)
@@ -241,17 +237,27 @@ class IsolationForest:
                 "contamination": self.contamination, "seed": self.seed}
 
     def _key_hash(self, *salt) -> Column:
-        return F.xxhash64(*[F.lit(s) for s in salt], *[F.col(k) for k in self.keys])
+        return F.xxhash64(F.lit(self.seed), *salt, *[F.col(k) for k in self.keys])
 
-    def pool(self, z: DataFrame, n: int) -> tuple[np.ndarray, int]:
-        """The T·ψ rows with the smallest key hash, ordered by it: (matrix, ψ)."""
-        psi = min(self.max_samples, n)
-        zcols = [f"z_{c}" for c in self.features]
-        rows = (z.withColumn("_pool_hash", self._key_hash(self.seed))
-                .orderBy("_pool_hash", *self.keys).limit(self.n_estimators * psi)
-                .select("_pool_hash", *self.keys, *zcols).toPandas())
-        rows = rows.sort_values(["_pool_hash", *self.keys], kind="mergesort")
-        return rows[zcols].to_numpy(dtype=float), psi
+    def tree_samples(self, z: DataFrame, n: int) -> DataFrame:
+        """Rows taken by each tree: tree_id, a hash to order them by, and the standardized features.
+
+        The number of the first tree that takes a row follows a geometric law,
+        so a row that no tree takes, as most rows of a large table, costs one
+        hash.  Only taken rows are tested against the later trees.
+        """
+        share = min(1.0, 2 * min(self.max_samples, n) / n)
+
+        def uniform(*salt) -> Column:
+            return F.shiftrightunsigned(self._key_hash(*salt), 11) * F.lit(2.0 ** -53)
+
+        log_missed = math.log1p(-share) if share < 1 else -math.inf
+        taken = z.withColumn("_first", F.floor(F.log1p(-uniform()) / F.lit(log_missed))).where(
+            F.col("_first") < self.n_estimators)
+        trees = F.filter(F.sequence(F.lit(0), F.lit(self.n_estimators - 1)), lambda t: (t == F.col("_first")) | (
+            (t > F.col("_first")) & (uniform(F.lit("take"), t) < share)))
+        return taken.withColumn("tree_id", F.explode(trees)).select(
+            "tree_id", self._key_hash(F.lit("keep"), F.col("tree_id")).alias("_order"), *[f"z_{c}" for c in self.features])
 
     def fit(self, df: DataFrame) -> IsolationForestModel:
         ship_package(df.sparkSession)
@@ -259,15 +265,11 @@ class IsolationForest:
         if n < 2:
             raise ValueError("an isolation forest needs at least two rows")
         z = standardize(df, self.features, self.keys, means, scales)
-        pool, psi = self.pool(z, n)
+        psi = min(self.max_samples, n)
         max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-        spark = df.sparkSession
-        pool_bc = spark.sparkContext.broadcast(pool)
-        tree_ids = spark.range(self.n_estimators).select(F.col("id").cast("int").alias("tree_id"))
-        nodes = tree_ids.groupBy("tree_id").applyInPandas(
-            _grow_from_pool(pool_bc, self.seed, psi, max_depth), NODE_SCHEMA)
+        nodes = self.tree_samples(z, n).groupBy("tree_id").applyInPandas(
+            _grow_from_sample(self.seed, psi, max_depth), NODE_SCHEMA)
         nodes_pd = nodes.toPandas()  # the model: at most n_estimators * (2ψ - 1) rows
-        pool_bc.unpersist()
         model = IsolationForestModel(self.features, means, scales, nodes_pd, psi, None, self.params())
         train_scores = model.transform(df).select("anomaly_score")
         (threshold,) = stats.exact_quantiles(train_scores, "anomaly_score", [self.contamination])

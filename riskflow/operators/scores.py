@@ -72,9 +72,8 @@ def score_distribution(latest: DataFrame, exact: bool = True) -> DataFrame:
         s = F.col("anomaly_score")
         total = F.sum(w)
         mean = F.sum(s * w) / total
-        # Sample deviation from the weighted sums of the distinct scores; scores lie
-        # in [-1, 0), so the two sums stay well conditioned.
-        sd = F.sqrt(F.greatest(F.lit(0.0), (F.sum(w * F.pow(s, 2)) - F.pow(F.sum(w * s), 2) / total) / (total - 1)))
+        centre = ranked.agg(mean).first()[0] or 0.0
+        sd = F.sqrt(F.sum(w * F.pow(s - F.lit(centre), F.lit(2))) / (total - 1))
         out = ranked.agg(total.cast("bigint").alias("count"), mean.alias("mean"),
                          F.when(total > 1, sd).alias("stddev"), F.min(s).alias("min"), *quart,
                          F.max(s).alias("max"))

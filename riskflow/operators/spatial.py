@@ -167,16 +167,36 @@ def nearest_point(events: DataFrame, points: DataFrame, id_col: str,
             remaining = remaining.join(found.select(*keys), keys, "left_anti")
             if checkpoint:
                 remaining = remaining.checkpoint()
+                if remaining.isEmpty():
+                    break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
 
 
+def in_restricted_zone(events: DataFrame, zones: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys of the events inside a restricted zone.
+
+    Zones with the columns valid_from (inclusive) and valid_to (exclusive) are
+    periods and count only for events between them; NULL means no limit.
+    """
+    limits = [c for c in ("valid_from", "valid_to") if c in zones.columns]
+    live = zones.filter(F.col("restricted").eqNullSafe(True)).select("center_lat", "center_lon", "radius_km", *limits)
+    inside = circles_containing(events.select(*keys, "timestamp", "latitude", "longitude"), live, "center_lat",
+                                "center_lon", "radius_km", limits)
+    if "valid_from" in limits:
+        inside = inside.filter("valid_from is null or valid_from <= timestamp")
+    if "valid_to" in limits:
+        inside = inside.filter("valid_to is null or timestamp < valid_to")
+    return inside.select(*keys).distinct()
+
+
 def geo_enrich(silver: DataFrame, zones: DataFrame | None = None, places: DataFrame | None = None,
                pois: DataFrame | None = None, max_place_km: float = 50.0) -> DataFrame:
     """Silver plus zone flag, nearest place names, office distance and risk score.
 
+    ``zones`` may be periods of zones; see :func:`in_restricted_zone`.
     Without lookup tables the columns take their neutral values: not in a
     restricted zone, 'UNKNOWN' country and city, office distance 0.0.
     """
@@ -186,9 +206,7 @@ def geo_enrich(silver: DataFrame, zones: DataFrame | None = None, places: DataFr
                              F.lit("UNKNOWN").alias("country_code"), F.lit("UNKNOWN").alias("city"),
                              F.lit(0.0).alias("distance_to_nearest_office_km"),
                              F.lit(0.0).alias("geographic_risk_score"))
-    restricted = zones.filter(F.col("restricted").eqNullSafe(True) & F.col("radius_km").isNotNull())
-    in_zone = geofence_membership(silver, restricted).select(*keys).distinct() \
-        .withColumn("_in_zone", F.lit(True))
+    in_zone = in_restricted_zone(silver, zones, keys).withColumn("_in_zone", F.lit(True))
     place = reverse_geocode(silver, places, max_place_km).select(*keys, "country_code", "city")
     offices = pois.filter(F.col("kind") == "office")
     office = nearest_point(silver, offices, "poi_id", keys).select(

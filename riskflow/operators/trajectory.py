@@ -16,9 +16,10 @@ run on one core.  Here the sequence is split into chunks of
 
 Rolling means over the previous N events then come from prefix sums:
 sum(i-N .. i-1) = P(i-1) - P(i-N-1), where P(i-N-1) is fetched by an equi-join
-on (user, _seq), a key with no skew.  Sums of squares use DECIMAL(38, 18), so
-the difference of two large prefix sums stays exact and sample deviations do
-not suffer cancellation on long trajectories.
+on (user, _seq), a key with no skew.  Sums for deviations are DECIMAL sums of
+coordinates in steps of 1e-11 and of their exact squares, so neither the
+difference of two large prefix sums nor the variance formula loses digits: a
+device that moves by a metre has the right deviation at any longitude.
 
 Inputs must have non-NULL order columns; summed values must be non-NULL.
 """
@@ -31,7 +32,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_SECONDS = 900
-EXACT = "decimal(38,18)"
+# Summands of exact sums (values up to 999, in steps of 1e-11) and running sums of their squares.
+EXACT = "decimal(14,11)"
+EXACT_SQUARES = "decimal(38,22)"
+EXACT_SUM = "decimal(38,11)"
 
 
 def _keys(key) -> list[str]:
@@ -85,9 +89,9 @@ def sequence(events: DataFrame, key="user_id", order: Sequence[str] = ("timestam
     for c in sum_cols:
         local_cols[f"_lcum_{c}"] = F.sum(F.col(c).cast("double")).over(w_cum)
     for c in square_cols:
-        x = F.col(c).cast("double")
-        local_cols[f"_lcumx_{c}"] = F.sum(x.cast(EXACT)).over(w_cum)
-        local_cols[f"_lcumsq_{c}"] = F.sum((x * x).cast(EXACT)).over(w_cum)
+        x = F.col(c).cast(EXACT)
+        local_cols[f"_lcumx_{c}"] = F.sum(x).over(w_cum).cast(EXACT_SUM)
+        local_cols[f"_lcumsq_{c}"] = F.sum(x * x).over(w_cum).cast(EXACT_SQUARES)
     local = base.withColumns(local_cols)
 
     # One row per non-empty chunk: its size, totals and last values.
@@ -101,8 +105,8 @@ def sequence(events: DataFrame, key="user_id", order: Sequence[str] = ("timestam
     for c in sum_cols:
         offsets[f"_off_{c}"] = F.coalesce(F.sum(f"_lcum_{c}").over(w_before), F.lit(0.0))
     for c in square_cols:
-        offsets[f"_offx_{c}"] = F.coalesce(F.sum(f"_lcumx_{c}").over(w_before), F.lit(0).cast(EXACT))
-        offsets[f"_offsq_{c}"] = F.coalesce(F.sum(f"_lcumsq_{c}").over(w_before), F.lit(0).cast(EXACT))
+        offsets[f"_offx_{c}"] = F.coalesce(F.sum(f"_lcumx_{c}").over(w_before), F.lit(0)).cast(EXACT_SUM)
+        offsets[f"_offsq_{c}"] = F.coalesce(F.sum(f"_lcumsq_{c}").over(w_before), F.lit(0)).cast(EXACT_SQUARES)
     for c in lag_cols:
         offsets[f"_plast_{c}"] = F.lag(f"_last_{c}").over(w_chunks)
     chunk_offsets = chunks.select(*keys, "_chunk", *[v.alias(k) for k, v in offsets.items()])
@@ -114,8 +118,8 @@ def sequence(events: DataFrame, key="user_id", order: Sequence[str] = ("timestam
     for c in sum_cols:
         out[f"_cum_{c}"] = F.col(f"_off_{c}") + F.col(f"_lcum_{c}")
     for c in square_cols:
-        out[f"_cumx_{c}"] = (F.col(f"_offx_{c}") + F.col(f"_lcumx_{c}")).cast(EXACT)
-        out[f"_cumsq_{c}"] = (F.col(f"_offsq_{c}") + F.col(f"_lcumsq_{c}")).cast(EXACT)
+        out[f"_cumx_{c}"] = (F.col(f"_offx_{c}") + F.col(f"_lcumx_{c}")).cast(EXACT_SUM)
+        out[f"_cumsq_{c}"] = (F.col(f"_offsq_{c}") + F.col(f"_lcumsq_{c}")).cast(EXACT_SQUARES)
     drop = [c for c in joined.columns if c.startswith(("_l", "_off", "_plast_"))] + ["_chunk"]
     return joined.withColumns(out).drop(*drop)
 
@@ -142,11 +146,12 @@ def rolling_previous(seq: DataFrame, key, rows: int, mean_cols: Sequence[str] =
         total = (F.col(f"_cum_{c}") - F.col(c).cast("double")) - F.coalesce(F.col(f"_back_{c}"), F.lit(0.0))
         out[f"{prefix}avg_{c}"] = F.when(n > 0, total / n)
     for c in std_cols:
-        x = F.col(c).cast("double")
-        zero = F.lit(0).cast(EXACT)
-        s = (F.col(f"_cumx_{c}") - x.cast(EXACT) - F.coalesce(F.col(f"_backx_{c}"), zero)).cast("double")
-        q = (F.col(f"_cumsq_{c}") - (x * x).cast(EXACT) - F.coalesce(F.col(f"_backsq_{c}"), zero)).cast("double")
-        var = (q - s * s / n) / (n - 1)
-        out[f"{prefix}std_{c}"] = F.when(n > 1, F.sqrt(F.when(var < 0, F.lit(0.0)).otherwise(var)))
+        x = F.col(c).cast(EXACT)
+        s = F.col(f"_cumx_{c}") - x - F.coalesce(F.col(f"_backx_{c}"), F.lit(0))
+        q = F.col(f"_cumsq_{c}") - x * x - F.coalesce(F.col(f"_backsq_{c}"), F.lit(0))
+        # n·Σx² - (Σx)², exact for frames of up to 50,000 events
+        spread = (q.cast("decimal(32,22)") * n.cast("decimal(6,0)") - s.cast("decimal(19,11)") * s.cast("decimal(19,11)"))
+        var = spread.cast("double") / (n * (n - 1.0))
+        out[f"{prefix}std_{c}"] = F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
     drop = [c for c in joined.columns if c.startswith("_back")]
     return joined.withColumns(out).drop(*drop)

@@ -121,3 +121,38 @@ def device_patterns(silver: DataFrame) -> DataFrame:
         F.avg("signal_strength").alias("avg_signal_strength"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))
+
+
+def risky_before(detections: DataFrame, devices: DataFrame, risky: DataFrame, hours: int = 168) -> DataFrame:
+    """Risky connections that the devices of a detection's account made in the ``hours`` before it.
+
+    ``detections`` has event_id, user_id and timestamp; ``devices`` distinct
+    (user_id, device_id) pairs; ``risky`` connection_id, timestamp, ssid and
+    device_id.  Both ends of the period count.  Whole days inside the period
+    are counted from one row per device, day and network, so that a busy
+    device is not matched connection by connection; only the first and last
+    day are.
+    """
+    def day(ts):
+        return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
+
+    latest = F.struct("timestamp", "connection_id", "ssid").alias("last")
+    visits = risky.select("device_id", day(F.col("timestamp")).alias("day"), "ssid", latest)
+    wanted = detections.join(devices, "user_id").select(
+        "event_id", "device_id", F.col("timestamp").alias("until"),
+        (F.col("timestamp") - F.expr(f"make_dt_interval(0, {int(hours)})")).alias("since")) \
+        .withColumns({"first_day": day(F.col("since")), "last_day": day(F.col("until"))})
+    edges = wanted.withColumn("day", F.explode(F.array_distinct(F.array("first_day", "last_day")))) \
+        .join(visits, ["device_id", "day"]).filter(F.col("last.timestamp").between(F.col("since"), F.col("until"))) \
+        .select("event_id", "ssid", F.lit(1).cast("long").alias("n"), "last")
+    daily = visits.groupBy("device_id", "day", "ssid").agg(F.count(F.lit(1)).alias("n"), F.max("last").alias("last"))
+    whole = wanted.filter("last_day - first_day > 1") \
+        .withColumn("day", F.explode(F.expr("sequence(first_day + 1, last_day - 1)"))) \
+        .join(daily, ["device_id", "day"]).select("event_id", "ssid", "n", "last")
+    networks = edges.unionByName(whole).groupBy("event_id", "ssid").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+    found = networks.groupBy("event_id").agg(F.sum("n").alias("n"), F.count("ssid").alias("networks"),
+                                             F.max("last").alias("last"))
+    return detections.join(found, "event_id", "left").select(
+        *detections.columns, F.coalesce("n", F.lit(0)).alias("risky_connections"),
+        F.coalesce("networks", F.lit(0)).alias("risky_networks"), F.col("last.connection_id").alias("last_connection_id"),
+        F.col("last.ssid").alias("last_ssid"), F.col("last.timestamp").alias("last_connected_at"))

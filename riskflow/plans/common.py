@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskflow.functions.parsing import utc_instant
 from riskflow.operators import movement, quality
 from riskflow.sources.raw import read_table
 
@@ -12,12 +14,23 @@ from riskflow.sources.raw import read_table
 REPLAY_NOW = "2024-03-28 00:00:00"
 
 
-def clean_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.location_silver(read_table(spark, folder, "location_raw"))
+# Dates at which the replayed model history retrains.
+RETRAIN_DATES = ("2024-03-11", "2024-03-21", "2024-03-31")
 
 
-def clean_connections(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.wifi_silver(read_table(spark, folder, "wifi_raw"))
+def rows_before(df: DataFrame, column: str, cutoff=None) -> DataFrame:
+    """Rows whose time in ``column`` lies before ``cutoff`` (None: all rows)."""
+    return df if cutoff is None else df.filter(F.col(column) < utc_instant(cutoff))
+
+
+def clean_locations(spark: SparkSession, folder: str, known_by=None) -> DataFrame:
+    """Clean location events, optionally as of an earlier time: only rows that had arrived before ``known_by``."""
+    return quality.location_silver(rows_before(read_table(spark, folder, "location_raw"), "arrival_ts", known_by))
+
+
+def clean_connections(spark: SparkSession, folder: str, known_by=None) -> DataFrame:
+    """Clean WiFi connections, optionally only of rows that had arrived before ``known_by``."""
+    return quality.wifi_silver(rows_before(read_table(spark, folder, "wifi_raw"), "arrival_ts", known_by))
 
 
 def features_for(spark: SparkSession, folder: str, users: DataFrame | None = None) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.parsing import utc_instant
-
 from riskflow.functions.tiers import anomaly_score_bin
 from riskflow.operators import evaluation, training, wifi as wifi_ops
 from riskflow.operators.classifier import RiskClassifier
@@ -23,10 +23,10 @@ from riskflow.operators.isolation_forest import (IsolationForest, IsolationFores
                                                  standardization_stats, standardize)
 from riskflow.operators.movement import FEATURE_TABLE_COLUMNS, MODEL_FEATURES, movement_features
 from riskflow.operators.scores import top_anomalies
-from riskflow.plans.common import clean_connections, clean_locations
+from riskflow.plans.common import RETRAIN_DATES, clean_connections, clean_locations, rows_before
 from riskflow.session import new_run_dir
 from riskflow.sources.raw import read_table
-from riskflow.sources.tables import append_table, overwrite_table
+from riskflow.sources.tables import append_table, overwrite_table, stored
 
 log = logging.getLogger(__name__)
 METRIC_SCHEMA = "metric string, value double"
@@ -45,10 +45,14 @@ def _append_metrics(spark, metrics: DataFrame, table: str, run_id: str, model: s
 # ---- location: training set, isolation forest, evaluation, scoring --------------------------
 
 
-def build_location_training_set(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    """Write the labelled feature table and its train and test parts under ``run``."""
-    feats = movement_features(clean_locations(spark, folder))
-    labelled = training.location_training_set(feats, read_table(spark, folder, "location_labels"))
+def build_location_training_set(spark: SparkSession, folder: str, run: str, known_by=None) -> DataFrame:
+    """Write the labelled feature table and its train and test parts under ``run``.
+
+    With ``known_by``, only records and reviews from before that time take part.
+    """
+    feats = movement_features(clean_locations(spark, folder, known_by))
+    labels = rows_before(read_table(spark, folder, "location_labels"), "reviewed_at", known_by)
+    labelled = training.location_training_set(feats, labels)
     overwrite_table(labelled, f"{run}/location_features_labelled")
     table = spark.read.parquet(f"{run}/location_features_labelled")
     overwrite_table(table.filter(F.col("split") == "train").drop("split"), f"{run}/location_features_training")
@@ -73,13 +77,20 @@ def _detection_metrics(scored: DataFrame, label: str, prefix: str = "") -> dict:
             "avg": row["avg"], "precision": m["precision"], "recall": m["recall"], "f1": m["f1"]}
 
 
-def train_location_model(spark: SparkSession, folder: str, run: str, **params) -> tuple[DataFrame, DataFrame]:
-    """Fit on the 'train' rows, save under ``run``/model, return (metrics, training set)."""
-    table = build_location_training_set(spark, folder, run)
+def _scored_once(model: IsolationForestModel, rows: DataFrame) -> DataFrame:
+    """Scores and review labels of a training table, stored so that several metrics share one scoring pass."""
+    scored = model.transform(rows.withColumnRenamed("is_suspicious", "label"))
+    return stored(scored.select("event_id", "user_id", "label", "anomaly_score", "is_suspicious"), "scored")
+
+
+def train_location_model(spark: SparkSession, folder: str, run: str, known_by=None,
+                         **params) -> tuple[DataFrame, DataFrame]:
+    """Fit on the 'train' rows, save under ``run``/location_model, return (metrics, training set)."""
+    table = build_location_training_set(spark, folder, run, known_by)
     train = spark.read.parquet(f"{run}/location_features_training")
     model = IsolationForest(MODEL_FEATURES, **params).fit(train)
     model.save(spark, f"{run}/location_model")
-    scored = model.transform(train.withColumnRenamed("is_suspicious", "label"))
+    scored = _scored_once(model, train)
     d = _detection_metrics(scored, "label")
     metrics = _metrics_df(spark, {"detected_anomalies": d["detected"], "anomaly_rate": d["rate"],
                                   "avg_anomaly_score": d["avg"], "precision": d["precision"],
@@ -101,7 +112,7 @@ def evaluate_location_model(spark: SparkSession, run: str) -> DataFrame:
     """Test metrics of the saved detector; also logs the 20 most anomalous test events."""
     model = IsolationForestModel.load(spark, f"{run}/location_model")
     test = spark.read.parquet(f"{run}/location_features_test")
-    scored = model.transform(test.withColumnRenamed("is_suspicious", "label"))
+    scored = _scored_once(model, test)
     d = _detection_metrics(scored, "label")
     reviewed = scored.filter(F.col("label").isNotNull()).select("label", (-F.col("anomaly_score")).alias("score"))
     auc = evaluation.roc_auc(reviewed, "label", "score").first()["auc"]
@@ -117,7 +128,8 @@ def location_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "location_model_evaluation")
     train_location_model(spark, folder, run)
     metrics = evaluate_location_model(spark, run)
-    _append_metrics(spark, metrics, f"{run}/model_metrics", run.rsplit("/", 1)[-1], "location_anomaly", {})
+    _append_metrics(spark, metrics, f"{run}/model_metrics", run.rsplit("/", 1)[-1], "location_anomaly",
+                    IsolationForest(MODEL_FEATURES).params())
     return metrics
 
 
@@ -182,10 +194,14 @@ def feature_standardization(spark: SparkSession, folder: str) -> DataFrame:
 # ---- WiFi: training set, random forest, evaluation, scoring --------------------------------
 
 
-def build_wifi_training_set(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    """Write the labelled WiFi feature table and its train and test parts under ``run``."""
-    gold = wifi_ops.wifi_gold(clean_connections(spark, folder))
-    labelled = training.wifi_training_set(gold, read_table(spark, folder, "wifi_labels"))
+def build_wifi_training_set(spark: SparkSession, folder: str, run: str, known_by=None) -> DataFrame:
+    """Write the labelled WiFi feature table and its train and test parts under ``run``.
+
+    With ``known_by``, only records and labels from before that time take part.
+    """
+    gold = wifi_ops.wifi_gold(clean_connections(spark, folder, known_by))
+    labels = rows_before(read_table(spark, folder, "wifi_labels"), "labeled_at", known_by)
+    labelled = training.wifi_training_set(gold, labels)
     overwrite_table(labelled, f"{run}/wifi_features_labelled")
     table = spark.read.parquet(f"{run}/wifi_features_labelled")
     overwrite_table(table.filter(F.col("split") == "train").drop("split"), f"{run}/wifi_features_training")
@@ -198,23 +214,20 @@ def wifi_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return build_wifi_training_set(spark, folder, new_run_dir(spark, "wifi_training_set"))
 
 
-def _auc(scored: DataFrame) -> float | None:
-    return evaluation.roc_auc(scored, "is_high_risk", "risk_score").first()["auc"]
-
-
-def train_wifi_model(spark: SparkSession, folder: str, run: str) -> DataFrame:
+def train_wifi_model(spark: SparkSession, folder: str, run: str, known_by=None) -> DataFrame:
     """Fit, save, reload and measure the classifier; returns train_auc, test_auc, test_samples."""
-    build_wifi_training_set(spark, folder, run)
+    build_wifi_training_set(spark, folder, run, known_by)
     train = spark.read.parquet(f"{run}/wifi_features_training")
     test = spark.read.parquet(f"{run}/wifi_features_test")
     RiskClassifier.fit(train).save(spark, f"{run}/wifi_model")
     model = RiskClassifier.load(spark, f"{run}/wifi_model")
     both = train.withColumn("_split", F.lit("train")).unionByName(test.withColumn("_split", F.lit("test")))
-    aucs = {r["_split"]: r for r in
-            evaluation.roc_auc_by(model.probability(both), "_split", "is_high_risk", "risk_score").collect()}
-    test_rows = aucs["test"]
-    return _metrics_df(spark, {"train_auc": aucs["train"]["auc"], "test_auc": test_rows["auc"],
-                               "test_samples": float(test_rows["positives"] + test_rows["negatives"])})
+    found = {r["_split"]: r for r in
+             evaluation.roc_auc_by(model.probability(both), "_split", "is_high_risk", "risk_score").collect()}
+    auc = {split: r["auc"] for split, r in found.items()}
+    tested = found["test"]["positives"] + found["test"]["negatives"] if "test" in found else 0
+    return _metrics_df(spark, {"train_auc": auc.get("train"), "test_auc": auc.get("test"),
+                               "test_samples": float(tested)})
 
 
 WIFI_PARAMS = {"num_trees": 100, "max_depth": 10, "feature_subset": "sqrt", "seed": 42}
@@ -241,13 +254,28 @@ def evaluate_wifi_model(spark: SparkSession, run: str) -> DataFrame:
     return report.unionByName(auc)
 
 
+def report_metrics(report: DataFrame) -> DataFrame:
+    """A per-class report as (metric, value) rows; accuracy and ROC area are one row each."""
+    single = F.col("class").isin("accuracy", "auc")
+    name = F.translate("class", " ", "_")
+    return report.select("*", F.expr("stack(3, 'precision', precision, 'recall', recall, 'f1', f1) as (m, value)")) \
+        .where((~single | (F.col("m") == "precision")) & F.col("value").isNotNull()) \
+        .select(F.when(single, F.concat(F.lit("test_"), name)).otherwise(
+            F.concat(F.lit("test_"), F.col("m"), F.lit("_"), name)).alias("metric"), "value")
+
+
 def wifi_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the classifier, then evaluate the reloaded model on the test rows."""
+    """Train and save the classifier, then evaluate the reloaded model on the test rows.
+
+    The report is stored, and its numbers are appended to the metrics table.
+    """
     run = new_run_dir(spark, "wifi_model_evaluation")
     train_wifi_model(spark, folder, run)
     out = evaluate_wifi_model(spark, run)
     overwrite_table(out, f"{run}/evaluation")
-    return spark.read.parquet(f"{run}/evaluation")
+    report = spark.read.parquet(f"{run}/evaluation")
+    _append_metrics(spark, report_metrics(report), f"{run}/model_metrics", run.rsplit("/", 1)[-1], "wifi_risk", WIFI_PARAMS)
+    return report
 
 
 WIFI_SCORE_COLUMNS = ("connection_id", "timestamp", "ssid", "device_id", "risk_score", "is_high_risk",
@@ -263,6 +291,27 @@ def score_connections(spark: SparkSession, folder: str, run: str) -> DataFrame:
     return spark.read.parquet(f"{run}/wifi_risk_scores")
 
 
+def score_connection_table(spark: SparkSession, model_path: str, source: str, target: str, now=None) -> int:
+    """Score a stored WiFi feature table with a saved classifier and append to ``target``.
+
+    All columns of ``source`` are kept, in any order; null readings and
+    repeated rows are scored too.  Returns the number of rows appended.
+    """
+    model = RiskClassifier.load(spark, model_path)
+    written = append_table(model.score(spark.read.parquet(source), now), target)
+    log.info("scored %d rows of %s into %s", written, source, target)
+    return written
+
+
+def wifi_score_stored_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the WiFi features and a trained classifier, then score one with the other, table in and table out."""
+    run = new_run_dir(spark, "wifi_score_stored_table")
+    train_wifi_model(spark, folder, run)
+    overwrite_table(wifi_ops.wifi_gold(clean_connections(spark, folder)), f"{run}/wifi_features_gold")
+    score_connection_table(spark, f"{run}/wifi_model", f"{run}/wifi_features_gold", f"{run}/wifi_scores")
+    return spark.read.parquet(f"{run}/wifi_scores")
+
+
 def wifi_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the classifier, then score every clean connection with the reloaded model."""
     run = new_run_dir(spark, "wifi_risk_scoring")
@@ -285,21 +334,35 @@ def top_risky_connections(spark: SparkSession, folder: str, k: int = 10) -> Data
 # ---- both models: one run, one long metrics table --------------------------------------------
 
 
+def run_models(spark: SparkSession, folder: str, run: str, run_id: str, metrics_table: str, known_by=None) -> None:
+    """Train and evaluate both models, save them under ``run`` and append their metrics to ``metrics_table``.
+
+    The table may hold other runs.  With ``known_by``, the run sees only what was known before that time.
+    """
+    wifi_train = train_wifi_model(spark, folder, run, known_by)
+    loc_train, _ = train_location_model(spark, folder, run, known_by)
+    _append_metrics(spark, wifi_train, metrics_table, run_id, "wifi_risk", WIFI_PARAMS)
+    _append_metrics(spark, loc_train.unionByName(evaluate_location_model(spark, run)), metrics_table, run_id,
+                    "location_anomaly", IsolationForest(MODEL_FEATURES).params())
+
+
 def model_run_metrics(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Train and evaluate both models in one run; append and return the long metrics table."""
     run = new_run_dir(spark, "model_run")
-    run_id = run_id or uuid.uuid4().hex[:12]
-    wifi_train = train_wifi_model(spark, folder, run)
-    loc_train, _ = train_location_model(spark, folder, run)
-    loc_test = evaluate_location_model(spark, run)
-    forest_params = json.dumps(IsolationForest(MODEL_FEATURES).params(), sort_keys=True)
-    wifi_params = json.dumps(WIFI_PARAMS, sort_keys=True)
-    parts = [wifi_train.select(F.lit("wifi_risk").alias("model"), "metric", "value", F.lit(wifi_params).alias("params")),
-             loc_train.select(F.lit("location_anomaly").alias("model"), "metric", "value",
-                              F.lit(forest_params).alias("params")),
-             loc_test.select(F.lit("location_anomaly").alias("model"), "metric", "value",
-                             F.lit(forest_params).alias("params"))]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
-        F.lit(run_id).alias("run_id"), "model", "metric", "value", "params")
-    append_table(rows, f"{run}/model_metrics")
+    run_models(spark, folder, run, run_id or uuid.uuid4().hex[:12], f"{run}/model_metrics")
     return spark.read.parquet(f"{run}/model_metrics")
+
+
+def compare_runs(metrics: DataFrame) -> DataFrame:
+    """Each metric beside its value in the nearest earlier run that has it; run ids sort by time."""
+    before = F.lag("value").over(Window.partitionBy("model", "metric").orderBy("run_id"))
+    return metrics.select("run_id", "model", "metric", "value", before.alias("previous_value"),
+                          (F.col("value") - before).alias("change"))
+
+
+def model_run_history(spark: SparkSession, folder: str, dates: Sequence[str] = RETRAIN_DATES) -> DataFrame:
+    """Retrain both models at each date on what was known by then, and compare each run with the one before."""
+    root = new_run_dir(spark, "model_run_history")
+    for date in dates:
+        run_models(spark, folder, f"{root}/{date}", date, f"{root}/model_metrics", known_by=f"{date} 00:00:00")
+    return compare_runs(spark.read.parquet(f"{root}/model_metrics"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.operators import spatial
+from riskflow.operators import clustering, spatial
 from riskflow.plans.common import clean_locations
 from riskflow.session import new_run_dir, work_root
 from riskflow.sources.raw import read_table
-from riskflow.sources.tables import overwrite_table
+from riskflow.sources.tables import overwrite_table, stored
 
 
 def geofence_membership(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,21 +34,30 @@ def nearest_office_distance(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.nearest_point(clean_locations(spark, folder), offices, "poi_id")
 
 
+def _enriched(spark: SparkSession, folder: str, zones: str) -> DataFrame:
+    run = new_run_dir(spark, "location_geo_enriched")
+    silver = stored(clean_locations(spark, folder), "location_silver")  # each lookup reads it again
+    overwrite_table(spatial.geo_enrich(silver, read_table(spark, folder, zones), read_table(spark, folder, "places"),
+                                       read_table(spark, folder, "pois")), f"{run}/location_geo_enriched")
+    return spark.read.parquet(f"{run}/location_geo_enriched")
+
+
 def location_geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Write the enriched location table and return it."""
-    run = new_run_dir(spark, "location_geo_enriched")
-    path = f"{run}/location_geo_enriched"
-    enriched = spatial.geo_enrich(clean_locations(spark, folder), read_table(spark, folder, "geofences"),
-                                  read_table(spark, folder, "places"), read_table(spark, folder, "pois"))
-    overwrite_table(enriched, path)
-    return spark.read.parquet(path)
+    return _enriched(spark, folder, "geofences")
+
+
+def location_geo_enrich_with_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched location table, judged by the restricted zones in force when each event happened."""
+    return _enriched(spark, folder, "zone_periods")
 
 
 def location_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """k-means clusters of clean event positions on the unit sphere."""
-    from riskflow.operators.clustering import cluster_positions
+    positions = clean_locations(spark, folder).select("event_id", "user_id", "latitude", "longitude")
+    return clustering.cluster_positions(stored(positions, "positions"), k)
+
 
-    run = new_run_dir(spark, "location_clusters")
-    overwrite_table(clean_locations(spark, folder).select("event_id", "user_id", "latitude", "longitude"),
-                    f"{run}/positions")
-    return cluster_positions(spark.read.parquet(f"{run}/positions"), k)
+def location_cluster_summary(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Where each location cluster lies, and how many events and users it holds."""
+    return clustering.cluster_summary(location_clusters(spark, folder, k))

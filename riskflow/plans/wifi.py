@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.functions import tiers
 from riskflow.operators import quality, wifi
-from riskflow.plans.common import clean_connections
+from riskflow.operators.scores import latest_scores
+from riskflow.plans.common import clean_connections, clean_locations
 from riskflow.session import new_run_dir
 from riskflow.sources.raw import read_table
-from riskflow.sources.tables import overwrite_table
+from riskflow.sources.tables import overwrite_table, stored
 
 
 def wifi_conform(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +82,15 @@ def device_network_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def device_connection_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Per device: how often, where, when and over what kind of networks it connects."""
     return wifi.device_patterns(clean_connections(spark, folder))
+
+
+def risky_wifi_before_detection(spark: SparkSession, folder: str, hours: int = 168) -> DataFrame:
+    """For each suspicious detection, the risky WiFi connections of the account's devices in the week before."""
+    events = stored(clean_locations(spark, folder).select("event_id", "user_id", "timestamp", "device_id"), "events")
+    suspicious = latest_scores(read_table(spark, folder, "location_score_log")).where("is_suspicious = 1")
+    detections = stored(suspicious.select("event_id", "user_id", "anomaly_score").join(events, ["event_id", "user_id"])
+                        .select("event_id", "user_id", "timestamp", "anomaly_score"), "detections")
+    devices = events.where("device_id <> ''").select("user_id", "device_id").distinct()
+    connections = clean_connections(spark, folder)
+    flagged = connections.where(tiers.high_risk_flag(tiers.rule_risk_score("security_type", "signal_strength")))
+    return wifi.risky_before(detections, devices, flagged.select("connection_id", "timestamp", "ssid", "device_id"), hours)

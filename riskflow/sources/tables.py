@@ -87,6 +87,13 @@ def publish_layer(df: DataFrame, path: str, comment: str, quality: str, mode: st
     return rows
 
 
+def layer_entry(spark, path: str) -> DataFrame:
+    """One row about a published table: quality, comment and the rows it holds now."""
+    meta = spark.read.schema("comment string, quality string").json(f"{path}_layer.json").first()
+    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(meta["quality"]).alias("quality"), F.lit(meta["comment"]).alias("comment"), "rows")
+
+
 def preview(df: DataFrame, n: int = 10, order=None) -> DataFrame:
     """Any ``n`` rows, or the first ``n`` by ``order`` for a repeatable sample."""
     return (df.orderBy(*order) if order else df).limit(n)

@@ -10,7 +10,7 @@ def plan_of(df) -> str:
 
 
 def test_dedup_limits_groups_before_the_shuffle(spark, sf_small):
-    plan = plan_of(quality.location_silver(read_table(spark, sf_small, "location_raw", spread=False)))
+    plan = plan_of(quality.location_silver(read_table(spark, sf_small, "location_raw")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert plan.index("Partial") > plan.index("Exchange hashpartitioning(event_id")
 
