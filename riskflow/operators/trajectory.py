@@ -35,7 +35,7 @@ DEFAULT_CHUNK_SECONDS = 900
 # Summands of exact sums (values up to 999, in steps of 1e-11) and running sums of their squares.
 EXACT = "decimal(14,11)"
 EXACT_SQUARES = "decimal(38,22)"
-EXACT_SUM = "decimal(38,11)"
+EXACT_SUM = "decimal(30,11)"
 
 
 def _keys(key) -> list[str]:

@@ -81,3 +81,16 @@ def test_constant_feature_and_too_few_rows(spark):
     assert model.scales[0] == 1.0
     with pytest.raises(ValueError):
         IsolationForest(["c", "v"]).fit(df.limit(1))
+
+
+def test_every_tree_draws_from_all_rows(spark):
+    rows = spark.range(20_000).selectExpr("id as event_id", "'u' as user_id", "cast(id as double) as z_v")
+    forest = IsolationForest(["v"], n_estimators=40)
+    taken = forest.tree_samples(rows, 20_000).toPandas()
+    sizes = taken.groupby("tree_id").size()
+    assert len(sizes) == 40 and sizes.between(400, 630).all()  # 512 expected, deviation 22
+    assert not taken.duplicated(["tree_id", "z_v"]).any()
+    # Independent trees take 64% of all rows at least once; a shared pool would hold far fewer.
+    assert abs(taken.z_v.nunique() / 20_000 - (1 - (1 - 512 / 20_000) ** 40)) < 0.02
+    means = taken.groupby("tree_id").z_v.mean()
+    assert means.between(8_500, 11_500).all()

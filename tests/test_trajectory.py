@@ -99,3 +99,15 @@ def test_suggested_chunk_shrinks_for_a_busy_key(spark):
 
     df = spark.createDataFrame(made_up_events(), SCHEMA)
     assert suggest_chunk_seconds(df, target_rows=10) < suggest_chunk_seconds(df, target_rows=1000) <= 86400
+
+
+def test_deviation_of_a_device_that_moves_by_a_metre(spark):
+    rng = np.random.default_rng(3)
+    lon = np.round(179 + rng.normal(0, 1e-5, 300), 9)  # positions made up for the test
+    rows = [(i, "u", float(x)) for i, x in enumerate(lon)]
+    events = spark.createDataFrame(rows, "event_id long, user_id string, longitude double").withColumn(
+        "timestamp", F.timestamp_seconds(F.col("event_id") * 60))
+    seq = sequence(events, sum_cols=["longitude"], square_cols=["longitude"])
+    got = rolling_previous(seq, "user_id", 100, ["longitude"], ["longitude"]).orderBy("event_id").toPandas()
+    expected = [np.std(lon[max(0, i - 100):i] - 179, ddof=1) for i in range(2, 300)]
+    assert np.allclose(got.std_longitude[2:].astype(float), expected, rtol=1e-6, atol=0)
