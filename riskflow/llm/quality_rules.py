@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
-Each rule rejects a document when a rate (symbols, capitals, repeated lines,
-repeated words) reaches a cutoff.  Cutoffs are chosen per stratum (language)
-from labelled documents: a cutoff is admissible only when an exact binomial
-test shows that the rule rejects at most its share of good documents.  Rules
-and strata split the error probability (Bonferroni); along one rule the
-cutoffs are tested in a fixed order from mild to strict, which needs no
-further correction.
+A document is rejected when one of its rates (symbols, capitals, repeated lines,
+repeated words) reaches the cutoff of that rate.  The cutoffs of all rules form
+one set, chosen per stratum (language) from labelled documents: a set is
+admissible only when an exact binomial test shows that its rules together reject
+at most the allowed share of good documents.  The sets are tested in one order
+from mild to strict, which is settled without the good documents of the test and
+so needs no correction; only the strata split the error probability (Bonferroni).
 """
 
 from __future__ import annotations
@@ -97,8 +97,37 @@ def most_rejections(n: int, rate: float, error: float) -> int:
     return low
 
 
+def rank_steps(poor: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Rank of every step (column) of every rule (row) in the order of cutoff sets, higher for milder sets.
+
+    The order starts with all rules off.  It goes on with the rule and cutoff
+    that catch most poor documents for each document of unknown quality, step by
+    step, until no poor document is left; steps not reached have rank 0.  A tenth
+    of all others is added to each count of them: they hold poor documents too, and
+    a handful should not decide.  Without others, high rates come before low ones.
+    """
+    other = other + 0.5 ** np.arange(STEPS + 1)
+    spare = other[0].sum() / 10
+    cuts, order = [STEPS + 1] * len(RULES), []
+    while True:
+        best, rule, cut = 0.0, 0, 0
+        for i, at in enumerate(cuts):
+            if at > 1:  # a cutoff of zero would reject everything
+                gain = np.cumsum(poor[i, at - 1:0:-1]) / (spare + np.cumsum(other[i, at - 1:0:-1]))
+                if gain.max() > best:
+                    best, rule, cut = gain.max(), i, at - 1 - int(np.argmax(gain))
+        if not best:
+            break
+        order += [(rule, step) for step in range(cuts[rule] - 1, cut - 1, -1)]
+        cuts[rule] = cut
+    ranks = np.zeros(poor.shape, np.int32)
+    for i, place in enumerate(order):
+        ranks[place] = len(order) - i
+    return ranks
+
+
 def choose_cutoff(good: np.ndarray, bad: np.ndarray, rate: float, error: float) -> int | None:
-    """The cutoff (in steps) of one rule from histograms of good and bad documents.
+    """The lowest rejected rank from histograms of good and bad documents by rank.
 
     Among the admissible cutoffs it takes the one that rejects most bad beyond
     good documents, the mildest on ties; None when no cutoff is admissible or useful.
@@ -111,28 +140,45 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, rate: float, error: float)
     return best if gain[best] > 0 else None
 
 
+def document_rank():
+    """Highest rank that a document's rates reach, by the columns ``ranks_*`` of its stratum."""
+    return F.greatest(*[F.get(f"ranks_{r}", F.least(F.lit(STEPS), F.floor(F.col(r) * STEPS)).cast("int"))
+                        for r in RULES])
+
+
 def rule_cutoffs(measures: DataFrame, labels: DataFrame, max_rejected: float, error: float) -> DataFrame:
-    """One row per stratum with the cutoff of every rule (null: the rule is off there)."""
+    """One row per stratum: the rank of every step of each rule, and the lowest rejected rank (null: rules are off)."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = measures.where("not base_failed").join(known, "doc_id")
-    steps = rows.select("stratum", "quality", F.explode(F.array(*[
+    rows = stored(measures.where("not base_failed").select("doc_id", "stratum", *RULES).join(known, "doc_id", "left"),
+                  "rule-rates")
+    steps = rows.where("quality is null or quality = 0").select("stratum", "quality", F.explode(F.array(*[
         F.struct(F.lit(i).alias("rule"), F.least(F.lit(STEPS), F.floor(F.col(r) * STEPS)).cast("int").alias("step"))
         for i, r in enumerate(RULES)])).alias("s")).select("stratum", "quality", "s.*")
-    counts = stored(steps.groupBy("stratum", "rule", "step", "quality").agg(F.count(F.lit(1)).alias("n")), "rule-steps")
-    tests = len(RULES) * max(1, counts.select(F.count_distinct("stratum")).first()[0])
+    counts = steps.groupBy("stratum", "rule", "step").agg(
+        F.count("quality").alias("poor"), F.count_if(F.col("quality").isNull()).alias("other"))
+
+    def rank(frame: pd.DataFrame) -> pd.DataFrame:
+        poor, other = np.zeros((2, len(RULES), STEPS + 1), np.int64)
+        at = frame["rule"].to_numpy(), frame["step"].to_numpy()
+        poor[at], other[at] = frame["poor"], frame["other"]
+        return pd.DataFrame([[frame["stratum"].iloc[0], *rank_steps(poor, other)]],
+                            columns=["stratum", *[f"ranks_{r}" for r in RULES]])
+
+    ranks = stored(counts.groupBy("stratum").applyInPandas(
+        rank, "stratum string, " + ", ".join(f"ranks_{r} array<int>" for r in RULES)), "rule-ranks")
+    tested = stored(rows.where("quality is not null").join(ranks, "stratum").groupBy(
+        "stratum", "quality", document_rank().alias("rank")).agg(F.count(F.lit(1)).alias("n")), "rank-counts")
+    strata = max(1, tested.select(F.count_distinct("stratum")).first()[0])
 
     def choose(frame: pd.DataFrame) -> pd.DataFrame:
-        row: dict = {"stratum": frame["stratum"].iloc[0]}
-        for i, rule in enumerate(RULES):
-            good, bad = np.zeros(STEPS + 1, np.int64), np.zeros(STEPS + 1, np.int64)
-            for hist, quality in ((good, 1), (bad, 0)):
-                own = frame[(frame["rule"] == i) & (frame["quality"] == quality)]
-                np.add.at(hist, own["step"].to_numpy(), own["n"].to_numpy())
-            row[f"cut_{rule}"] = choose_cutoff(good, bad, max_rejected / len(RULES), error / tests)
-        return pd.DataFrame([row]).astype({f"cut_{r}": "float64" for r in RULES})
+        bad, good = np.zeros((2, len(RULES) * STEPS + 1), np.int64)
+        for hist, quality in ((good, 1), (bad, 0)):
+            own = frame[frame["quality"] == quality]
+            hist[own["rank"].to_numpy()] = own["n"]
+        cut = choose_cutoff(good, bad, max_rejected, error / strata)
+        return pd.DataFrame({"stratum": frame["stratum"].iloc[:1], "cut": pd.array([cut], "Int32")})
 
-    return counts.groupBy("stratum").applyInPandas(
-        choose, "stratum string, " + ", ".join(f"cut_{r} double" for r in RULES))
+    return ranks.join(tested.groupBy("stratum").applyInPandas(choose, "stratum string, cut int"), "stratum")
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -155,9 +201,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, max_rejected: float =
         (F.col("n_symbols") / chars).alias("symbol_rate"), (F.col("n_capitals") / chars).alias("capital_rate"),
         (F.col("n_dup_lines") / lines).alias("dup_line_rate"),
         (F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))).alias("repeat_rate"))
-    cutoffs = rule_cutoffs(measures, labels, max_rejected, error)
-    rejected = F.lit(False)
-    for rule in RULES:
-        over = F.least(F.lit(STEPS), F.floor(F.col(rule) * STEPS)) >= F.col(f"cut_{rule}")
-        rejected = rejected | F.coalesce(over, F.lit(False))
-    return measures.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~rejected)
+    cutoffs = stored(rule_cutoffs(measures, labels, max_rejected, error), "rule-cutoffs")
+    rejected = F.coalesce(document_rank() >= F.col("cut"), F.lit(False))
+    return measures.join(cutoffs, "stratum", "left").select(
+        *measures.columns, (~F.col("base_failed") & ~rejected).alias("kept"))

@@ -4,6 +4,7 @@ from fractions import Fraction
 from math import comb
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskflow.llm import quality_rules as rules
 
@@ -60,3 +61,27 @@ def test_verdicts(spark, odd_documents, no_documents):
     assert all(r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words) for r in odd)
     assert rules.judge_quality(no_documents, labels).count() == 0
     assert rules.judge_quality(docs, labels.limit(0)).where("kept").count() == 1000
+
+
+def test_small_strata_get_cutoffs(spark):
+    import random
+    rng = random.Random(2)
+    clean = [words(rng, 60) + "." for _ in range(1200)]
+    junk = [" | ".join(words(rng, 60).split()) for _ in range(120)]  # made-up junk
+    docs = frame(spark, clean + junk).selectExpr(
+        "doc_id", "text", "if(doc_id % 4 = 3, null, concat('l', doc_id % 4)) AS lang")
+    labels = spark.range(1320).selectExpr("id AS doc_id", "int(id < 1200) AS quality")
+    got = {r.doc_id: r.kept for r in rules.judge_quality(docs, labels).collect()}
+    assert all(got[i] for i in range(1200)) and not any(got[i] for i in range(1200, 1320))
+
+
+def test_rules_together_respect_the_limit(spark):
+    # 500 good documents, of which 1% have symbols and another 1% repeated lines, as the poor ones do
+    rates = [(i, "x", False, 0.2 * (i % 100 == 0 or 500 <= i < 550), 0.0, 0.2 * (i % 100 == 1 or i >= 550), 0.0)
+             for i in range(600)]
+    measures = spark.createDataFrame(rates, "doc_id long, stratum string, base_failed boolean, "
+                                     + ", ".join(f"{r} double" for r in rules.RULES))
+    labels = spark.range(600).selectExpr("id AS doc_id", "int(id < 500) AS quality")
+    cutoffs = rules.rule_cutoffs(measures, labels, 0.02, 0.05)
+    rejected = measures.join(cutoffs, "stratum").where(rules.document_rank() >= F.col("cut")).where("doc_id < 500")
+    assert rules.most_rejections(500, 0.02, 0.05) == 4 and rejected.count() == 0
