@@ -13,30 +13,51 @@ from riskflow.llm import (common, decontaminate, jobs, near_duplicates, packing,
                           repeated_passages)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a distinct doc_id for every row, in the order of the given ones, which move to ``given_id``.
+
+    Only tables with repeated or missing doc_ids are numbered and stored anew.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    docs = docs.withColumn("given_id", F.col("doc_id"))
+    if rows == ids:
+        return docs
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return common.stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "own-ids")
+
+
+def with_given_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows of :func:`with_own_ids`."""
+    return rows.withColumn("doc_id", F.col("given_id")).select(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, taught by the labels in ``folder``, does not reject."""
     model = quality_classifier.train_quality(docs, jobs.table(spark, folder, "labels").where(jobs.in_training()))
-    rejected = quality_classifier.score_quality(docs, model).where("predicted = 0").select("doc_id")
-    return docs.join(common.stored(rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_own_ids(docs)
+    rejected = quality_classifier.score_quality(rows, model).where("predicted = 0").select("doc_id")
+    return with_given_ids(rows.join(common.stored(rejected, "rejected"), "doc_id", "left_anti"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest doc_id, of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
+    """One row, the one with the smallest doc_id, of each near-duplicate group; repeated rows are duplicates too."""
+    rows = with_own_ids(docs)
+    groups = near_duplicates.near_duplicate_groups(rows)
     copies = common.stored(groups.where("doc_id <> component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return with_given_ids(rows.join(copies, "doc_id", "left_anti"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that occur elsewhere too."""
-    return repeated_passages.remove_repeats(docs)
+    return with_given_ids(repeated_passages.remove_repeats(with_own_ids(docs)), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of the benchmark in ``folder``."""
-    found = decontaminate.find_contamination(docs, jobs.table(spark, folder, "benchmark"))
+    rows = with_own_ids(docs)
+    found = decontaminate.find_contamination(rows, jobs.table(spark, folder, "benchmark"))
     hit = common.stored(found.where(F.size("spans") > 0).select("doc_id"), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return with_given_ids(rows.join(hit, "doc_id", "left_anti"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from riskflow.llm import jobs
 
@@ -15,3 +17,27 @@ def test_stages_keep_columns_and_clean_documents(spark, sf_small, odd_documents)
         stage(spark, odd_documents, sf_small).collect()
         stage(spark, documents.limit(0), sf_small).collect()
         stage(spark, documents.union(documents), sf_small).collect()
+
+
+def test_repeated_rows_keep_their_text_once(spark, sf_small):
+    documents = jobs.table(spark, sf_small, "documents")
+    without_ids = documents.withColumn("doc_id", F.lit(None).cast("long"))
+
+    def cleaned(docs):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = corpus_pipeline.common.stored(stage(spark, docs, sf_small), "stage")
+        return sorted((r.doc_id, r.text) for r in docs.collect())
+
+    once = cleaned(documents)
+    assert sum(len(text) for _, text in once) > 0
+    assert cleaned(documents.union(documents)) == once
+    assert len(corpus_pipeline.drop_near_duplicates(spark, without_ids, sf_small).collect()) == len(
+        corpus_pipeline.drop_near_duplicates(spark, documents, sf_small).collect())
+
+
+def test_documents_with_one_id_are_judged_apart(spark, sf_small):
+    item = jobs.table(spark, sf_small, "benchmark").orderBy(F.length("text").desc()).first().text
+    for doc_id in (5, None):
+        docs = spark.createDataFrame([(doc_id, item), (doc_id, "a text of its own")], "doc_id long, text string")
+        kept = corpus_pipeline.drop_contaminated(spark, docs, sf_small).collect()
+        assert [(r.doc_id, r.text) for r in kept] == [(doc_id, "a text of its own")]
