@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import (decontaminate, main_text, near_duplicates, packing, quality_classifier, quality_rules,
-                          repeated_passages, token_counts, url_filter, wavelet_store)
+from riskflow.llm import (decontaminate, fill_in_middle, main_text, near_duplicates, packing, phrases,
+                          quality_classifier, quality_rules, repeated_passages, token_counts, url_filter, wavelet_store,
+                          web_archive)
 from riskflow.session import new_run_dir
 from riskflow.sources.raw import table_path
 
@@ -97,3 +98,22 @@ def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None =
     path = new_run_dir(spark, "token-store")
     wavelet_store.write_token_store(table(spark, folder, "documents"), path, tokenizer_file(BYTE_TOKENIZER, tokenizers))
     return wavelet_store.read_token_store(spark, path)
+
+
+def middle_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut for fill-in-the-middle training, with digests of the example and the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as found in the web archives that this job writes."""
+    path = new_run_dir(spark, "web-archives")
+    web_archive.write_archives(table(spark, folder, "pages"), path)
+    return web_archive.read_archives(spark, path, payloads=False)
