@@ -4,7 +4,8 @@ Frequent phrases are mined in two passes.  The documents are dealt to a few
 shards, and each shard is mined completely, by growing length, with the minimum
 count lowered to its share of the words.  A phrase that is frequent overall is
 frequent in some shard, so the union of the shards' phrases misses none; a
-second pass counts that union exactly over all documents.
+second pass counts that union exactly over all documents, but for phrases that
+cannot reach the minimum count whatever the shards without them add.
 
 Between the lengths, a bitmap of fixed size per shard tells which shorter
 phrases are frequent there.  Phrases that share a bit only add candidates.
@@ -105,7 +106,8 @@ class Chunk:
         self.length += 1
 
     def counted(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(self.hashes, return_counts=True)
+        """Distinct hashes, cut to their upper 40 bits, which are fewer bytes to shuffle, and their counts."""
+        return np.unique(self.hashes & np.uint64(0xFFFFFFFFFF << 24), return_counts=True)
 
     def phrases(self) -> tuple[list[bytes], np.ndarray]:
         """The present phrases as text, and how often each occurs."""
@@ -137,21 +139,33 @@ def bitmaps(frequent: DataFrame, shards: int) -> np.ndarray:
     return out.reshape(shards, -1)
 
 
-def frequent_phrases(chunks: DataFrame, min_count: int, shards: int) -> DataFrame:
-    """lang, phrase, its number of words and count f of every phrase of one to four words that occurs ``min_count`` times.
+def local_supports(chunks: DataFrame, min_count: int) -> DataFrame:
+    """Minimum count ``need`` of each language in each shard, under a number ``part``.
 
-    ``chunks`` is a stored table of :func:`numbered_words`.
+    ``slack`` is what a phrase can at most reach in all shards of its language
+    together without being frequent in any.
     """
-    spark = chunks.sparkSession
     sizes = chunks.where("n > 0").groupBy("lang", "shard").agg(F.sum("n").alias("own"))
     totals = sizes.groupBy("lang").agg(F.sum("own").alias("total"))
     # The share is rounded down a little, so that no rounding error hides a phrase.
     share = F.greatest(F.lit(1), F.ceil(F.col("own") / F.col("total") * min_count - 1e-6)).cast("long")
     needs = stored(sizes.join(totals, "lang").select("lang", "shard", share.alias("need")), "local-support")
-    parts = chunks.join(needs, ["lang", "shard"])
-    known: list[np.ndarray] = []
+    slack = needs.groupBy("lang").agg(F.sum(F.col("need") - 1).alias("slack"))
+    return stored(needs.join(slack, "lang").coalesce(1).withColumn("part", F.monotonically_increasing_id()), "supports")
+
+
+def frequent_phrases(chunks: DataFrame, min_count: int, shards: int) -> DataFrame:
+    """lang, phrase, its number of words and count f of every phrase of one to four words that occurs ``min_count`` times.
+
+    ``chunks`` is a stored table of :func:`numbered_words`.
+    """
+    spark = chunks.sparkSession
+    supports = local_supports(chunks, min_count)
+    parts = chunks.join(supports.select("lang", "shard", "part"), ["lang", "shard"])
+    in_shard: list[np.ndarray] = []
+    anywhere: list[np.ndarray] = []
     for _ in range(LONGEST):
-        shared = spark.sparkContext.broadcast(known)
+        shared = spark.sparkContext.broadcast(in_shard)
 
         def local(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for frame in frames:
@@ -161,18 +175,23 @@ def frequent_phrases(chunks: DataFrame, min_count: int, shards: int) -> DataFram
                         chunk.keep(level[row.shard])
                         chunk.lengthen()
                     hashes, counts = chunk.counted()
-                    yield pd.DataFrame({"shard": row.shard, "need": row.need, "hash": hashes.view(np.int64), "n": counts})
-
-        counts = map_frames(parts, local, "shard int, need long, hash long, n long")
-        frequent = counts.groupBy("shard", "need", "hash").agg(F.sum("n").alias("n")).where("n >= need")
-        known.append(bitmaps(frequent, shards))
-    anywhere = spark.sparkContext.broadcast([np.bitwise_or.reduce(level, axis=0) for level in known])
+                    yield pd.DataFrame({"part": row.part, "hash": hashes.view(np.int64), "n": counts})
+
+        counts = map_frames(parts, local, "part long, hash long, n long").groupBy("part", "hash").agg(F.sum("n").alias("n"))
+        frequent = stored(counts.join(supports, "part").where("n >= need").select("shard", "hash", "n", "need", "slack"),
+                          "shard-phrases")
+        in_shard.append(bitmaps(frequent, shards))
+        # Shards where a phrase is not frequent add less than their minimum count each.
+        most = F.sum(F.col("n") - F.col("need") + 1) + F.max("slack")
+        union = frequent.groupBy("hash").agg(most.alias("most")).where(F.col("most") >= min_count)
+        anywhere.append(bitmaps(union.withColumn("shard", F.lit(0)), 1)[0])
+    candidates = spark.sparkContext.broadcast(anywhere)
 
     def overall(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples(index=False):
                 chunk = Chunk(row.lang, row.words, row.ids)
-                for length, level in enumerate(anywhere.value, 1):
+                for length, level in enumerate(candidates.value, 1):
                     if length > 1:
                         chunk.lengthen()
                     chunk.keep(level)
