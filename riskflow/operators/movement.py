@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskflow.functions import geo
 from riskflow.functions.calendar import calendar_columns, epoch_seconds, flag
 from riskflow.operators.quality import fill_numeric
-from riskflow.operators.trajectory import rolling_previous, sequence
+from riskflow.operators.trajectory import from_steps, rolling_previous, sequence
 
 USER = "user_id"
 ORDER = ("timestamp", "event_id")
@@ -234,7 +234,7 @@ def typical_position_by_time(silver: DataFrame, days: int = 30) -> DataFrame:
         return F.max(F.when(F.col("_probe") == which, F.col(f"_cum_{c}")))
 
     frame = at.groupBy("event_id", USER).agg(
-        *[(edge("hi", c) - edge("lo", c)).alias(c) for c in ("_one", "_lat", "_lon")])
+        *[from_steps(edge("hi", c) - edge("lo", c)).alias(c) for c in ("_one", "_lat", "_lon")])
     n = F.col("_one").cast("long")
     out = frame.join(base, ["event_id", USER]).select(
         "event_id", USER, n.alias("events_30d"),

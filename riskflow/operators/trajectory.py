@@ -4,24 +4,26 @@ A user's trajectory is its events ordered by (timestamp, event_id).  The
 direct plan, ``Window.partitionBy(user)``, sends every event of a user to a
 single task; a shared account holding a large share of all rows would then
 run on one core.  Here the sequence is split into chunks of
-(user, time bucket):
+(user, time bucket), and a chunk that is still too large, such as a burst of
+one user within a minute, into row ranges of the same order:
 
 1. Events are numbered and summed inside their chunk (a window partitioned by
-   user *and* bucket, so no task holds more than one bucket of one user).
+   the chunk, so no task holds more of one user than a chunk).
 2. The last row of every chunk gives chunk totals; a window over this small
-   chunk table (one row per non-empty bucket) gives each chunk its offset and
-   the last values of the chunk before it.
+   chunk table gives each chunk its offset and the last values of the chunks
+   before it.
 3. Joining the offsets back yields each event's 1-based position ``_seq``, its
-   predecessor's values and inclusive prefix sums.
+   predecessor's values, values carried forward and inclusive prefix sums.
 
 Rolling means over the previous N events then come from prefix sums:
 sum(i-N .. i-1) = P(i-1) - P(i-N-1), where P(i-N-1) is fetched by an equi-join
-on (user, _seq), a key with no skew.  Sums for deviations are DECIMAL sums of
-coordinates in steps of 1e-11 and of their exact squares, so neither the
-difference of two large prefix sums nor the variance formula loses digits: a
-device that moves by a metre has the right deviation at any longitude.
+on (user, _seq), a key with no skew.  All sums are exact: whole steps of 1e-10
+for means, and DECIMAL sums of coordinates in steps of 1e-11 and of their exact
+squares for deviations.  So neither the difference of two large prefix sums nor
+the variance formula loses digits, however long the sequence.
 
-Inputs must have non-NULL order columns; summed values must be non-NULL.
+Inputs must have non-NULL order columns; summed values must be non-NULL and
+below 1000.
 """
 
 from __future__ import annotations
@@ -31,7 +33,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.sources.tables import stored
+
 DEFAULT_CHUNK_SECONDS = 900
+#: Larger chunks are split; sums of so many values below 1000 fit into a LONG.
+MAX_CHUNK_ROWS = 500_000
+#: Values are summed in steps of one over this number.
+STEPS = 10_000_000_000
+PREFIX_SUM = "decimal(30,0)"
 # Summands of exact sums (values up to 999, in steps of 1e-11) and running sums of their squares.
 EXACT = "decimal(14,11)"
 EXACT_SQUARES = "decimal(38,22)"
@@ -65,29 +74,65 @@ def suggest_chunk_seconds(table: DataFrame, key="user_id", time_col: str = "time
     return int(min(86400, max(1, span * target_rows / max(n, 1))))
 
 
+def _in_steps(c: str | Column) -> Column:
+    """A value in whole steps, for exact sums."""
+    return F.round((F.col(c) if isinstance(c, str) else c).cast("double") * STEPS).cast("long")
+
+
+def from_steps(total: Column) -> Column:
+    """The DOUBLE value of a difference of prefix sums."""
+    return total.cast("double") / STEPS
+
+
+def _numbered_chunks(events: DataFrame, keys: list[str], order: list[str], time_col: str, chunk_seconds: int,
+                     max_rows: int) -> DataFrame:
+    """``events``, stored, with their chunk (_chunk, _range); no chunk has many more than ``max_rows`` rows.
+
+    Only chunks beyond the limit are sorted by range, so ordinary data pays
+    for one count.
+    """
+    base = stored(events.withColumn("_chunk", time_bucket(time_col, chunk_seconds)), "sequence")
+    # At most one large chunk for every ``max_rows`` rows.
+    large = base.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > max_rows)
+    large = stored(large, "large-chunks")
+    rows = large.agg(F.sum("_rows")).first()[0]
+    if not rows:
+        return base.withColumn("_range", F.lit(0))
+    names = large.drop("_rows")
+    same = [base[c].eqNullSafe(names[c]) for c in (*keys, "_chunk")]
+    ranged = base.join(names, same, "left_semi").repartitionByRange(-(-rows // max_rows) + 1, *keys, "_chunk", *order)
+    split = stored(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    return base.join(names, same, "left_anti").withColumn("_range", F.lit(0)).unionByName(split)
+
+
 def sequence(events: DataFrame, key="user_id", order: Sequence[str] = ("timestamp", "event_id"),
              lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = (),
              square_cols: Sequence[str] = (), chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-             time_col: str | None = None) -> DataFrame:
-    """Add ``_seq`` (1-based position per key), ``prev_<c>`` and prefix sums.
+             time_col: str | None = None, carry_cols: Sequence[str] = (), max_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
+    """Add ``_seq`` (1-based position per key), ``prev_<c>``, ``last_<c>`` and prefix sums.
 
     * ``lag_cols``: ``prev_<c>`` holds the previous event's value (NULL first).
-    * ``sum_cols``: ``_cum_<c>`` is the inclusive prefix sum (DOUBLE).
+    * ``carry_cols``: ``last_<c>`` holds the latest non-NULL value up to the
+      event, its own included.
+    * ``sum_cols``: ``_cum_<c>`` is the exact inclusive prefix sum in whole
+      steps; :func:`from_steps` turns a difference into a value.
     * ``square_cols``: ``_cumx_<c>`` and ``_cumsq_<c>`` are exact inclusive
       prefix sums of the value and its square (DECIMAL).
     """
     keys = _keys(key)
     order = list(order)
-    tcol = time_col or order[0]
-    base = events.withColumn("_chunk", time_bucket(tcol, chunk_seconds))
-    w_local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    base = _numbered_chunks(events, keys, order, time_col or order[0], chunk_seconds, max_rows)
+    chunk = [*keys, "_chunk", "_range"]
+    w_local = Window.partitionBy(*chunk).orderBy(*order)
     w_cum = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*keys, "_chunk")
+    w_all = Window.partitionBy(*chunk)
     local_cols = {"_lrn": F.row_number().over(w_local), "_ln": F.count(F.lit(1)).over(w_all)}
     for c in lag_cols:
         local_cols[f"_lprev_{c}"] = F.lag(c).over(w_local)
+    for c in carry_cols:
+        local_cols[f"_llast_{c}"] = F.last(c, ignorenulls=True).over(w_cum)
     for c in sum_cols:
-        local_cols[f"_lcum_{c}"] = F.sum(F.col(c).cast("double")).over(w_cum)
+        local_cols[f"_lcum_{c}"] = F.sum(_in_steps(c)).over(w_cum)
     for c in square_cols:
         x = F.col(c).cast(EXACT)
         local_cols[f"_lcumx_{c}"] = F.sum(x).over(w_cum).cast(EXACT_SUM)
@@ -95,32 +140,37 @@ def sequence(events: DataFrame, key="user_id", order: Sequence[str] = ("timestam
     local = base.withColumns(local_cols)
 
     # One row per non-empty chunk: its size, totals and last values.
-    chunk_vals = ["_ln"] + [f"_lcum_{c}" for c in sum_cols]
+    chunk_vals = ["_ln"] + [f"_lcum_{c}" for c in sum_cols] + [f"_llast_{c}" for c in carry_cols]
     chunk_vals += [f"_lcumx_{c}" for c in square_cols] + [f"_lcumsq_{c}" for c in square_cols]
     chunks = local.filter(F.col("_lrn") == F.col("_ln")).select(
-        *keys, "_chunk", *chunk_vals, *[F.col(c).alias(f"_last_{c}") for c in lag_cols])
-    w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
+        *chunk, *chunk_vals, *[F.col(c).alias(f"_last_{c}") for c in lag_cols])
+    w_chunks = Window.partitionBy(*keys).orderBy("_chunk", "_range")
     w_before = w_chunks.rowsBetween(Window.unboundedPreceding, -1)
     offsets = {"_off_n": F.coalesce(F.sum("_ln").over(w_before), F.lit(0)).cast("long")}
     for c in sum_cols:
-        offsets[f"_off_{c}"] = F.coalesce(F.sum(f"_lcum_{c}").over(w_before), F.lit(0.0))
+        offsets[f"_off_{c}"] = F.coalesce(F.sum(F.col(f"_lcum_{c}").cast("decimal(20,0)")).over(w_before),
+                                          F.lit(0)).cast(PREFIX_SUM)
     for c in square_cols:
         offsets[f"_offx_{c}"] = F.coalesce(F.sum(f"_lcumx_{c}").over(w_before), F.lit(0)).cast(EXACT_SUM)
         offsets[f"_offsq_{c}"] = F.coalesce(F.sum(f"_lcumsq_{c}").over(w_before), F.lit(0)).cast(EXACT_SQUARES)
     for c in lag_cols:
         offsets[f"_plast_{c}"] = F.lag(f"_last_{c}").over(w_chunks)
-    chunk_offsets = chunks.select(*keys, "_chunk", *[v.alias(k) for k, v in offsets.items()])
+    for c in carry_cols:
+        offsets[f"_pkept_{c}"] = F.last(f"_llast_{c}", ignorenulls=True).over(w_before)
+    chunk_offsets = chunks.select(*chunk, *[v.alias(k) for k, v in offsets.items()])
 
-    joined = local.join(chunk_offsets, on=[*keys, "_chunk"], how="inner")
+    joined = local.join(chunk_offsets, on=chunk, how="inner")
     out = {"_seq": (F.col("_off_n") + F.col("_lrn")).cast("long")}
     for c in lag_cols:
         out[f"prev_{c}"] = F.when(F.col("_lrn") == 1, F.col(f"_plast_{c}")).otherwise(F.col(f"_lprev_{c}"))
+    for c in carry_cols:
+        out[f"last_{c}"] = F.coalesce(f"_llast_{c}", f"_pkept_{c}")
     for c in sum_cols:
-        out[f"_cum_{c}"] = F.col(f"_off_{c}") + F.col(f"_lcum_{c}")
+        out[f"_cum_{c}"] = (F.col(f"_off_{c}") + F.col(f"_lcum_{c}")).cast(PREFIX_SUM)
     for c in square_cols:
         out[f"_cumx_{c}"] = (F.col(f"_offx_{c}") + F.col(f"_lcumx_{c}")).cast(EXACT_SUM)
         out[f"_cumsq_{c}"] = (F.col(f"_offsq_{c}") + F.col(f"_lcumsq_{c}")).cast(EXACT_SQUARES)
-    drop = [c for c in joined.columns if c.startswith(("_l", "_off", "_plast_"))] + ["_chunk"]
+    drop = [c for c in joined.columns if c.startswith(("_l", "_off", "_plast_", "_pkept_"))] + ["_chunk", "_range"]
     return joined.withColumns(out).drop(*drop)
 
 
@@ -143,8 +193,8 @@ def rolling_previous(seq: DataFrame, key, rows: int, mean_cols: Sequence[str] =
     n = F.least(F.col("_seq") - 1, F.lit(rows))
     out = {"_frame_n": n.cast("long")}
     for c in mean_cols:
-        total = (F.col(f"_cum_{c}") - F.col(c).cast("double")) - F.coalesce(F.col(f"_back_{c}"), F.lit(0.0))
-        out[f"{prefix}avg_{c}"] = F.when(n > 0, total / n)
+        total = F.col(f"_cum_{c}") - _in_steps(c) - F.coalesce(F.col(f"_back_{c}"), F.lit(0))
+        out[f"{prefix}avg_{c}"] = F.when(n > 0, from_steps(total) / n)
     for c in std_cols:
         x = F.col(c).cast(EXACT)
         s = F.col(f"_cumx_{c}") - x - F.coalesce(F.col(f"_backx_{c}"), F.lit(0))

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from riskflow.operators import clustering, spatial
 from riskflow.plans.common import clean_locations
-from riskflow.session import new_run_dir, work_root
+from riskflow.session import new_run_dir
 from riskflow.sources.raw import read_table
 from riskflow.sources.tables import overwrite_table, stored
 
 
+def _positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and positions of the clean events, stored for jobs that read them several times."""
+    events = clean_locations(spark, folder).select("event_id", "user_id", "latitude", "longitude")
+    return stored(events, "positions")
+
+
 def geofence_membership(spark: SparkSession, folder: str) -> DataFrame:
     """Every (clean event, geofence containing it) pair with the distance to the centre."""
     return spatial.geofence_membership(clean_locations(spark, folder), read_table(spark, folder, "geofences"))
@@ -24,14 +30,13 @@ def restricted_zone_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def reverse_geocode_events(spark: SparkSession, folder: str, max_km: float = 50.0) -> DataFrame:
     """Nearest known place within ``max_km`` of each clean event."""
-    return spatial.reverse_geocode(clean_locations(spark, folder), read_table(spark, folder, "places"), max_km)
+    return spatial.reverse_geocode(_positions(spark, folder), read_table(spark, folder, "places"), max_km)
 
 
 def nearest_office_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest office of each clean event and its distance, without a radius limit."""
-    work_root(spark)  # the search checkpoints between radii
     offices = read_table(spark, folder, "pois").filter(F.col("kind") == "office")
-    return spatial.nearest_point(clean_locations(spark, folder), offices, "poi_id")
+    return spatial.nearest_point(_positions(spark, folder), offices, "poi_id")
 
 
 def _enriched(spark: SparkSession, folder: str, zones: str) -> DataFrame:
@@ -54,8 +59,7 @@ def location_geo_enrich_with_time(spark: SparkSession, folder: str) -> DataFrame
 
 def location_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """k-means clusters of clean event positions on the unit sphere."""
-    positions = clean_locations(spark, folder).select("event_id", "user_id", "latitude", "longitude")
-    return clustering.cluster_positions(stored(positions, "positions"), k)
+    return clustering.cluster_positions(_positions(spark, folder), k)
 
 
 def location_cluster_summary(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 
 from riskflow.operators import spatial
 
@@ -50,11 +51,14 @@ def test_geofence_membership_equals_brute_force(spark):
     assert got == want and len(want) > 50
 
 
-def test_nearest_point_equals_brute_force(spark):
+@pytest.mark.parametrize("few,near_by", [(64, 12), (2, 12), (5, 150)])
+def test_nearest_point_equals_brute_force(spark, few, near_by, monkeypatch):
+    monkeypatch.setattr(spatial.with_nearest, "__defaults__", (*spatial.with_nearest.__defaults__[:-1], few))
     pts = made_up_points(n=200)
     events = spark.createDataFrame(pts, "event_id long, user_id string, latitude double, longitude double")
     rng = random.Random(9)
-    offices = [(100 + i, "office", rng.uniform(-60, 60), rng.uniform(-180, 180)) for i in range(12)]
+    offices = [(100 + i, "office", rng.uniform(-60, 60), rng.uniform(-180, 180)) for i in range(near_by)]
+    offices += [(900 + i, "office", *at) for i, at in enumerate([(90.0, 5.0), (-89.99, 0.0), (-17.0, 180.0)])]
     pois = spark.createDataFrame(offices, "poi_id long, kind string, lat double, lon double")
     got = {r.event_id: (r.poi_id, r.distance_km) for r in spatial.nearest_point(events, pois, "poi_id").collect()}
     for e, _, lat, lon in pts:
@@ -71,3 +75,18 @@ def test_reverse_geocode_radius_and_ties(spark):
         "place_id long, country_code string, city string, lat double, lon double")
     got = {r.event_id: (r.place_id, r.city) for r in spatial.reverse_geocode(events, places, 50.0).collect()}
     assert got == {1: (11, "West"), 2: (None, "UNKNOWN"), 3: (20, "Tie1")}
+
+
+def test_nearest_without_points_or_events(spark):
+    events = spark.createDataFrame([(1, "a", 0.0, 0.0)], "event_id long, user_id string, latitude double, longitude double")
+    points = spark.createDataFrame([(7, 1.0, 1.0)], "poi_id long, lat double, lon double")
+    assert spatial.nearest_point(events, points.limit(0), "poi_id").count() == 0
+    assert spatial.nearest_point(events.limit(0), points, "poi_id").count() == 0
+    assert spatial.with_nearest(events, points, "poi_id", max_km=100.0).first().nearest is None
+
+
+def test_each_zone_uses_cells_of_its_own_size(spark):
+    zones = spark.createDataFrame([(0.0, 0.0, 5.0), (0.0, 0.0, 15000.0)], "lat double, lon double, km double")
+    cells = spatial.circle_cells(zones, "lat", "lon", "km").groupBy("km").agg({"_size": "max", "_row": "count"}).collect()
+    assert {r.km: r["max(_size)"] for r in cells} == {5.0: 0.25, 15000.0: 180.0}
+    assert max(r["count(_row)"] for r in cells) <= 9

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.operators import movement
-from riskflow.operators.trajectory import rolling_previous, sequence
+from riskflow.operators.trajectory import _numbered_chunks, rolling_previous, sequence
 
 BASE = dt.datetime(2024, 3, 1)
 
@@ -53,13 +53,13 @@ def brute(rows, n):
     return pd.DataFrame(out).set_index("event_id")
 
 
-@pytest.mark.parametrize("chunk_seconds", [600, 3600, 10 ** 7])
-@pytest.mark.parametrize("n", [1, 5, 100])
-def test_sequence_and_rolling_match_brute_force(spark, chunk_seconds, n):
+@pytest.mark.parametrize("chunk_seconds,n,max_rows", [(600, 1, 10 ** 6), (3600, 5, 10 ** 6), (3600, 100, 4),
+                                                      (10 ** 7, 5, 10 ** 6), (10 ** 7, 100, 50)])
+def test_sequence_and_rolling_match_brute_force(spark, chunk_seconds, n, max_rows):
     rows = made_up_events()
     df = spark.createDataFrame(rows, SCHEMA).repartition(7)
     seq = sequence(df, "user_id", ("timestamp", "event_id"), lag_cols=("latitude",), sum_cols=("latitude",),
-                   square_cols=("latitude",), chunk_seconds=chunk_seconds)
+                   square_cols=("latitude",), chunk_seconds=chunk_seconds, max_rows=max_rows)
     got = rolling_previous(seq, "user_id", n, mean_cols=("latitude",), std_cols=("latitude",)).toPandas()
     got = got.set_index("event_id")
     want = brute(rows, n)
@@ -94,13 +94,6 @@ def test_feature_plan_has_no_python_udf_and_no_user_only_window(spark):
     assert feats[0].distance_from_prev_km == 0.0 and feats[0].velocity_kmh == 0.0
 
 
-def test_suggested_chunk_shrinks_for_a_busy_key(spark):
-    from riskflow.operators.trajectory import suggest_chunk_seconds
-
-    df = spark.createDataFrame(made_up_events(), SCHEMA)
-    assert suggest_chunk_seconds(df, target_rows=10) < suggest_chunk_seconds(df, target_rows=1000) <= 86400
-
-
 def test_deviation_of_a_device_that_moves_by_a_metre(spark):
     rng = np.random.default_rng(3)
     lon = np.round(179 + rng.normal(0, 1e-5, 300), 9)  # positions made up for the test
@@ -111,3 +104,24 @@ def test_deviation_of_a_device_that_moves_by_a_metre(spark):
     got = rolling_previous(seq, "user_id", 100, ["longitude"], ["longitude"]).orderBy("event_id").toPandas()
     expected = [np.std(lon[max(0, i - 100):i] - 179, ddof=1) for i in range(2, 300)]
     assert np.allclose(got.std_longitude[2:].astype(float), expected, rtol=1e-6, atol=0)
+
+
+def test_suggested_chunk_shrinks_for_a_busy_key(spark):
+    from riskflow.operators.trajectory import suggest_chunk_seconds
+
+    df = spark.createDataFrame(made_up_events(), SCHEMA)
+    assert suggest_chunk_seconds(df, target_rows=10) < suggest_chunk_seconds(df, target_rows=1000) <= 86400
+
+
+def test_burst_of_one_user_is_spread_over_tasks(spark):
+    """All events in one second: their chunk is split by rows, and carried values cross the parts."""
+    rows = [(i, "hot", BASE, float(i), 0.0, i if i % 700 == 0 else None) for i in range(1, 3001)]
+    df = spark.createDataFrame(rows, SCHEMA + ", seen long").repartition(5)
+    seq = sequence(df, lag_cols=("event_id",), sum_cols=("longitude",), carry_cols=("seen",), max_rows=400)
+    got = seq.orderBy("event_id").collect()
+    assert [r["_seq"] for r in got] == list(range(1, 3001))
+    assert [r["prev_event_id"] for r in got] == [None, *range(1, 3000)]
+    assert [r["last_seen"] for r in got] == [i // 700 * 700 or None for i in range(1, 3001)]
+    chunks = _numbered_chunks(df, ["user_id"], ["timestamp", "event_id"], "timestamp", 900, 400)
+    sizes = [r["count"] for r in chunks.groupBy("_chunk", "_range").count().collect()]
+    assert len(sizes) > 5 and max(sizes) < 800
