@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.parsing import utc_instant
+from riskflow.sources.tables import stored
 
 ALERT_COLUMNS = ("event_id", "user_id", "timestamp", "anomaly_score", "risk_level", "velocity_kmh",
                  "distance_from_typical_km", "impossible_velocity", "inference_timestamp")
@@ -36,15 +37,15 @@ def with_context(rows: DataFrame, features: DataFrame) -> DataFrame:
     return rows.join(ctx, ["event_id", "user_id"], "left")
 
 
+def beyond(rows: DataFrame, threshold: float) -> DataFrame:
+    """Rows with -anomaly_score > threshold, as a filter that reaches the Parquet scan."""
+    return rows.filter(F.col("anomaly_score") < -threshold)
+
+
 def critical_alerts(recent: DataFrame, features: DataFrame,
                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Recent detections with -anomaly_score > threshold, most anomalous first.
-
-    The score filter is written as anomaly_score < -threshold so it reaches
-    the Parquet scan as a pushed filter.
-    """
-    kept = recent.dropDuplicates().filter(F.col("anomaly_score") < -threshold)
-    out = with_context(kept, features).select(*ALERT_COLUMNS)
+    """Recent detections with -anomaly_score > threshold, most anomalous first."""
+    out = with_context(beyond(recent, threshold).dropDuplicates(), features).select(*ALERT_COLUMNS)
     return out.orderBy(F.col("anomaly_score").asc(), F.col("event_id").asc(),
                        F.col("inference_timestamp").asc())
 
@@ -70,7 +71,8 @@ def alert_digest(alerts: DataFrame, k: int = 10, threshold: float = DEFAULT_THRE
     every entry also carries the total number of critical alerts.
     """
     order = [F.col("anomaly_score").asc(), F.col("event_id").asc(), F.col("inference_timestamp").asc()]
-    total = alerts.count()  # one number; the digest is empty when there are no alerts
+    alerts = stored(alerts, "alerts")  # counted and read again
+    total = alerts.count()
     top = alerts.orderBy(*order).limit(k)
     numbered = top.withColumn("entry_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select(
@@ -117,7 +119,7 @@ def new_critical_events(log: DataFrame, features: DataFrame, now, lookback: str
 
     The row is the event's earliest qualifying one (inference time, then run).
     """
-    q = recent_detections(log, now, lookback).filter(F.col("anomaly_score") < -threshold)
+    q = beyond(recent_detections(log, now, lookback), threshold)
     first = q.groupBy("event_id").agg(
         F.min_by(F.struct("user_id", "anomaly_score", "risk_level", "inference_timestamp"),
                  F.struct("inference_timestamp", "run_id")).alias("_r"))

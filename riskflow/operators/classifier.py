@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions import tiers
@@ -30,8 +30,17 @@ CATEGORICAL_FEATURES = ("signal_quality",)
 LABEL = "is_high_risk"
 
 
-def _prepared(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    return df.withColumns({f"_f_{c}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in numeric})
+#: Columns that scoring adds.
+SCORE_OUTPUTS = ("risk_score", "is_high_risk", "risk_level", "inference_timestamp")
+
+
+def _number(c: str) -> Column:
+    return F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+
+
+def _set_aside(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``df`` with the columns ``names``, where it has them, renamed to ``input_<name>``."""
+    return df.withColumnsRenamed({c: f"input_{c}" for c in names})
 
 
 def build_pipeline(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES,
@@ -57,24 +66,28 @@ class RiskClassifier:
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
             categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = LABEL, **params) -> "RiskClassifier":
-        data = _prepared(train, numeric).withColumn("_label", F.col(label).cast("double"))
+        data = train.select(*categorical, *[_number(c).alias(f"_f_{c}") for c in numeric],
+                            F.col(label).cast("double").alias("_label"))
         model = build_pipeline(numeric, categorical, label, **params).fit(data)
         return cls(model, numeric, categorical)
 
     def probability(self, df: DataFrame, output: str = "probability") -> DataFrame:
-        """Adds ``risk_score``: P(class 1), or the 0/1 label with ``output='label'``."""
-        scored = self.pipeline.transform(_prepared(df, self.numeric))
-        if output == "label":
-            score = F.col("prediction")
-        else:
-            score = vector_to_array(F.col("probability"))[1]
-        drop = [c for c in scored.columns if c.startswith(("_f_", "_i_", "_features"))]
-        drop += ["rawPrediction", "probability", "prediction"]
-        return scored.withColumn("risk_score", score.cast("double")).drop(*drop)
+        """Adds ``risk_score``: P(class 1), or the 0/1 label with ``output='label'``.
+
+        Only the model's inputs go through the pipeline, so ``df`` may have any
+        further columns.  One that is named like an output of this class is
+        kept as ``input_<name>``.
+        """
+        inputs = [F.col(c).alias(c) for c in self.categorical]
+        rows = _set_aside(df, SCORE_OUTPUTS[:1])
+        apart = rows.select(F.struct(*rows.columns).alias("row"), *inputs, *[_number(c).alias(f"_f_{c}") for c in self.numeric])
+        scored = self.pipeline.transform(apart)
+        score = F.col("prediction") if output == "label" else vector_to_array(F.col("probability"))[1]
+        return scored.select("row.*", score.cast("double").alias("risk_score"))
 
     def score(self, df: DataFrame, now=None, output: str = "probability") -> DataFrame:
-        """risk_score, is_high_risk (> 0.5), risk_level tier and inference_timestamp."""
-        scored = self.probability(df, output)
+        """risk_score, is_high_risk (> 0.5), risk_level tier and inference_timestamp, after the columns of ``df``."""
+        scored = self.probability(_set_aside(df, SCORE_OUTPUTS), output)
         ts = F.current_timestamp() if now is None else utc_instant(now)
         return scored.withColumns({"is_high_risk": tiers.high_risk_flag("risk_score"),
                                    "risk_level": tiers.risk_level("risk_score"),

@@ -51,6 +51,10 @@ LOCATION_READINGS = ("latitude", "longitude", "accuracy_meters", "altitude_meter
                      "speed_mps", "bearing_degrees")
 
 
+#: Further columns of an input that typing carries through.
+CARRIED = ("ingestion_timestamp", "raw")
+
+
 def conform_location(raw: DataFrame) -> DataFrame:
     """Type raw location records; nothing is dropped or deduplicated.
 
@@ -60,7 +64,7 @@ def conform_location(raw: DataFrame) -> DataFrame:
     typed = [F.col("event_id"), F.col("user_id"), parse_event_time("timestamp").alias("timestamp")]
     typed += [parse_double(c).alias(c) for c in LOCATION_READINGS]
     typed += [F.col(c) for c in ("device_id", "app_version", "source_file", "arrival_ts")]
-    extra = [F.col(c) for c in raw.columns if c == "ingestion_timestamp"]
+    extra = [F.col(c) for c in raw.columns if c in CARRIED]
     return raw.select(*typed, *extra)
 
 
@@ -79,7 +83,7 @@ def conform_wifi(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
     ]
     if keep_lineage:
         cols += [F.col("source_file"), F.col("arrival_ts")]
-        cols += [F.col(c) for c in raw.columns if c == "ingestion_timestamp"]
+        cols += [F.col(c) for c in raw.columns if c in CARRIED]
     return raw.select(*cols)
 
 
@@ -187,3 +191,14 @@ def select_features(df: DataFrame, include=None, exclude=()) -> list[str]:
         return list(include)
     return [f.name for f in df.schema.fields
             if f.dataType.typeName() in NUMERIC_TYPES and f.name not in set(exclude)]
+
+
+def rejected(typed: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Raw rows that fail a drop rule, unchanged, with the names of those rules in ``failed_rules``.
+
+    ``typed`` are typed rows that carry their raw record in the struct ``raw``.
+    """
+    failed = F.array_compact(F.array(*[F.when(~r.passes(), F.lit(r.name.removeprefix("valid_")))
+                                       for r in rules if r.action == "drop"]))
+    return typed.select("raw", failed.alias("failed_rules")).where(F.size("failed_rules") > 0) \
+        .select("raw.*", "failed_rules")

@@ -170,3 +170,21 @@ def threshold_sweep(latest: DataFrame, labels: DataFrame, percents=range(60, 100
 
     return swept.select("threshold", "alerts", "users", "reviewed", "confirmed", share("reviewed").alias("precision"),
                         share("positives").alias("recall"))
+
+
+def detection_subtotals(latest: DataFrame, labels: DataFrame) -> DataFrame:
+    """Suspicious detections by day, model version and tier, with all subtotals from one grouping pass.
+
+    The flags all_days, all_versions and all_levels tell a summed-over column
+    from one that is NULL.  Rows are reduced to one per user and combination
+    before the eight groupings are formed.
+    """
+    confirmed = labels.where("is_suspicious = 1").select("event_id", F.lit(1).alias("_confirmed"))
+    rows = latest.where("is_suspicious = 1").join(confirmed, "event_id", "left")
+    by_user = rows.groupBy(F.to_date("inference_timestamp").alias("day"), "model_version", "risk_level", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("anomaly_score").alias("_sum"), F.count("_confirmed").alias("_confirmed"))
+    return by_user.cube("day", "model_version", "risk_level").agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in
+          (("day", "all_days"), ("model_version", "all_versions"), ("risk_level", "all_levels"))],
+        F.sum("_n").alias("detections"), F.count_distinct("user_id").alias("users"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_anomaly_score"), F.sum("_confirmed").alias("confirmed"))

@@ -28,8 +28,8 @@ def _recent_with_features(spark, folder, now, lookback):
 def critical_location_alerts(spark: SparkSession, folder: str, now=REPLAY_NOW, lookback: str = "1 hour",
                              threshold: float = alerts.DEFAULT_THRESHOLD) -> DataFrame:
     """Recent detections beyond ``threshold`` with movement context, most anomalous first."""
-    recent, feats = _recent_with_features(spark, folder, now, lookback)
-    return alerts.critical_alerts(recent, feats, threshold)
+    recent = alerts.beyond(alerts.recent_detections(score_log(spark, folder), now, lookback), threshold)
+    return alerts.critical_alerts(recent, features_for(spark, folder, users=recent), threshold)
 
 
 def alert_summary_by_tier(spark: SparkSession, folder: str, now=REPLAY_NOW, lookback: str = "1 hour") -> DataFrame:
@@ -61,7 +61,7 @@ def run_alert_job(spark: SparkSession, folder: str, alert_table: str, now=REPLAY
     """
     logrows = score_log(spark, folder)
     recent = alerts.recent_detections(logrows, now, lookback)
-    feats = features_for(spark, folder, users=recent)  # the tier summary covers all recent detections
+    feats = features_for(spark, folder, users=alerts.beyond(recent, threshold))
     new = alerts.new_critical_events(logrows, feats, now, lookback, threshold)
     if table_exists(spark, alert_table):
         seen = spark.read.parquet(alert_table).select("event_id")
@@ -71,7 +71,7 @@ def run_alert_job(spark: SparkSession, folder: str, alert_table: str, now=REPLAY
     batch = spark.read.parquet(run)
     if written:
         append_table(batch, alert_table)
-        summary = alerts.alert_summary(recent, feats).collect()
+        summary = alert_summary_by_tier(spark, folder, now, lookback).collect()  # covers all recent detections
         ordered = batch.orderBy(F.col("anomaly_score").asc(), F.col("event_id").asc(),
                                 F.col("inference_timestamp").asc())
         digest = alerts.alert_digest(ordered, 10, threshold).collect()

@@ -26,7 +26,7 @@ from riskflow.operators.scores import top_anomalies
 from riskflow.plans.common import RETRAIN_DATES, clean_connections, clean_locations, rows_before
 from riskflow.session import new_run_dir
 from riskflow.sources.raw import read_table
-from riskflow.sources.tables import append_table, overwrite_table, stored
+from riskflow.sources.tables import append_table, open_table, overwrite_table, stored
 
 log = logging.getLogger(__name__)
 METRIC_SCHEMA = "metric string, value double"
@@ -149,10 +149,10 @@ def score_locations(model: IsolationForestModel, features: DataFrame, now=None,
 def score_table(spark: SparkSession, model_path: str, source: str, target: str, now=None) -> int:
     """Score a stored movement-feature table with a saved detector and append to ``target``.
 
-    Returns the number of rows appended.
+    Both tables are folders or catalog tables.  Returns the number of rows appended.
     """
     model = IsolationForestModel.load(spark, model_path)
-    written = append_table(score_locations(model, spark.read.parquet(source), now), target)
+    written = append_table(score_locations(model, open_table(spark, source), now), target)
     log.info("scored %d rows of %s into %s", written, source, target)
     return written
 
@@ -294,22 +294,29 @@ def score_connections(spark: SparkSession, folder: str, run: str) -> DataFrame:
 def score_connection_table(spark: SparkSession, model_path: str, source: str, target: str, now=None) -> int:
     """Score a stored WiFi feature table with a saved classifier and append to ``target``.
 
-    All columns of ``source`` are kept, in any order; null readings and
-    repeated rows are scored too.  Returns the number of rows appended.
+    Both tables are folders or catalog tables.  All columns of ``source`` are
+    kept, whatever their order and names; one named like a score column becomes
+    ``input_<name>``.  Null readings and repeated rows are scored too.  Returns
+    the number of rows appended.
     """
     model = RiskClassifier.load(spark, model_path)
-    written = append_table(model.score(spark.read.parquet(source), now), target)
+    written = append_table(model.score(open_table(spark, source), now), target)
     log.info("scored %d rows of %s into %s", written, source, target)
     return written
 
 
 def wifi_score_stored_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the WiFi features and a trained classifier, then score one with the other, table in and table out."""
+    """Store the WiFi features and a trained classifier, then score one with the other, catalog table in and table out."""
     run = new_run_dir(spark, "wifi_score_stored_table")
     train_wifi_model(spark, folder, run)
-    overwrite_table(wifi_ops.wifi_gold(clean_connections(spark, folder)), f"{run}/wifi_features_gold")
-    score_connection_table(spark, f"{run}/wifi_model", f"{run}/wifi_features_gold", f"{run}/wifi_scores")
-    return spark.read.parquet(f"{run}/wifi_scores")
+    gold = wifi_ops.wifi_gold(clean_connections(spark, folder))
+    number = run.rsplit("-", 1)[-1]
+    source, target = f"wifi_features_{number}", f"wifi_scores_{number}"
+    gold.write.option("path", f"{run}/wifi_features_gold").saveAsTable(source)
+    scores = RiskClassifier.load(spark, f"{run}/wifi_model").score(gold)
+    spark.catalog.createTable(target, path=f"{run}/wifi_scores", source="parquet", schema=scores.schema)
+    score_connection_table(spark, f"{run}/wifi_model", source, target)
+    return spark.table(target)
 
 
 def wifi_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:

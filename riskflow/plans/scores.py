@@ -95,3 +95,9 @@ def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """What alert thresholds from 0.60 to 0.95 would have raised, and how much of it analysts confirmed."""
     latest = scores.latest_scores(score_log(spark, folder))
     return scores.threshold_sweep(latest, read_table(spark, folder, "location_labels"))
+
+
+def detection_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspicious detections by day, model version and tier, with every subtotal."""
+    latest = scores.latest_scores(score_log(spark, folder))
+    return scores.detection_subtotals(latest, read_table(spark, folder, "location_labels"))

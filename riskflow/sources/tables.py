@@ -1,25 +1,38 @@
 """Writers for the layered tables: append, overwrite, clustered layout.
 
-Tables are Parquet folders.  Appends never rewrite earlier files; overwrites
-replace a whole table.  Counting happens through an ``Observation`` during the
+Tables are Parquet folders or, given by name, tables of the session's catalog.
+Appends never rewrite earlier files; overwrites replace a whole table.  Counting happens through an ``Observation`` during the
 write, so a table is never scanned twice to report its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.session import new_run_dir
 
 
+def is_path(table: str) -> bool:
+    """True for a folder, false for the name of a catalog table such as ``scores`` or ``risk.scores``."""
+    return "/" in table
+
+
+def open_table(spark: SparkSession, table: str) -> DataFrame:
+    """A Parquet folder or a catalog table."""
+    return spark.read.parquet(table) if is_path(table) else spark.table(table)
+
+
 def _write(df: DataFrame, path: str, mode: str, partition_by=None) -> int:
     obs = Observation("rows_written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if is_path(path):
+        writer.parquet(path)
+    else:
+        writer.saveAsTable(path)
     return int(obs.get.get("rows", 0))
 
 

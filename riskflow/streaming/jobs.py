@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.operators import movement, quality, spatial, wifi
+from riskflow.operators import devices, movement, quality, sessions, spatial, wifi
 from riskflow.session import new_run_dir
 from riskflow.sources.raw import LOCATION_RAW_SCHEMA, WIFI_RAW_SCHEMA, read_table, table_path
 from riskflow.sources.tables import overwrite_table
@@ -58,6 +58,34 @@ def refresh_wifi_layers(spark: SparkSession, source: str, root: str, max_files:
     return spark.read.parquet(f"{root}/gold")
 
 
+def refresh_sessions(spark: SparkSession, source: str, root: str, gap: str = "6 hours", max_files: int | None = None) -> DataFrame:
+    """New location files -> silver (incremental), then stays and trips of all users.
+
+    Late events lengthen or join earlier sessions; ``root`` is reused across runs.
+    """
+    landed = ingest.landed_stream(spark, source, LOCATION_RAW_SCHEMA, max_files)
+    stream_location_silver(spark, landed, f"{root}/silver", f"{root}/_checkpoints/silver")
+    overwrite_table(sessions.stays_and_trips(silver.read_table(spark, f"{root}/silver"), gap), f"{root}/sessions")
+    return spark.read.parquet(f"{root}/sessions")
+
+
+def match_device_positions(spark: SparkSession, connections: str, events: str, root: str,
+                           max_files: int | None = None) -> DataFrame:
+    """Both landed feeds -> silver streams -> conflicts between them, each pair once.
+
+    The clean rows of either side wait in the join's state, which survives
+    restarts, so a late row meets its partner whichever comes first.
+    """
+    stream_wifi_silver(spark, ingest.landed_stream(spark, connections, WIFI_RAW_SCHEMA, max_files),
+                       f"{root}/wifi", f"{root}/_checkpoints/wifi")
+    stream_location_silver(spark, ingest.landed_stream(spark, events, LOCATION_RAW_SCHEMA, max_files),
+                           f"{root}/location", f"{root}/_checkpoints/location")
+    made, seen = (spark.readStream.schema(silver.read_table(spark, f"{root}/{side}").schema)
+                  .option("recursiveFileLookup", "true").parquet(f"{root}/{side}") for side in ("wifi", "location"))
+    silver.run_to_table(devices.position_conflicts(made, seen), f"{root}/conflicts", f"{root}/_checkpoints/conflicts", "append")
+    return silver.read_table(spark, f"{root}/conflicts")
+
+
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
 
@@ -127,6 +155,17 @@ def wifi_layer_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_wifi_layers(spark, table_path(folder, "wifi_raw"), root)
 
 
+def user_stays_and_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed location records into silver and split each user's events into stays and trips."""
+    return refresh_sessions(spark, table_path(folder, "location_raw"), new_run_dir(spark, "stays_and_trips"))
+
+
+def device_position_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both feeds and list sightings of one device that contradict each other."""
+    return match_device_positions(spark, table_path(folder, "wifi_raw"), table_path(folder, "location_raw"),
+                                  new_run_dir(spark, "device_conflicts"))
+
+
 def stream_score_and_alert(spark: SparkSession, folder: str, threshold: float = 0.6) -> DataFrame:
     """Train and save a detector, then stream the landed events through scoring and alerting.
 

@@ -1,16 +1,13 @@
 """Streaming silver: validate and deduplicate events as files arrive.
 
 Rows are typed and checked against the drop rules first, so only valid
-copies compete.  The survivor of a key comes from a native streaming
-aggregation keyed on the dedup key: ``min_by`` of the row, ordered by the
-micro-batch time and then arrival time, landing file and the other values,
-plus the latest micro-batch time the key was seen in.  A copy from an
-earlier micro-batch therefore always wins, and within a micro-batch the
-earliest arrival wins.  In update mode a key comes out whenever a copy of it
-arrives; it is kept only when its winning copy belongs to the current
-micro-batch, i.e. the first time.  There is no watermark: late rows are never
-dropped, and the state lives in the checkpoint (RocksDB when configured), so
-a restart neither loses nor repeats a key.
+copies compete.  Within a micro-batch the copies of a key meet in one task,
+which keeps the earliest arrival by the same order as the batch job.  Streaming
+``dropDuplicates`` then lets a key through the first time it comes, so a copy
+from an earlier micro-batch always wins.  Its state holds keys only, whatever
+the width of a row.  There is no watermark: late rows are never dropped, and
+the state lives in the checkpoint (RocksDB when configured), so a restart
+neither loses nor repeats a key.
 
 Per-rule quality counts are a running global aggregate of the same stream;
 each micro-batch overwrites the published totals, and the checkpoint keeps
@@ -19,30 +16,50 @@ them across restarts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.operators import quality
+from riskflow.session import ship_package
+
+
+def _first_of_batch(keys: list[str], by: list[str]):
+    """Keeps the first row by ``by`` of every key, among all rows that a task gets."""
+    def first(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in (*keys, *by)])  # nulls last, after NaN
+        same = None
+        for c in keys:
+            column = rows[c].combine_chunks()
+            equal = pc.equal(column[1:], column[:-1])
+            same = equal if same is None else pc.and_(same, equal)
+        return rows.filter(pa.concat_arrays([pa.array([True]), pc.invert(same)]))
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            held.append(pa.Table.from_batches([batch]))
+            if len(held) == 16:  # so that many copies of a key never pile up
+                held = [first(pa.concat_tables(held))]
+        if held and (rows := pa.concat_tables(held)).num_rows:
+            yield from first(rows).to_batches()
+
+    return reduce
 
 
 def first_valid_copies(valid: DataFrame, keys: Sequence[str],
                        order: Sequence[str] = ("arrival_ts", "source_file")) -> DataFrame:
-    """Stateful dedup of a stream of valid rows: the first copy per key, emitted once.
+    """Stateful dedup of a stream of valid rows, with keys that are never null: the first copy per key, emitted once.
 
-    The result is an update-mode stream; write it with :func:`run_to_table`.
+    Write the result with :func:`run_to_table`.
     """
     keys = list(keys)
-    others = [c for c in valid.columns if c not in keys]
-    by = ["_batch_ts", *order, *quality.tie_break_columns(valid, keys, order)]
-    ranks = [part for c in by for part in (F.isnull(c), F.col(c))]  # nulls last, as in the batch job
-    stamped = valid.withColumn("_batch_ts", F.current_timestamp())
-    agg = stamped.groupBy(*keys).agg(
-        F.min_by(F.struct(*others, "_batch_ts"), F.struct(*[r.alias(f"r{i}") for i, r in enumerate(ranks)])).alias("_first"),
-        F.max("_batch_ts").alias("_last_seen"))
-    fresh = agg.filter(F.col("_first._batch_ts") == F.col("_last_seen"))
-    return fresh.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
+    by = [*order, *quality.tie_break_columns(valid, keys, order)]
+    ship_package(valid.sparkSession)
+    return valid.repartition(*keys).mapInArrow(_first_of_batch(keys, by), valid.schema).dropDuplicates(keys)
 
 
 def location_silver_stream(raw_stream: DataFrame) -> DataFrame:
@@ -60,8 +77,8 @@ def wifi_silver_stream(raw_stream: DataFrame) -> DataFrame:
     return first_valid_copies(valid, ["connection_id"]).select(*quality.WIFI_SILVER_COLUMNS)
 
 
-def run_to_table(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append each micro-batch of an update-mode stream to a table, until input is exhausted.
+def run_to_table(stream: DataFrame, path: str, checkpoint: str, mode: str = "update") -> None:
+    """Append each micro-batch of a stream to a table, until input is exhausted.
 
     Each micro-batch goes to its own ``batch_id=N`` folder, written in
     overwrite mode, so a replayed micro-batch replaces its own output.
@@ -69,7 +86,7 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    query = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from decimal import Decimal
 
 import duckdb
@@ -26,6 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, Decimal):
         return float(v)
+    if type(v) is date:
+        return pd.Timestamp(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, (pd.Timestamp,)):

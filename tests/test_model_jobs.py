@@ -88,6 +88,44 @@ def test_connections_are_scored_from_table_to_table(spark, sf_small, run):
     assert (rows.set_index("connection_id").risk_score - direct.risk_score.reindex(rows.connection_id)).abs().max() < 1e-12
 
 
+def test_any_further_column_stays_as_it_is(spark, sf_small, run):
+    from riskflow.operators.wifi import wifi_gold
+
+    gold = wifi_gold(clean_connections(spark, sf_small)).limit(30)
+    more = {"prediction": F.lit("p"), "probability": F.lit(2), "_f_note": F.lit("n"), "_features": F.lit(1), "row": F.lit("r"),
+            "risk_score": F.lit(7)}
+    source, target = "some_wifi_features", "some_wifi_scores"
+    for name in (source, target):
+        spark.sql(f"drop table if exists {name}")
+    gold.withColumns(more).write.option("path", f"{run}/{source}").saveAsTable(source)
+    model = RiskClassifier.load(spark, f"{run}/wifi_model")
+    spark.catalog.createTable(target, path=f"{run}/{target}", source="parquet", schema=model.score(spark.table(source)).schema)
+    assert models.score_connection_table(spark, f"{run}/wifi_model", source, target) == 30
+    rows = {r.connection_id: r for r in spark.table(target).collect()}
+    for r in model.probability(gold).collect():
+        got = rows[r.connection_id]
+        assert (got.prediction, got.probability, got._f_note, got._features, got.row, got.input_risk_score) == ("p", 2, "n", 1, "r", 7)
+        assert abs(got.risk_score - r.risk_score) < 1e-12
+
+
+def test_top_risky_connections(spark, run, sf_small, monkeypatch):
+    monkeypatch.setattr(models, "wifi_risk_scoring", lambda spark, folder: models.score_connections(spark, folder, run))
+    top = models.top_risky_connections(spark, sf_small, 5).collect()
+    scores = models.score_connections(spark, sf_small, run).toPandas().drop_duplicates("connection_id")
+    best = scores.sort_values(["risk_score", "connection_id"], ascending=[False, True]).head(5)
+    assert [r.connection_id for r in top] == best.connection_id.tolist() and [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+    assert [r.risk_score for r in top] == best.risk_score.tolist()
+
+
+def test_standardized_features(spark, sf_small):
+    z = models.feature_standardization(spark, sf_small).toPandas()
+    values = models.movement_features(clean_locations(spark, sf_small)).toPandas().set_index(["event_id", "user_id"])
+    z = z.set_index(["event_id", "user_id"]).reindex(values.index)
+    for c in MODEL_FEATURES:
+        scale = values[c].std(ddof=0) or 1.0
+        assert (z[f"z_{c}"] - (values[c] - values[c].mean()) / scale).abs().max() < 1e-6
+
+
 def test_runs_are_compared_with_the_nearest_earlier_one(spark):
     rows = [("2024-01", "m", "auc", 0.5), ("2024-03", "m", "auc", 0.75), ("2024-02", "m", "f1", 1.0),
             ("2024-03", "n", "auc", 0.25)]

@@ -107,3 +107,21 @@ def test_enrichment_without_lookup_tables(spark, sf_small):
     out = geo_enrich(clean_locations(spark, sf_small)).limit(5).collect()
     assert all(r.country_code == "UNKNOWN" and r.in_restricted_zone is False and
                r.geographic_risk_score == 0.0 for r in out)
+
+
+def test_location_refresh_equals_batch_gold(spark, sf_odd):
+    from riskflow.operators.movement import location_gold
+    from riskflow.plans.common import clean_locations
+
+    run_time = ("ingestion_timestamp", "processing_timestamp")
+    got = jobs.location_layer_refresh(spark, sf_odd).drop(*run_time)
+    want = location_gold(clean_locations(spark, sf_odd)).drop(*run_time)
+    rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
+    assert got.count() == want.count()
+    assert got.select(rounded).exceptAll(want.select(rounded)).count() == 0
+
+
+def test_wifi_stream_quality_equals_report(spark, sf_odd):
+    from riskflow.plans.wifi import wifi_quality_report
+
+    assert sorted(jobs.wifi_stream_quality(spark, sf_odd).collect()) == sorted(wifi_quality_report(spark, sf_odd).collect())
