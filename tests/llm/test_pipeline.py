@@ -41,3 +41,14 @@ def test_documents_with_one_id_are_judged_apart(spark, sf_small):
         docs = spark.createDataFrame([(doc_id, item), (doc_id, "a text of its own")], "doc_id long, text string")
         kept = corpus_pipeline.drop_contaminated(spark, docs, sf_small).collect()
         assert [(r.doc_id, r.text) for r in kept] == [(doc_id, "a text of its own")]
+
+
+def test_repeated_passages_of_over_fifty_words_go(spark, sf_small):
+    """Short words: 51 of them are far under 400 bytes.  The texts are made up."""
+    passage, fewer = " ".join(f"word{i}" for i in range(51)), " ".join(f"less{i}" for i in range(50))
+    docs = spark.createDataFrame([(i, f"own{i} {passage} {i}end", f"g{i}") for i in range(3)]
+                                 + [(i, f"own{i} {fewer} {i}end", None) for i in (7, 8)], "doc_id long, text string, given_id string")
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, sf_small).collect()}
+    assert [got[i].text for i in range(3)] == [f"own{i}{i}end" for i in range(3)]
+    assert [got[i].text for i in (7, 8)] == [f"own{i} {fewer} {i}end" for i in (7, 8)]
+    assert [got[i].given_id for i in (0, 1, 2, 7)] == ["g0", "g1", "g2", None]

@@ -18,16 +18,22 @@ def test_suffix_array(symbols):
     assert suffix_array(np.array(symbols, int)).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:])
 
 
-def by_hand(texts):
-    """n_bytes, n_removed, n_spans and digest by looking up every window of every text."""
+def gone_by_hand(texts, size):
+    """Bytes of every text, and which of them a window that occurs twice covers, by looking up every window."""
     data, seen = [(t or "").encode() for t in texts], {}
     for d, b in enumerate(data):
-        for i in range(len(b) - 399):
-            seen.setdefault(b[i:i + 400], []).append((d, i))
+        for i in range(len(b) - size + 1):
+            seen.setdefault(b[i:i + size], []).append((d, i))
     gone = [bytearray(len(b)) for b in data]
     for places in seen.values():
         for d, i in places if len(places) > 1 else ():
-            gone[d][i:i + 400] = b"\1" * 400
+            gone[d][i:i + size] = b"\1" * size
+    return data, gone
+
+
+def by_hand(texts):
+    """n_bytes, n_removed, n_spans and digest of the bytes that stay."""
+    data, gone = gone_by_hand(texts, 400)
     return [(len(b), sum(g), sum(1 for i in range(len(g)) if g[i] and (i == 0 or not g[i - 1])),
              hashlib.sha256(bytes(x for x, y in zip(b, g) if not y)).hexdigest()) for b, g in zip(data, gone)]
 
@@ -52,6 +58,21 @@ def test_matches_brute_force(spark, passages, texts, group_rows):
     assert [got[i] for i in range(len(docs))] == by_hand(docs)
 
 
+def test_shorter_window(spark, passages, texts):
+    docs = passages + [t for t in texts if len(t or "") < 50_000]
+    window = repeated_passages.Window(248, 152)
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeats(frame(spark, docs), window=window).collect()}
+    kept = [bytes(x for x, y in zip(b, g) if not y).decode("utf-8", "ignore") for b, g in zip(*gone_by_hand(docs, 248))]
+    assert [got[i] or "" for i in range(len(docs))] == kept
+
+
+def test_short_passages_stay(spark):
+    few, many = ("x" * 9 + " ") * 40, " ".join(f"made up {i}" for i in range(60))
+    docs = [f"{n} {few} {n}, {many} {n}" for n in ("one", "two", "three")]
+    got = repeated_passages.remove_repeats(frame(spark, docs), min_words=51).collect()
+    assert all(few.strip() in r.text and "made up 30" not in r.text for r in got)
+
+
 def test_removal_keeps_columns(spark, odd_documents, no_documents, texts):
     got = repeated_passages.remove_repeats(odd_documents)
     assert got.columns == odd_documents.columns
