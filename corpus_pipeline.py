@@ -13,13 +13,26 @@ from riskflow.llm import (common, decontaminate, jobs, near_duplicates, packing,
                           repeated_passages)
 
 
+#: Repeated passages of this many words go.  Even in short words they are longer than the window.
+PASSAGE_WORDS = 51
+PASSAGE = repeated_passages.Window(size=248, core=152)
+
+
+def spare_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    name = "given_id"
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def with_own_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a distinct doc_id for every row, in the order of the given ones, which move to ``given_id``.
+    """``docs`` with a distinct doc_id for every row, in the order of the given ones, which move to a spare column.
 
     Only tables with repeated or missing doc_ids are numbered and stored anew.
     """
     rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
-    docs = docs.withColumn("given_id", F.col("doc_id"))
+    docs = docs.withColumn(spare_name(docs), F.col("doc_id"))
     if rows == ids:
         return docs
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
@@ -28,7 +41,7 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
 
 def with_given_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` from rows of :func:`with_own_ids`."""
-    return rows.withColumn("doc_id", F.col("given_id")).select(*docs.columns)
+    return rows.withColumn("doc_id", F.col(spare_name(docs))).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +61,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the passages that occur elsewhere too."""
-    return with_given_ids(repeated_passages.remove_repeats(with_own_ids(docs)), docs)
+    """All documents, without the passages of over 50 words that occur elsewhere too."""
+    cut = repeated_passages.remove_repeats(with_own_ids(docs), window=PASSAGE, min_words=PASSAGE_WORDS)
+    return with_given_ids(cut, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
