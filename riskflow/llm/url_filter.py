@@ -1,9 +1,9 @@
 """URL filter: explicit host and path rules first, then a naive Bayes verdict on words of the URL.
 
 Host names often run words together.  A unigram model of the pages' own words
-splits them again (Viterbi over the most probable words), and multinomial naive
-Bayes, taught by the URLs that the rules decide, judges all other URLs by the
-words of their host and path.
+splits them again (Viterbi over the words found inside each name), and
+multinomial naive Bayes, taught by the URLs that the rules decide, judges all
+other URLs by the words of their host and path.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,11 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.llm.common import map_frames
+from riskflow.llm.common import map_frames, stored
 
 #: Words are hashed to this many cells, which bounds the size of the model.
 CELLS = 1 << 16
-MAX_WORD = 20
+#: Names of more letters are no part of a valid host name and stay whole.
+LONGEST_NAME = 63
 
 
 def split_url(url: str = "url") -> tuple:
@@ -46,43 +46,59 @@ def rule_columns(rules: list[tuple[str, str]]) -> tuple:
     return name, verdict
 
 
-def word_counts(texts: DataFrame, column: str, size: int = 50_000) -> dict[str, int]:
-    """The ``size`` most frequent lower-case words of a column, markup left out."""
+def word_counts(texts: DataFrame, column: str) -> DataFrame:
+    """word and count of every lower-case word of a column, markup left out."""
     plain = F.regexp_replace(F.lower(column), r"<[^>]*>", " ")
-    words = texts.select(F.explode(F.split(plain, r"[^\p{L}]+")).alias("word"))
-    top = words.where(f"length(word) between 1 and {MAX_WORD}").groupBy("word").count()
-    return {r["word"]: r["count"] for r in top.orderBy(F.desc("count"), "word").limit(size).collect()}
-
-
-class WordSplitter:
-    """Most probable split of a run of letters into known words; unknown words pay by length."""
-
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
-        self.cost = {w: math.log(total / n) for w, n in counts.items()}
-        self.unknown = math.log(total)
-        self.split = lru_cache(100_000)(self._split)
-
-    def _split(self, name: str) -> tuple[str, ...]:
-        best, back = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = [(best[start] + self.cost.get(name[start:end], self.unknown + 2.3 * (end - start)), start)
-                       for start in range(max(0, end - MAX_WORD), end)]
-            cost, start = min(options)
-            best.append(cost)
-            back.append(start)
-        words, end = [], len(name)
-        while end:
-            words.append(name[back[end]:end])
-            end = back[end]
-        return tuple(reversed(words))
-
-
-def url_words(host: str, path: str, splitter: WordSplitter) -> list[str]:
-    """Words of the host without its last label, and of the path; the two kinds stay apart."""
-    names = re.findall(r"[^\W\d_]+|\d+", ".".join(host.split(".")[:-1]))
-    return (["h:" + w for name in names for w in splitter.split(name)]
-            + ["p:" + w for w in re.findall(r"[^\W\d_]+|\d+", path.lower())])
+    return texts.select(F.explode(F.split(plain, r"[^\p{L}]+")).alias("word")).where("word <> ''").groupBy("word").count()
+
+
+def split_name(name: str, known: dict[str, int], total: int) -> list[str]:
+    """Most probable split of a run of letters into ``known`` words with their counts; unknown words pay by length."""
+    best, back = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        options = []
+        for start in range(end):
+            count = known.get(name[start:end])
+            cost = math.log(total / count) if count else math.log(total) + 2.3 * (end - start)
+            options.append((best[start] + cost, start))
+        cost, start = min(options)
+        best.append(cost)
+        back.append(start)
+    words, end = [], len(name)
+    while end:
+        words.append(name[back[end]:end])
+        end = back[end]
+    return words[::-1]
+
+
+def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """host and the words of all its labels but the last.
+
+    Each distinct name meets, in a join, the counts of just those words that
+    it contains, so no task needs the whole vocabulary.
+    """
+    own = F.regexp_extract_all(F.regexp_replace("host", r"(^|\.)[^.]*\z", ""), F.lit(r"(\p{L}+|\p{N}+)"), F.lit(1))
+    named = stored(hosts.select("host", F.explode(own).alias("name")), "host-names")
+    names = named.select("name").distinct()
+    total = (counts.agg(F.sum("count")).first()[0] or 0) + 1
+    starts = names.where(F.length("name") <= LONGEST_NAME).withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name"))))
+    parts = starts.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("name") - F.col("at") + 1)))
+    inside = parts.select("name", F.substring("name", F.col("at"), F.col("size")).alias("word")).distinct()
+    known = inside.join(counts, "word").groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("known"))
+
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            words = [[name] if len(name) > LONGEST_NAME else split_name(name, dict(known or ()), total)
+                     for name, known in zip(frame["name"], frame["known"])]
+            yield pd.DataFrame({"name": frame["name"], "words": words})
+
+    words = map_frames(names.join(known, "name", "left"), split, "name string, words array<string>")
+    return named.join(words, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))
+
+
+def url_words(host_words: list[str], path: str) -> list[str]:
+    """Words of the host and of the path; the two kinds stay apart."""
+    return ["h:" + w for w in host_words] + ["p:" + w for w in re.findall(r"[^\W\d_]+|\d+", path.lower())]
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -97,16 +113,18 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = rule_columns(rules)
     judged = parts.select("*", rule.alias("rule"), verdict.alias("decided"))
-    counts = spark.sparkContext.broadcast(word_counts(pages, "html"))
+    counts = stored(word_counts(pages, "html"), "word-counts")
+    split = stored(split_hosts(parts.select("host").distinct(), counts), "split-hosts")
 
     def cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        splitter = WordSplitter(counts.value)
         for frame in frames:
-            yield frame.assign(cells=[[xxhash.xxh64_intdigest(w) % CELLS for w in url_words(h, p, splitter)]
-                                      for h, p in zip(frame["host"], frame["path"])])
+            found = [[xxhash.xxh64_intdigest(w) % CELLS for w in url_words([] if own is None else list(own), path)]
+                     for own, path in zip(frame["words"], frame["path"])]
+            yield frame.drop(columns="words").assign(cells=found)
 
     schema = "page_id long, host string, path string, rule string, decided string, cells array<int>"
-    rows = map_frames(judged.withColumn("page_id", F.col("page_id").cast("long")), cells, schema)
+    judged = judged.withColumn("page_id", F.col("page_id").cast("long"))
+    rows = map_frames(judged.join(split, "host", "left").select(*judged.columns, "words"), cells, schema)
     seen = (rows.where("decided is not null").select("decided", F.explode("cells").alias("cell"))
             .groupBy("decided", "cell").count().collect())
     urls = {r["decided"]: r["count"] for r in judged.where("decided is not null").groupBy("decided").count().collect()}

@@ -1,5 +1,7 @@
+import math
+
 from riskflow.llm.jobs import URL_RULES
-from riskflow.llm.url_filter import WordSplitter, judge_urls
+from riskflow.llm.url_filter import judge_urls, split_hosts, split_name
 
 
 def test_rules_and_parts(spark):
@@ -24,11 +26,32 @@ def test_rules_and_parts(spark):
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
 
 
-def test_word_splitter():
-    split = WordSplitter({"cheap": 50, "pills": 40, "news": 60, "a": 500, "he": 300}).split
-    assert split("cheappillsnews") == ("cheap", "pills", "news")
-    assert split("") == ()
-    assert "".join(split("zzqnewsxx")) == "zzqnewsxx"
+def all_splits(name):
+    """Every way to cut a name into parts."""
+    return [[name]] if len(name) < 2 else [[name[:i], *rest] for i in range(1, len(name)) for rest in all_splits(name[i:])] + [[name]]
+
+
+def test_split_is_the_most_probable_one():
+    counts, total = {"cheap": 50, "pills": 40, "news": 60, "a": 500, "he": 300, "ill": 5}, 956
+
+    def cost(parts):
+        return sum(math.log(total / counts[p]) if p in counts else math.log(total) + 2.3 * len(p) for p in parts)
+
+    assert split_name("cheappillsnews", counts, total) == ["cheap", "pills", "news"]
+    for name in ("cheapills", "ahea", "zzqnewsx", "newsnews", "x"):
+        assert abs(cost(split_name(name, counts, total)) - min(map(cost, all_splits(name)))) < 1e-9
+    assert split_name("", counts, total) == []
+
+
+def test_rare_and_long_words_split_hosts(spark):
+    """One made-up word is seen once among very many others, another has over 20 letters."""
+    counts = spark.range(60_000).selectExpr("concat('w', translate(id, '0123456789', 'abcdefghij')) as word", "100 as count")
+    counts = counts.union(spark.createDataFrame([("zyzzyva", 1), ("counterrevolutionaries", 1), ("shop", 9)], "word string, count long"))
+    hosts = ["zyzzyvashop.com", "counterrevolutionariesshop.a1.org", "x" * 5000 + ".net", "com", "", "shop\n.x"]
+    got = {r.host: r.words for r in split_hosts(spark.createDataFrame([(h,) for h in hosts], "host string"), counts).collect()}
+    assert got["zyzzyvashop.com"] == ["zyzzyva", "shop"]
+    assert sorted(got["counterrevolutionariesshop.a1.org"]) == ["1", "a", "counterrevolutionaries", "shop"]
+    assert got["x" * 5000 + ".net"] == ["x" * 5000] and got["shop\n.x"] == ["shop"] and "com" not in got
 
 
 def test_learns_from_decided_urls(spark):
@@ -38,3 +61,5 @@ def test_learns_from_decided_urls(spark):
     pages = spark.createDataFrame([(i, u, html) for i, u in enumerate(urls)], "page_id long, url string, html string")
     got = {r.page_id: r.verdict for r in judge_urls(pages, URL_RULES).collect()}
     assert (got[60], got[61]) == ("block", "allow")
+    twice = judge_urls(pages.union(pages), URL_RULES).collect()
+    assert len(twice) == 2 * len(urls) and all(r.verdict == got[r.page_id] for r in twice)
