@@ -19,6 +19,8 @@ RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 LATIN = re.compile(r"[\n!-~\u00a1-\u024f]*\Z")
 #: Most words: letters, which stay in one piece with the space before them, then at most one mark.
 PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,]?)\Z")
+#: The last word of a line and the first of the next: a single line end between words is a piece of its own.
+LINES = re.compile(r"(\S+)\n(\S+)\Z")
 #: How byte-level tokenizers split a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -48,6 +50,7 @@ class WordEncoder(dict):
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.coded = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.marks = {mark: self.encode_whole(mark) for mark in ("", ".", ",")}
+        self.line_end = self.encode_whole("\n")
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -61,6 +64,8 @@ class WordEncoder(dict):
         """Ids of a new word after a space."""
         if plain := PLAIN.match(word):
             ids = self.encode_piece(" " + plain[1]) + self.marks[plain[2]]
+        elif (lines := LINES.match(word)) and (next_word := PLAIN.match(lines[2])):
+            ids = self[lines[1]] + self.line_end + self.encode_piece(next_word[1]) + self.marks[next_word[2]]
         elif word and LATIN.match(word):
             ids = b"".join(map(self.encode_piece, PIECES.findall(" " + word)))
         else:

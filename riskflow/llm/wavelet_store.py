@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,11 @@ class WaveletMatrix:
         bits = int(ids.max()).bit_length() if len(ids) else 0
         planes = np.zeros((bits, len(ids) + 7 >> 3), np.uint8)
         for plane, shift in enumerate(range(bits - 1, -1, -1)):
-            ones = ids & ids.dtype.type(1 << shift) != 0
+            ones = (ids >> ids.dtype.type(shift)).astype(np.uint8) & 1
             planes[plane] = np.packbits(ones)
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            mask, values = np.packbits(ones, bitorder="little"), pa.array(ids)
+            ids = np.concatenate([values.filter(pa.Array.from_buffers(pa.bool_(), len(ids), [None, pa.py_buffer(m)]))
+                                  for m in (~mask, mask)])
         return cls(planes=planes, length=planes.shape[1] and len(ids))
 
     def to_bytes(self) -> bytes:
@@ -108,10 +111,12 @@ class WaveletMatrix:
         """All ids in their order."""
         out = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for plane in range(len(self.planes) - 1, -1, -1):
-            ones = np.unpackbits(self.planes[plane], count=self.length).astype(bool)
-            upper = np.empty_like(out)
-            upper[~ones] = out[:self.zeros[plane]]
-            upper[ones] = out[self.zeros[plane]:] | out.dtype.type(1 << len(self.planes) - 1 - plane)
+            ones = np.unpackbits(self.planes[plane], count=self.length).view(bool)
+            zeros, upper = self.zeros[plane], np.empty_like(out)
+            if zeros:
+                np.place(upper, ~ones, out[:zeros])
+            if zeros < self.length:
+                np.place(upper, ones, out[zeros:] | out.dtype.type(1 << len(self.planes) - 1 - plane))
             out = upper
         return out
 
