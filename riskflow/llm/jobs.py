@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.llm import (decontaminate, fill_in_middle, main_text, near_duplicates, packing, phrases,
-                          quality_classifier, quality_rules, repeated_passages, token_counts, url_filter, wavelet_store,
-                          web_archive)
+                          quality_classifier, quality_rules, repeated_passages, token_counts, token_ids, url_filter,
+                          wavelet_store, web_archive)
 from riskflow.session import new_run_dir
 from riskflow.sources.raw import table_path
 
@@ -87,6 +87,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def byte_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Number of tokens of every document under the byte-level tokenizer that the packed and stored ids use."""
+    return token_ids.count_token_ids(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizers))
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1024 tokens."""
     pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizers))

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskflow.llm.common import map_frames
+
 #: A task forgets its words beyond this number, at about 200 bytes each.
 CACHE_WORDS = 600_000
 #: White space, a space, then white space or the end: the only places where a break before the space may be wrong.
@@ -89,3 +95,18 @@ class WordEncoder(dict):
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
     return WordEncoder(path)
+
+
+def count_token_ids(documents: DataFrame, path: str) -> DataFrame:
+    """doc_id and n_tokens: how many ids the tokenizer file at ``path`` gives each whole text.
+
+    One row per input row, repeated rows included, in one scan without a
+    shuffle.  Null and empty texts have no tokens; a null doc_id stays null.
+    Other columns are not read.
+    """
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = word_encoder(path)
+        for frame in frames:
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_tokens": [len(encoder.encode(t)) for t in frame["text"]]})
+
+    return map_frames(documents.select(F.col("doc_id").cast("long"), "text"), count, "doc_id long, n_tokens long")

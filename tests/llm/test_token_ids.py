@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from riskflow.llm import packing, wavelet_store
 from riskflow.llm.jobs import BYTE_TOKENIZER
-from riskflow.llm.token_ids import WordEncoder
+from riskflow.llm.token_ids import WordEncoder, count_token_ids
 from riskflow.session import new_run_dir
 
 
@@ -36,6 +36,26 @@ def test_word_encoder_equals_the_tokenizer(path, texts):
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_around_a_line_end(path):
+    tokenizer, encoder, rng = Tokenizer.from_file(path), WordEncoder(path), random.Random(8)
+    parts = ["one", "Two.", "it's", "3rd", "(x)", "été,", "日本", "\n", "\n", "\n", " ", " ", "***", "\x1f"]
+    for text in ("".join(rng.choice(parts) for _ in range(rng.randrange(3, 14))) for _ in range(6000)):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_token_counts_of_repeated_rows(path, odd_documents, no_documents, wanted):
+    found = count_token_ids(odd_documents.union(odd_documents), path).collect()
+    assert sorted(map(tuple, found)) == sorted(2 * [(i, len(ids) - 1) for i, ids in enumerate(wanted)])
+    assert count_token_ids(no_documents, path).count() == 0
+
+
+@pytest.mark.parametrize("ids", [[], [0], [0, 0, 0], [7] * 9, [65535, 0, 1], list(range(300)) * 3])
+def test_matrix_returns_its_ids(ids):
+    ids = np.array(ids, np.uint16)
+    matrix = wavelet_store.WaveletMatrix.from_bytes(wavelet_store.WaveletMatrix.build(ids).to_bytes())
+    assert matrix.ids().tolist() == ids.tolist()
+
+
 def test_packing_places_every_id_once(path, odd_documents, no_documents, wanted):
     rows = packing.pack_documents(odd_documents, path).collect()
     docs, sequences = {}, {}
