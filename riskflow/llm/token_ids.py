@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from riskflow.llm.common import map_frames
 
 #: A task forgets its words beyond this number, at about 200 bytes each.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 450_000
 #: White space, a space, then white space or the end: the only places where a break before the space may be wrong.
 RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
@@ -71,7 +71,8 @@ class WordEncoder(dict):
         if plain := PLAIN.match(word):
             ids = self.encode_piece(" " + plain[1]) + self.marks[plain[2]]
         elif (lines := LINES.match(word)) and (next_word := PLAIN.match(lines[2])):
-            ids = self[lines[1]] + self.line_end + self.encode_piece(next_word[1]) + self.marks[next_word[2]]
+            # such pairs seldom come again, so they are not kept
+            return self[lines[1]] + self.line_end + self.encode_piece(next_word[1]) + self.marks[next_word[2]]
         elif word and LATIN.match(word):
             ids = b"".join(map(self.encode_piece, PIECES.findall(" " + word)))
         else:
