@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions import tiers
 from riskflow.functions.calendar import day_of_week, hour_of_day, is_weekend
+from riskflow.operators.trajectory import from_steps, sequence
 
 GOLD_COLUMNS = ("connection_id", "timestamp", "ssid", "bssid", "signal_strength", "security_type",
                 "frequency", "location_lat", "location_lon", "device_id", "hour_of_day",
@@ -128,31 +129,42 @@ def risky_before(detections: DataFrame, devices: DataFrame, risky: DataFrame, ho
 
     ``detections`` has event_id, user_id and timestamp; ``devices`` distinct
     (user_id, device_id) pairs; ``risky`` connection_id, timestamp, ssid and
-    device_id.  Both ends of the period count.  Whole days inside the period
-    are counted from one row per device, day and network, so that a busy
-    device is not matched connection by connection; only the first and last
-    day are.
+    device_id.  Both ends of the period count.
+
+    Detections never meet connections one by one.  A connection counts from its
+    time until ``hours`` later, and so does its network, whose overlapping
+    periods are first merged; running sums over an account's starts and ends
+    then give both numbers at each detection.
     """
-    def day(ts):
-        return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
-
-    latest = F.struct("timestamp", "connection_id", "ssid").alias("last")
-    visits = risky.select("device_id", day(F.col("timestamp")).alias("day"), "ssid", latest)
-    wanted = detections.join(devices, "user_id").select(
-        "event_id", "device_id", F.col("timestamp").alias("until"),
-        (F.col("timestamp") - F.expr(f"make_dt_interval(0, {int(hours)})")).alias("since")) \
-        .withColumns({"first_day": day(F.col("since")), "last_day": day(F.col("until"))})
-    edges = wanted.withColumn("day", F.explode(F.array_distinct(F.array("first_day", "last_day")))) \
-        .join(visits, ["device_id", "day"]).filter(F.col("last.timestamp").between(F.col("since"), F.col("until"))) \
-        .select("event_id", "ssid", F.lit(1).cast("long").alias("n"), "last")
-    daily = visits.groupBy("device_id", "day", "ssid").agg(F.count(F.lit(1)).alias("n"), F.max("last").alias("last"))
-    whole = wanted.filter("last_day - first_day > 1") \
-        .withColumn("day", F.explode(F.expr("sequence(first_day + 1, last_day - 1)"))) \
-        .join(daily, ["device_id", "day"]).select("event_id", "ssid", "n", "last")
-    networks = edges.unionByName(whole).groupBy("event_id", "ssid").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
-    found = networks.groupBy("event_id").agg(F.sum("n").alias("n"), F.count("ssid").alias("networks"),
-                                             F.max("last").alias("last"))
-    return detections.join(found, "event_id", "left").select(
-        *detections.columns, F.coalesce("n", F.lit(0)).alias("risky_connections"),
-        F.coalesce("networks", F.lit(0)).alias("risky_networks"), F.col("last.connection_id").alias("last_connection_id"),
-        F.col("last.ssid").alias("last_ssid"), F.col("last.timestamp").alias("last_connected_at"))
+    after = F.expr(f"make_dt_interval(0, {int(hours)})")
+    accounts = devices.join(detections.select("user_id").distinct(), "user_id", "left_semi")
+    made = accounts.join(risky, "device_id").select("user_id", "connection_id", "timestamp", "ssid")
+    visits = sequence(made, ["user_id", "ssid"], ("timestamp", "connection_id"), lag_cols=("timestamp",))
+    last_visits = visits.groupBy("user_id", "ssid").agg(F.max("timestamp").alias("timestamp"))
+
+    latest = F.struct("timestamp", "connection_id", "ssid")
+    ended = F.col("prev_timestamp") + after < F.col("timestamp")
+
+    # At equal times starts (0) come before detections (1), and these before ends (2).
+    def change(at, kind, connections, networks, last=F.lit(None)):
+        return F.struct(at.alias("at"), F.lit(kind).alias("kind"), F.lit(connections).alias("connections"),
+                        networks.cast("int").alias("networks"),
+                        last.cast("struct<timestamp:timestamp,connection_id:bigint,ssid:string>").alias("latest"))
+
+    changes = visits.select("user_id", F.col("connection_id").alias("id"), F.inline(F.array_compact(F.array(
+        change(F.col("timestamp"), 0, 1, F.coalesce(ended, F.lit(True)), latest),
+        change(F.col("timestamp") + after, 2, -1, F.lit(0)),
+        F.when(ended, change(F.col("prev_timestamp") + after, 2, 0, F.lit(-1)))))))
+    ends = last_visits.select("user_id", F.lit(0).cast("long").alias("id"),
+                              F.inline(F.array(change(F.col("timestamp") + after, 2, 0, F.lit(-1)))))
+    asked = detections.select("user_id", F.col("event_id").alias("id"),
+                              F.inline(F.array(change(F.col("timestamp"), 1, 0, F.lit(0)))),
+                              F.struct(*detections.columns).alias("detection"))
+    rows = changes.unionByName(ends).unionByName(asked, allowMissingColumns=True)
+    found = sequence(rows, "user_id", ("at", "kind", "id"), sum_cols=("connections", "networks"), carry_cols=("latest",))
+    n = from_steps(F.col("_cum_connections")).cast("long")
+    last = F.when(n > 0, F.col("last_latest"))
+    return found.where("kind = 1").select(
+        "detection.*", n.alias("risky_connections"), from_steps(F.col("_cum_networks")).cast("long").alias("risky_networks"),
+        last["connection_id"].alias("last_connection_id"), last["ssid"].alias("last_ssid"),
+        last["timestamp"].alias("last_connected_at"))
