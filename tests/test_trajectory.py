@@ -89,7 +89,7 @@ def test_feature_plan_has_no_python_udf_and_no_user_only_window(spark):
     silver = spark.createDataFrame(rows, SCHEMA)
     plan = movement.movement_features(silver)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    # Every window is partitioned by the user *and* a time chunk, or by a small chunk table.
+    # Busy users are split into time chunks; other windows may hold a whole user.
     feats = movement.movement_features(silver).filter(F.col("user_id") == "single").collect()
     assert feats[0].distance_from_prev_km == 0.0 and feats[0].velocity_kmh == 0.0
 
@@ -125,3 +125,21 @@ def test_burst_of_one_user_is_spread_over_tasks(spark):
     chunks = _numbered_chunks(df, ["user_id"], ["timestamp", "event_id"], "timestamp", 900, 400)
     sizes = [r["count"] for r in chunks.groupBy("_chunk", "_range").count().collect()]
     assert len(sizes) > 5 and max(sizes) < 800
+
+
+def test_short_sequences_take_one_shuffle_and_equal_split_ones(spark):
+    df = spark.createDataFrame(made_up_events(n_hot=300), SCHEMA).withColumn("cell", F.floor(F.col("latitude") / 40))
+
+    def rolled(max_rows):
+        seq = sequence(df, lag_cols=("latitude",), sum_cols=("latitude",), square_cols=("latitude",), carry_cols=("longitude",),
+                       frame_rows=20, same_cols=("cell",), max_rows=max_rows)
+        rolled = rolling_previous(seq, "user_id", 20, ("latitude",), ("latitude",))
+        # Chunk offsets round sums of squares to 21 digits after the point.
+        return rolled.withColumn("std_latitude", F.round("std_latitude", 9)).drop("_cumsq_latitude")
+
+    whole, split = rolled(10 ** 6), rolled(50)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got, expected = (sorted(df.select(whole.columns).collect(), key=lambda r: r.event_id) for df in (whole, split))
+    assert got == expected
+    same = {(r.user_id, r.cell): r["count"] for r in df.groupBy("user_id", "cell").count().collect()}
+    assert all(r._same == same[r.user_id, r.cell] for r in whole.collect())
