@@ -44,3 +44,9 @@ def test_one_side_without_rows(spark):
     df = spark.createDataFrame([(False, 1.0), (False, 2.0)], "now boolean, x double")
     row, = feature_drift(df, ["x"], "now").collect()
     assert (row.baseline_rows, row.current_rows, row.current_mean, row.drift) == (2, 0, None, None)
+
+
+def test_no_task_gets_all_values_of_a_feature(spark):
+    df = spark.createDataFrame([(False, 1.0), (True, 2.0)], "now boolean, x double")
+    plan = feature_drift(df, ["x"], "now")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
