@@ -4,7 +4,8 @@ The pipeline indexes the signal label, assembles the numeric gold columns
 and the index in a fixed order, and fits 100 trees of depth at most 10 with
 a square-root feature subset per split, seed 42.  MLlib has no minimum
 number of rows to split a node; ``minInstancesPerNode=2`` bounds the
-children instead.  A NULL or NaN reading becomes 0 before assembly.  The ordered
+children instead.  The node that each row has reached in each tree is kept
+between the levels, so no level walks the trees from their roots again.  A NULL or NaN reading becomes 0 before assembly.  The ordered
 feature list is saved beside the pipeline.
 """
 
@@ -51,7 +52,8 @@ def build_pipeline(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Seque
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=num_trees,
                                     maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed,
-                                    minInstancesPerNode=2, maxMemoryInMB=1024)
+                                    minInstancesPerNode=2, maxMemoryInMB=1024,
+                                    cacheNodeIds=True, checkpointInterval=-1)
     return Pipeline(stages=[*indexers, assembler, forest])
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskflow.operators.classifier import RiskClassifier
+from riskflow.operators.classifier import RiskClassifier, build_pipeline
 from riskflow.operators.isolation_forest import IsolationForestModel
 from riskflow.operators.movement import MODEL_FEATURES
 from riskflow.plans import models
@@ -151,3 +151,8 @@ def test_published_layers_are_listed(spark, sf_small):
     assert (rows["location_events_silver"].rows == rows["location_features_gold"].rows
             == rows["location_geo_enriched"].rows == clean_locations(spark, sf_small).count())
     assert rows["wifi_connections_silver"].rows == rows["wifi_features_gold"].rows
+
+
+def test_rows_keep_their_place_in_the_trees_between_levels(spark):
+    forest = build_pipeline().getStages()[-1]
+    assert forest.getCacheNodeIds() and forest.getNumTrees() == 100 and forest.getMaxDepth() == 10
