@@ -27,3 +27,16 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert quality.score_quality(no_documents, model).count() == 0
     none = quality.train_quality(odd_documents, labels.limit(0))
     assert {r.score for r in quality.score_quality(odd_documents, none).collect()} == {0.5}
+
+
+def test_every_labelled_document_counts(spark):
+    """The groups of a large table each see other junk (made up), and the averaged model knows all of it."""
+    rng = random.Random(3)
+    texts = [words(rng, 60) for _ in range(300)]
+    texts += [" ".join(w + mark for w in words(rng, 60).split()) for mark in ("$$$", "###", "@@@", "%%%") for _ in range(25)]
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(400)], "doc_id long, quality int")
+    model = quality.train_quality(docs, labels, group_rows=100)
+    got = quality.score_quality(docs, model).collect()
+    assert sum(r.predicted == 0 for r in got) == 100  # the threshold lies at the share of poor documents
+    assert np.mean([r.predicted == int(r.doc_id < 300) for r in got]) > 0.98
