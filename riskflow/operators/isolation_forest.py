@@ -38,6 +38,7 @@ from pyspark.sql.types import DoubleType
 
 from riskflow.operators import stats
 from riskflow.session import ship_package
+from riskflow.sources.tables import stored
 
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = ("tree_id int, node_id int, feature int, threshold double, left_child int, "
@@ -103,31 +104,37 @@ def _grow_from_sample(seed: int, psi: int, max_depth: int):
 
 
 class Forest:
-    """Node arrays of a fitted forest, traversed with NumPy in the executors."""
+    """Node arrays of a fitted forest, traversed with NumPy in the executors.
+
+    A leaf is its own child on both sides, so every row simply takes as many
+    steps as the deepest leaf needs.
+    """
 
     def __init__(self, nodes: pd.DataFrame, psi: int):
         nodes = nodes.sort_values(["tree_id", "node_id"])
         self.psi = psi
         self.trees = []
         for _, t in nodes.groupby("tree_id", sort=True):
-            self.trees.append(tuple(t[c].to_numpy() for c in
-                                    ("feature", "threshold", "left_child", "right_child", "size", "depth")))
-        self.max_depth = int(nodes["depth"].max()) if len(nodes) else 0
+            leaf = t["feature"].to_numpy() < 0
+            own = np.arange(len(t))
+            # Children of node i: right at 2i, left at 2i + 1.
+            children = np.column_stack([np.where(leaf, own, t[c]) for c in ("right_child", "left_child")]).ravel()
+            self.trees.append((np.where(leaf, 0, t["feature"]).astype(np.int64), t["threshold"].to_numpy(float),
+                               children.astype(np.int64), int(t["depth"].max()),
+                               t["depth"].to_numpy() + _average_path_array(t["size"].to_numpy())))
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
         n = len(x)
         total = np.zeros(n)
+        values = np.ascontiguousarray(x.T).ravel()
         rows = np.arange(n)
-        for feat, thr, left, right, size, depth in self.trees:
+        for feature, threshold, children, max_depth, length in self.trees:
+            start = feature * n
             node = np.zeros(n, dtype=np.int64)
-            for _ in range(self.max_depth + 1):
-                f = feat[node]
-                internal = f >= 0
-                if not internal.any():
-                    break
-                go_left = x[rows, np.maximum(f, 0)] < thr[node]
-                node = np.where(internal, np.where(go_left, left[node], right[node]), node)
-            total += depth[node] + _average_path_array(size[node])
+            for _ in range(max_depth):
+                left = values.take(start.take(node) + rows) < threshold.take(node)
+                node = children.take(2 * node + left)
+            total += length.take(node)
         return total / max(len(self.trees), 1)
 
     def scores(self, x: np.ndarray) -> np.ndarray:
@@ -172,7 +179,10 @@ class IsolationForestModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Adds anomaly_score, prediction (-1 / +1) and is_suspicious (1 / 0)."""
-        scored = df.withColumn("anomaly_score", self.score_column(df))
+        return self.flagged(df.withColumn("anomaly_score", self.score_column(df)))
+
+    def flagged(self, scored: DataFrame) -> DataFrame:
+        """Adds prediction and is_suspicious to rows that have their anomaly_score."""
         thr = F.lit(self.threshold if self.threshold is not None else -math.inf)
         anomaly = F.col("anomaly_score") < thr
         return scored.withColumns({
@@ -260,6 +270,13 @@ class IsolationForest:
             "tree_id", self._key_hash(F.lit("keep"), F.col("tree_id")).alias("_order"), *[f"z_{c}" for c in self.features])
 
     def fit(self, df: DataFrame) -> IsolationForestModel:
+        return self.fit_transform(df)[0]
+
+    def fit_transform(self, df: DataFrame, keep: Sequence[str] = ()) -> tuple[IsolationForestModel, DataFrame]:
+        """The model, and the columns ``keep`` of the training rows with what :meth:`IsolationForestModel.transform` adds.
+
+        The threshold needs the scores of all training rows; they are stored, so that no row is scored twice.
+        """
         ship_package(df.sparkSession)
         means, scales, n = standardization_stats(df, self.features, with_count=True)
         if n < 2:
@@ -271,7 +288,6 @@ class IsolationForest:
             _grow_from_sample(self.seed, psi, max_depth), NODE_SCHEMA)
         nodes_pd = nodes.toPandas()  # the model: at most n_estimators * (2ψ - 1) rows
         model = IsolationForestModel(self.features, means, scales, nodes_pd, psi, None, self.params())
-        train_scores = model.transform(df).select("anomaly_score")
-        (threshold,) = stats.exact_quantiles(train_scores, "anomaly_score", [self.contamination])
-        model.threshold = threshold
-        return model
+        scored = stored(df.select(*keep, model.score_column(df).alias("anomaly_score")), "scored")
+        (model.threshold,) = stats.exact_quantiles(scored, "anomaly_score", [self.contamination])
+        return model, model.flagged(scored)

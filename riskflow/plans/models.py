@@ -78,7 +78,7 @@ def _detection_metrics(scored: DataFrame, label: str, prefix: str = "") -> dict:
 
 
 def _scored_once(model: IsolationForestModel, rows: DataFrame) -> DataFrame:
-    """Scores and review labels of a training table, stored so that several metrics share one scoring pass."""
+    """Scores and review labels of a test table, stored so that several metrics share one scoring pass."""
     scored = model.transform(rows.withColumnRenamed("is_suspicious", "label"))
     return stored(scored.select("event_id", "user_id", "label", "anomaly_score", "is_suspicious"), "scored")
 
@@ -88,9 +88,9 @@ def train_location_model(spark: SparkSession, folder: str, run: str, known_by=No
     """Fit on the 'train' rows, save under ``run``/location_model, return (metrics, training set)."""
     table = build_location_training_set(spark, folder, run, known_by)
     train = spark.read.parquet(f"{run}/location_features_training")
-    model = IsolationForest(MODEL_FEATURES, **params).fit(train)
+    model, scored = IsolationForest(MODEL_FEATURES, **params).fit_transform(
+        train.withColumnRenamed("is_suspicious", "label"), ["label"])
     model.save(spark, f"{run}/location_model")
-    scored = _scored_once(model, train)
     d = _detection_metrics(scored, "label")
     metrics = _metrics_df(spark, {"detected_anomalies": d["detected"], "anomaly_rate": d["rate"],
                                   "avg_anomaly_score": d["avg"], "precision": d["precision"],
@@ -194,12 +194,17 @@ def feature_standardization(spark: SparkSession, folder: str) -> DataFrame:
 # ---- WiFi: training set, random forest, evaluation, scoring --------------------------------
 
 
+def connection_features(spark: SparkSession, folder: str, known_by=None) -> DataFrame:
+    """Gold features of the clean connections, which are stored because the features read them twice."""
+    return wifi_ops.wifi_gold(stored(clean_connections(spark, folder, known_by), "connections"))
+
+
 def build_wifi_training_set(spark: SparkSession, folder: str, run: str, known_by=None) -> DataFrame:
     """Write the labelled WiFi feature table and its train and test parts under ``run``.
 
     With ``known_by``, only records and labels from before that time take part.
     """
-    gold = wifi_ops.wifi_gold(clean_connections(spark, folder, known_by))
+    gold = connection_features(spark, folder, known_by)
     labels = rows_before(read_table(spark, folder, "wifi_labels"), "labeled_at", known_by)
     labelled = training.wifi_training_set(gold, labels)
     overwrite_table(labelled, f"{run}/wifi_features_labelled")
@@ -285,7 +290,7 @@ WIFI_SCORE_COLUMNS = ("connection_id", "timestamp", "ssid", "device_id", "risk_s
 def score_connections(spark: SparkSession, folder: str, run: str) -> DataFrame:
     """Gold features of every clean connection scored by the saved model, appended to the scores table."""
     model = RiskClassifier.load(spark, f"{run}/wifi_model")
-    gold = wifi_ops.wifi_gold(clean_connections(spark, folder))
+    gold = connection_features(spark, folder)
     written = append_table(model.score(gold).select(*WIFI_SCORE_COLUMNS), f"{run}/wifi_risk_scores")
     log.info("wifi scoring: %d rows appended", written)
     return spark.read.parquet(f"{run}/wifi_risk_scores")
@@ -309,7 +314,7 @@ def wifi_score_stored_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the WiFi features and a trained classifier, then score one with the other, catalog table in and table out."""
     run = new_run_dir(spark, "wifi_score_stored_table")
     train_wifi_model(spark, folder, run)
-    gold = wifi_ops.wifi_gold(clean_connections(spark, folder))
+    gold = connection_features(spark, folder)
     number = run.rsplit("-", 1)[-1]
     source, target = f"wifi_features_{number}", f"wifi_scores_{number}"
     gold.write.option("path", f"{run}/wifi_features_gold").saveAsTable(source)

@@ -38,6 +38,16 @@ def test_planted_outliers_score_lowest(spark):
     assert (scored.is_suspicious == (scored.prediction == -1)).all()
 
 
+def test_training_rows_are_scored_once(spark, monkeypatch):
+    df = matrix(spark, seed=3)
+    passes, score = [], IsolationForestModel.score_column
+    monkeypatch.setattr(IsolationForestModel, "score_column", lambda model, rows: passes.append(1) or score(model, rows))
+    model, scored = IsolationForest(FEATURES, contamination=0.1).fit_transform(df, ["event_id"])
+    found = scored.orderBy("event_id").toPandas()
+    assert len(passes) == 1
+    assert found.equals(model.transform(df).select(found.columns.tolist()).orderBy("event_id").toPandas())
+
+
 def test_fit_is_repeatable_and_partitioning_free(spark):
     df = matrix(spark, seed=1)
     a = IsolationForest(FEATURES).fit(df)
