@@ -40,3 +40,11 @@ def test_every_labelled_document_counts(spark):
     got = quality.score_quality(docs, model).collect()
     assert sum(r.predicted == 0 for r in got) == 100  # the threshold lies at the share of poor documents
     assert np.mean([r.predicted == int(r.doc_id < 300) for r in got]) > 0.98
+
+
+def test_texts_do_not_meet_the_labels_to_be_scored(spark, odd_documents, monkeypatch):
+    seen, store = [], quality.stored
+    monkeypatch.setattr(quality, "stored", lambda rows, job: seen.append(rows) or store(rows, job))
+    quality.train_quality(odd_documents, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInPandas")  # the join takes what the scoring returns
