@@ -19,7 +19,7 @@ from riskflow.functions.parsing import utc_instant
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from riskflow.sources.raw import LOCATION_RAW_SCHEMA, WIFI_RAW_SCHEMA
-from riskflow.sources.tables import clustered
+from riskflow.sources.tables import COMPRESSION, clustered
 
 LOCATION_BRONZE_CLUSTER = ("timestamp", "user_id")
 WIFI_BRONZE_CLUSTER = ("timestamp",)
@@ -98,7 +98,7 @@ def ingest(spark: SparkSession, source: str, schema: StructType, bronze: str, ch
     """Run the ingest until the landed files are exhausted, then stop."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("ingestion_timestamp", F.current_timestamp())
-        clustered(stamped, list(cluster_by)).write.mode("overwrite").parquet(f"{bronze}/batch_id={batch_id}")
+        clustered(stamped, list(cluster_by)).write.mode("overwrite").parquet(f"{bronze}/batch_id={batch_id}", compression=COMPRESSION)
 
     query = (landed_stream(spark, source, schema, max_files, fmt).writeStream
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)

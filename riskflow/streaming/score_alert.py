@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from riskflow.operators import alerts, movement
 from riskflow.operators.isolation_forest import IsolationForestModel
 from riskflow.sources.raw import LOCATION_RAW_SCHEMA
+from riskflow.sources.tables import COMPRESSION
 from riskflow.streaming import ingest, silver
 
 ALERT_COLUMNS = ("event_id", "user_id", "timestamp", "anomaly_score", "risk_level", "velocity_kmh",
@@ -59,14 +60,14 @@ def score_and_alert(spark: SparkSession, source: str, root: str, model_path: str
     silver_path, scores_path, alerts_path = f"{root}/silver", f"{root}/scores", f"{root}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}", compression=COMPRESSION)
         new = spark.read.parquet(f"{silver_path}/batch_id={batch_id}")
         history = spark.read.option("basePath", silver_path).parquet(silver_path).drop("batch_id")
         history = history.join(new.select("user_id").distinct(), "user_id", "left_semi")
         feats = movement.movement_features(history).join(new.select("event_id", "user_id"),
                                                          ["event_id", "user_id"], "left_semi")
         scored = score_locations(model, feats)
-        scored.write.mode("overwrite").parquet(f"{scores_path}/batch_id={batch_id}")
+        scored.write.mode("overwrite").parquet(f"{scores_path}/batch_id={batch_id}", compression=COMPRESSION)
         scored = spark.read.parquet(f"{scores_path}/batch_id={batch_id}")
         critical = scored.filter((F.col("is_suspicious") == 1) & (F.col("anomaly_score") < -threshold))
         earlier = _read_other_batches(spark, alerts_path, batch_id)

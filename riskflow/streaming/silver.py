@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators import quality
 from riskflow.session import ship_package
+from riskflow.sources.tables import COMPRESSION
 
 
 def _first_of_batch(keys: list[str], by: list[str]):
@@ -84,7 +85,7 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str, mode: str = "upd
     overwrite mode, so a replayed micro-batch replaces its own output.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}", compression=COMPRESSION)
 
     query = (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from riskflow.sources.tables import overwrite_table
 from riskflow.sources.raw import LOCATION_RAW_SCHEMA
 from riskflow.sources.tables import preview, publish_layer
 from riskflow.streaming.ingest import read_landed
@@ -34,3 +35,8 @@ def test_publish_layer_and_preview(spark, tmp_path):
     meta = spark.read.json(str(tmp_path / "gold") + "_layer.json").first()
     assert (meta.comment, meta.quality, meta.rows) == ("test table", "gold", 25)
     assert [r.id for r in preview(df, 3, [F.col("id").desc()]).collect()] == [24, 23, 22]
+
+
+def test_stored_tables_are_compressed(spark, tmp_path):
+    overwrite_table(spark.range(5), f"{tmp_path}/table")
+    assert len(list((tmp_path / "table").glob("*.zstd.parquet"))) == len(list((tmp_path / "table").glob("*.parquet"))) > 0
