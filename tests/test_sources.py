@@ -4,9 +4,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from riskflow.sources.tables import overwrite_table
 from riskflow.sources.raw import LOCATION_RAW_SCHEMA
-from riskflow.sources.tables import preview, publish_layer
+from riskflow.sources.tables import overwrite_table, preview, publish_layer
 from riskflow.streaming.ingest import read_landed
 
 
