@@ -143,3 +143,18 @@ def test_short_sequences_take_one_shuffle_and_equal_split_ones(spark):
     assert got == expected
     same = {(r.user_id, r.cell): r["count"] for r in df.groupBy("user_id", "cell").count().collect()}
     assert all(r._same == same[r.user_id, r.cell] for r in whole.collect())
+
+
+def test_columns_of_equal_values_are_added_after_the_shuffle(spark, tmp_path):
+    table = str(tmp_path / "events")
+    spark.range(60).selectExpr("id as event_id", "concat('u', id % 2) as user_id", "timestamp_seconds(id) as timestamp",
+                               "cast(id % 10 as double) as latitude").write.parquet(table)
+    events = spark.read.parquet(table)
+
+    def counted(max_rows):
+        return sequence(events, same_cols={"cell": F.floor(F.col("latitude") / 4)}, max_rows=max_rows, is_stored=True)
+
+    moved = counted(100)._jdf.queryExecution().optimizedPlan().toString()
+    assert "events" in counted(100).inputFiles()[0] and moved.index("AS cell") < moved.index("row_number()")
+    for rows in (counted(100), counted(20)):  # cells of a user: latitudes 0 and 2, 4 and 6, 8; or 1 and 3, 5 and 7, 9
+        assert {(r["latitude"] // 4, r["_same"]) for r in rows.collect()} == {(0, 12), (1, 12), (2, 6)}
