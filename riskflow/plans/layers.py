@@ -40,7 +40,7 @@ def publish_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
     publish("wifi_features_gold", wifi.wifi_gold(connections))
     publish("location_events_bronze", location_bronze_ingest(spark, folder))
     events = publish("location_events_silver", clean_locations(spark, folder))
-    publish("location_features_gold", movement.location_gold(events))
+    publish("location_features_gold", movement.location_gold(events, is_stored=True))
     zones, places, pois = (read_table(spark, folder, t) for t in ("geofences", "places", "pois"))
     publish("location_geo_enriched", spatial.geo_enrich(events, zones, places, pois))
     listed = [layer_entry(spark, f"{root}/{name}").select(F.lit(name).alias("table_name"), "quality", "comment", "rows")

@@ -43,7 +43,7 @@ def refresh_location_layers(spark: SparkSession, source: str, root: str, zones:
     stream_location_silver(spark, ingest.bronze_stream(spark, f"{root}/bronze", LOCATION_RAW_SCHEMA),
                            f"{root}/silver", f"{root}/_checkpoints/silver")
     clean = silver.read_table(spark, f"{root}/silver")
-    overwrite_table(movement.location_gold(clean), f"{root}/gold")
+    overwrite_table(movement.location_gold(clean, is_stored=True), f"{root}/gold")
     if zones is not None and places is not None and pois is not None:
         overwrite_table(spatial.geo_enrich(clean, zones, places, pois), f"{root}/geo_enriched")
     return spark.read.parquet(f"{root}/gold")

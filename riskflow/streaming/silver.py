@@ -28,8 +28,12 @@ from riskflow.session import ship_package
 from riskflow.sources.tables import COMPRESSION
 
 
-def _first_of_batch(keys: list[str], by: list[str]):
-    """Keeps the first row by ``by`` of every key, among all rows that a task gets."""
+def _first_of_batch(keys: list[str], by: list[str], near: list[str]):
+    """Keeps the first row by ``by`` of every key, among all rows that a task gets.
+
+    The rows come out in the order of ``near``: neighbours from one landed
+    file have much in common, so they compress better on their way and in the table.
+    """
     def first(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(c, "ascending") for c in (*keys, *by)])  # nulls last, after NaN
         same = None
@@ -46,7 +50,7 @@ def _first_of_batch(keys: list[str], by: list[str]):
             if len(held) == 16:  # so that many copies of a key never pile up
                 held = [first(pa.concat_tables(held))]
         if held and (rows := pa.concat_tables(held)).num_rows:
-            yield from first(rows).to_batches()
+            yield from first(rows).sort_by([(c, "ascending") for c in near]).to_batches()
 
     return reduce
 
@@ -60,7 +64,7 @@ def first_valid_copies(valid: DataFrame, keys: Sequence[str],
     keys = list(keys)
     by = [*order, *quality.tie_break_columns(valid, keys, order)]
     ship_package(valid.sparkSession)
-    return valid.repartition(*keys).mapInArrow(_first_of_batch(keys, by), valid.schema).dropDuplicates(keys)
+    return valid.repartition(*keys).mapInArrow(_first_of_batch(keys, by, list(order)[::-1]), valid.schema).dropDuplicates(keys)
 
 
 def location_silver_stream(raw_stream: DataFrame) -> DataFrame:
