@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riskflow.operators import quality
@@ -125,3 +126,10 @@ def test_wifi_stream_quality_equals_report(spark, sf_odd):
     from riskflow.plans.wifi import wifi_quality_report
 
     assert sorted(jobs.wifi_stream_quality(spark, sf_odd).collect()) == sorted(wifi_quality_report(spark, sf_odd).collect())
+
+
+def test_first_copies_leave_in_the_order_of_their_files():
+    rows = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 1], "file": ["b", "a", "b", "a"], "at": [5, 9, 4, 6]})
+    reduce = silver._first_of_batch(["id"], ["at", "file"], ["file", "at"])
+    assert [r for batch in reduce(iter([rows])) for r in batch.to_pylist()] == [
+        {"id": 2, "file": "a", "at": 9}, {"id": 3, "file": "b", "at": 4}, {"id": 1, "file": "b", "at": 5}]
