@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.operators.movement import FEATURE_TABLE_COLUMNS
+from riskflow.operators.movement import FEATURE_TABLE_COLUMNS, movement_features
 from riskflow.operators.wifi import training_features
 
 
@@ -15,11 +15,17 @@ def split_column(key: str, test_percent: int = 20, seed: int = 7) -> Column:
     return F.when(bucket < test_percent, "test").otherwise("train")
 
 
-def location_training_set(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Movement features with the analyst label (NULL when unreviewed) and a split."""
-    lab = labels.select("event_id", F.col("is_suspicious").cast("int").alias("is_suspicious"))
-    return (features.join(lab, "event_id", "left")
-            .select(*FEATURE_TABLE_COLUMNS, "is_suspicious", split_column("event_id").alias("split")))
+def location_training_set(silver: DataFrame, labels: DataFrame) -> DataFrame:
+    """Movement features with the analyst label (NULL when unreviewed) and a split.
+
+    The labels join the events before these get their features, which are
+    several times as wide.  Until then an event's labels stay in one row.
+    """
+    reviews = labels.groupBy("event_id").agg(
+        F.collect_list(F.struct(F.col("is_suspicious").cast("int").alias("is_suspicious"))).alias("reviews"))
+    features = movement_features(silver.join(reviews, "event_id", "left"), keep=["reviews"])
+    return (features.withColumn("review", F.explode_outer("reviews"))
+            .select(*FEATURE_TABLE_COLUMNS, "review.is_suspicious", split_column("event_id").alias("split")))
 
 
 def wifi_training_set(gold: DataFrame, labels: DataFrame) -> DataFrame:

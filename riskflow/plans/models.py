@@ -23,7 +23,7 @@ from riskflow.operators.isolation_forest import (IsolationForest, IsolationFores
                                                  standardization_stats, standardize)
 from riskflow.operators.movement import FEATURE_TABLE_COLUMNS, MODEL_FEATURES, movement_features
 from riskflow.operators.scores import top_anomalies
-from riskflow.plans.common import RETRAIN_DATES, clean_connections, clean_locations, rows_before
+from riskflow.plans.common import RETRAIN_DATES, clean_connections, clean_positions, rows_before
 from riskflow.session import new_run_dir
 from riskflow.sources.raw import read_table
 from riskflow.sources.tables import append_table, open_table, overwrite_table, stored
@@ -50,9 +50,8 @@ def build_location_training_set(spark: SparkSession, folder: str, run: str, know
 
     With ``known_by``, only records and reviews from before that time take part.
     """
-    feats = movement_features(clean_locations(spark, folder, known_by))
     labels = rows_before(read_table(spark, folder, "location_labels"), "reviewed_at", known_by)
-    labelled = training.location_training_set(feats, labels)
+    labelled = training.location_training_set(clean_positions(spark, folder, known_by), labels)
     overwrite_table(labelled, f"{run}/location_features_labelled")
     table = spark.read.parquet(f"{run}/location_features_labelled")
     overwrite_table(table.filter(F.col("split") == "train").drop("split"), f"{run}/location_features_training")
@@ -172,7 +171,7 @@ def location_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def isolation_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The forest's node table, fitted on the standardized features of all clean events."""
-    feats = movement_features(clean_locations(spark, folder))
+    feats = movement_features(clean_positions(spark, folder))
     run = new_run_dir(spark, "isolation_forest")
     overwrite_table(feats, f"{run}/features")
     model = IsolationForest(MODEL_FEATURES).fit(spark.read.parquet(f"{run}/features"))
@@ -183,7 +182,7 @@ def isolation_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 def feature_standardization(spark: SparkSession, folder: str) -> DataFrame:
     """z-scores of the 14 model features; the means and deviations are stored for scoring."""
     run = new_run_dir(spark, "feature_standardization")
-    overwrite_table(movement_features(clean_locations(spark, folder)), f"{run}/features")
+    overwrite_table(movement_features(clean_positions(spark, folder)), f"{run}/features")
     feats = spark.read.parquet(f"{run}/features")
     means, scales = standardization_stats(feats, MODEL_FEATURES)
     spark.createDataFrame(list(zip(MODEL_FEATURES, means, scales)), "feature string, mean double, scale double") \
