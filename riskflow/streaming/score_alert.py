@@ -4,9 +4,10 @@ Landed records stream through the stateful silver step (each event emitted
 once, ever).  Every micro-batch of new clean events then:
 
 1. is appended to the silver table;
-2. gets its movement features from its users' history in silver (a semi-join
-   on the batch's users; features of an event depend on its user's history
-   only, so this equals a full rebuild at that moment);
+2. gets its movement features from its users' history in silver (earlier
+   events come by a semi-join on the batch's users, and a flag tells the new
+   ones; features of an event depend on its user's history only, so this equals
+   a full rebuild at that moment);
 3. is scored with the saved anomaly detector and appended to the score log;
 4. yields critical alerts (flagged and beyond the alert threshold) for events
    not yet in the alert table, appended once.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators import alerts, movement
 from riskflow.operators.isolation_forest import IsolationForestModel
+from riskflow.operators.quality import POSITION_COLUMNS
 from riskflow.sources.raw import LOCATION_RAW_SCHEMA
 from riskflow.sources.tables import COMPRESSION
 from riskflow.streaming import ingest, silver
@@ -33,17 +35,19 @@ ALERT_COLUMNS = ("event_id", "user_id", "timestamp", "anomaly_score", "risk_leve
 
 
 def _read_other_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not table_exists_any(spark, path):
+    if not table_exists_any(spark, path, f"batch_id={batch_id}"):
         return None
     df = spark.read.option("basePath", path).parquet(path)
     return df.filter(F.col("batch_id") != batch_id)
 
 
-def table_exists_any(spark: SparkSession, path: str) -> bool:
+def table_exists_any(spark: SparkSession, path: str, besides: str | None = None) -> bool:
+    """True when ``path`` holds the folder of a batch, one ``besides`` a given name if there is one."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(hpath))
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return any(name.startswith("batch_id=") and name != besides for name in names)
 
 
 def score_and_alert(spark: SparkSession, source: str, root: str, model_path: str,
@@ -62,10 +66,12 @@ def score_and_alert(spark: SparkSession, source: str, root: str, model_path: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}", compression=COMPRESSION)
         new = spark.read.parquet(f"{silver_path}/batch_id={batch_id}")
-        history = spark.read.option("basePath", silver_path).parquet(silver_path).drop("batch_id")
-        history = history.join(new.select("user_id").distinct(), "user_id", "left_semi")
-        feats = movement.movement_features(history).join(new.select("event_id", "user_id"),
-                                                         ["event_id", "user_id"], "left_semi")
+        history = new.select(*POSITION_COLUMNS, F.lit(True).alias("is_new"))
+        before = _read_other_batches(spark, silver_path, batch_id)
+        if before is not None:
+            before = before.join(new.select("user_id").distinct(), "user_id", "left_semi")
+            history = history.unionByName(before.select(*POSITION_COLUMNS, F.lit(False).alias("is_new")))
+        feats = movement.movement_features(history, keep=["is_new"], is_stored=before is None).where("is_new")
         scored = score_locations(model, feats)
         scored.write.mode("overwrite").parquet(f"{scores_path}/batch_id={batch_id}", compression=COMPRESSION)
         scored = spark.read.parquet(f"{scores_path}/batch_id={batch_id}")
