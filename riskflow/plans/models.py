@@ -198,12 +198,14 @@ def connection_features(spark: SparkSession, folder: str, known_by=None) -> Data
     return wifi_ops.wifi_gold(stored(clean_connections(spark, folder, known_by), "connections"))
 
 
-def build_wifi_training_set(spark: SparkSession, folder: str, run: str, known_by=None) -> DataFrame:
+def build_wifi_training_set(spark: SparkSession, folder: str, run: str, known_by=None,
+                            gold: DataFrame | None = None) -> DataFrame:
     """Write the labelled WiFi feature table and its train and test parts under ``run``.
 
     With ``known_by``, only records and labels from before that time take part.
+    ``gold`` are the features of the clean connections, if they are at hand.
     """
-    gold = connection_features(spark, folder, known_by)
+    gold = connection_features(spark, folder, known_by) if gold is None else gold
     labels = rows_before(read_table(spark, folder, "wifi_labels"), "labeled_at", known_by)
     labelled = training.wifi_training_set(gold, labels)
     overwrite_table(labelled, f"{run}/wifi_features_labelled")
@@ -218,9 +220,10 @@ def wifi_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return build_wifi_training_set(spark, folder, new_run_dir(spark, "wifi_training_set"))
 
 
-def train_wifi_model(spark: SparkSession, folder: str, run: str, known_by=None) -> DataFrame:
+def train_wifi_model(spark: SparkSession, folder: str, run: str, known_by=None,
+                     gold: DataFrame | None = None) -> DataFrame:
     """Fit, save, reload and measure the classifier; returns train_auc, test_auc, test_samples."""
-    build_wifi_training_set(spark, folder, run, known_by)
+    build_wifi_training_set(spark, folder, run, known_by, gold)
     train = spark.read.parquet(f"{run}/wifi_features_training")
     test = spark.read.parquet(f"{run}/wifi_features_test")
     RiskClassifier.fit(train).save(spark, f"{run}/wifi_model")
@@ -286,10 +289,10 @@ WIFI_SCORE_COLUMNS = ("connection_id", "timestamp", "ssid", "device_id", "risk_s
                       "risk_level", "inference_timestamp")
 
 
-def score_connections(spark: SparkSession, folder: str, run: str) -> DataFrame:
+def score_connections(spark: SparkSession, folder: str, run: str, gold: DataFrame | None = None) -> DataFrame:
     """Gold features of every clean connection scored by the saved model, appended to the scores table."""
     model = RiskClassifier.load(spark, f"{run}/wifi_model")
-    gold = connection_features(spark, folder)
+    gold = connection_features(spark, folder) if gold is None else gold
     written = append_table(model.score(gold).select(*WIFI_SCORE_COLUMNS), f"{run}/wifi_risk_scores")
     log.info("wifi scoring: %d rows appended", written)
     return spark.read.parquet(f"{run}/wifi_risk_scores")
@@ -312,11 +315,11 @@ def score_connection_table(spark: SparkSession, model_path: str, source: str, ta
 def wifi_score_stored_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the WiFi features and a trained classifier, then score one with the other, catalog table in and table out."""
     run = new_run_dir(spark, "wifi_score_stored_table")
-    train_wifi_model(spark, folder, run)
-    gold = connection_features(spark, folder)
     number = run.rsplit("-", 1)[-1]
     source, target = f"wifi_features_{number}", f"wifi_scores_{number}"
-    gold.write.option("path", f"{run}/wifi_features_gold").saveAsTable(source)
+    connection_features(spark, folder).write.option("path", f"{run}/wifi_features_gold").saveAsTable(source)
+    gold = spark.table(source)
+    train_wifi_model(spark, folder, run, gold=gold)
     scores = RiskClassifier.load(spark, f"{run}/wifi_model").score(gold)
     spark.catalog.createTable(target, path=f"{run}/wifi_scores", source="parquet", schema=scores.schema)
     score_connection_table(spark, f"{run}/wifi_model", source, target)
@@ -324,10 +327,14 @@ def wifi_score_stored_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wifi_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the classifier, then score every clean connection with the reloaded model."""
+    """Train and save the classifier, then score every clean connection with the reloaded model.
+
+    Training and scoring share one stored table of features.
+    """
     run = new_run_dir(spark, "wifi_risk_scoring")
-    train_wifi_model(spark, folder, run)
-    return score_connections(spark, folder, run)
+    gold = stored(connection_features(spark, folder), "wifi_gold")
+    train_wifi_model(spark, folder, run, gold=gold)
+    return score_connections(spark, folder, run, gold)
 
 
 def top_risky_connections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Training sets: labels reach narrow events and copies are settled alike."""
+"""Training sets: labels reach narrow events, copies are settled alike, and features are built once."""
+
+from pyspark.sql import functions as F
 
 from riskflow.operators import quality, training
 from riskflow.operators.movement import movement_features
+from riskflow.plans import models
 from riskflow.plans.common import clean_locations, clean_positions
 from riskflow.sources.raw import read_table
 
@@ -30,3 +33,11 @@ def test_labels_join_before_the_features(spark, sf_small):
     assert want.exceptAll(got.drop("split")).isEmpty()
     top = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in top.split("Window")[0]
+
+
+def test_scoring_reuses_the_features_of_training(spark, sf_small, monkeypatch):
+    calls = []
+    build = models.connection_features
+    monkeypatch.setattr(models, "connection_features", lambda *a: calls.append(a) or build(*a))
+    assert models.wifi_risk_scoring(spark, sf_small).filter(F.col("risk_score").isNull()).isEmpty()
+    assert len(calls) == 1
