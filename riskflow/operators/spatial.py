@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,14 +86,27 @@ def _events_with_cells(events: DataFrame, sizes: Sequence[float], lat: str, lon:
 
 def circles_containing(events: DataFrame, circles: DataFrame, circle_lat: str, circle_lon: str,
                        radius_col: str, keep: Sequence[str], lat: str = "latitude",
-                       lon: str = "longitude") -> DataFrame:
+                       lon: str = "longitude", mark: str | None = None, only: Column | None = None) -> DataFrame:
     """Every (event, circle) pair with great-circle distance <= radius, plus ``distance_km``.
 
-    Circles with a NULL radius contain nothing.
+    Circles with a NULL radius contain nothing.  With ``mark``, every event
+    comes once instead, and this column tells whether any circle holds it.
+    Events then stay where they are, unless there are too many circles to
+    broadcast.  ``only`` is a further condition on such a circle, in which
+    columns of the event are marked as ``outer()``.
     """
     circles = circles.filter(F.col(radius_col).isNotNull())
     cells = circle_cells(circles.select(*keep, circle_lat, circle_lon, radius_col), circle_lat, circle_lon, radius_col)
     sizes = sorted(r[0] for r in circles.select(cell_size_for(F.col(radius_col))).distinct().collect())
+    if mark is not None:
+        event_lat, event_lon = F.col(lat).outer(), F.col(lon).outer()
+        near = haversine_km(F.col(circle_lat), F.col(circle_lon), event_lat, event_lon) <= F.col(radius_col)
+        holding = cells.where(near if only is None else near & only)
+        inside = F.lit(False)
+        for size in sizes:
+            row, col = point_cell(event_lat, event_lon, size)
+            inside = inside | holding.where((F.col("_size") == size) & (F.col("_row") == row) & (F.col("_col") == col)).exists()
+        return events.withColumn(mark, inside)
     if not sizes:
         sizes = [CELL_SIZES[-1]]
     pairs = _events_with_cells(events, sizes, lat, lon).join(cells, ["_size", "_row", "_col"]).drop("_size", "_row", "_col")
@@ -206,20 +221,22 @@ def nearest_point(events: DataFrame, points: DataFrame, id_col: str,
 
 
 def in_restricted_zone(events: DataFrame, zones: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct keys of the events inside a restricted zone.
+    """``events`` with ``in_restricted_zone``: whether a restricted zone holds the event; never without one of its ``keys``.
 
     Zones with the columns valid_from (inclusive) and valid_to (exclusive) are
     periods and count only for events between them; NULL means no limit.
     """
     limits = [c for c in ("valid_from", "valid_to") if c in zones.columns]
     live = zones.filter(F.col("restricted").eqNullSafe(True)).select("center_lat", "center_lon", "radius_km", *limits)
-    inside = circles_containing(events.select(*keys, "timestamp", "latitude", "longitude"), live, "center_lat",
-                                "center_lon", "radius_km", limits)
+    at, in_force = F.col("timestamp").outer(), F.lit(True)
     if "valid_from" in limits:
-        inside = inside.filter("valid_from is null or valid_from <= timestamp")
+        in_force = in_force & (F.col("valid_from").isNull() | (F.col("valid_from") <= at))
     if "valid_to" in limits:
-        inside = inside.filter("valid_to is null or timestamp < valid_to")
-    return inside.select(*keys).distinct()
+        in_force = in_force & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    marked = circles_containing(events, live, "center_lat", "center_lon", "radius_km", limits, mark="in_restricted_zone",
+                                only=in_force)
+    named = reduce(and_, [F.col(c).isNotNull() for c in keys])
+    return marked.withColumn("in_restricted_zone", named & F.col("in_restricted_zone"))
 
 
 def geo_enrich(silver: DataFrame, zones: DataFrame | None = None, places: DataFrame | None = None,
@@ -236,13 +253,12 @@ def geo_enrich(silver: DataFrame, zones: DataFrame | None = None, places: DataFr
                              F.lit("UNKNOWN").alias("country_code"), F.lit("UNKNOWN").alias("city"),
                              F.lit(0.0).alias("distance_to_nearest_office_km"),
                              F.lit(0.0).alias("geographic_risk_score"))
-    in_zone = in_restricted_zone(silver, zones, keys).withColumn("_in_zone", F.lit(True))
-    near = with_nearest(silver, places, "place_id", ("country_code", "city"), "_place", max_place_km)
+    marked = in_restricted_zone(silver, zones, keys)
+    near = with_nearest(marked, places, "place_id", ("country_code", "city"), "_place", max_place_km)
     near = with_nearest(near, pois.filter(F.col("kind") == "office"), "poi_id", name="_office")
-    flag = F.coalesce(F.col("_in_zone"), F.lit(False))
-    return near.join(in_zone, keys, "left").select(
-        *silver.columns, flag.alias("in_restricted_zone"),
+    return near.select(
+        *silver.columns, "in_restricted_zone",
         F.coalesce(F.col("_place.country_code"), F.lit("UNKNOWN")).alias("country_code"),
         F.coalesce(F.col("_place.city"), F.lit("UNKNOWN")).alias("city"),
         F.col("_office.distance_km").alias("distance_to_nearest_office_km"),
-        F.when(flag, 1.0).otherwise(0.0).alias("geographic_risk_score"))
+        F.when(F.col("in_restricted_zone"), 1.0).otherwise(0.0).alias("geographic_risk_score"))

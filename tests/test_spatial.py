@@ -1,5 +1,6 @@
 """Grid spatial joins equal brute force, at the poles and across the date line."""
 
+import datetime as dt
 import math
 import random
 
@@ -90,3 +91,28 @@ def test_each_zone_uses_cells_of_its_own_size(spark):
     cells = spatial.circle_cells(zones, "lat", "lon", "km").groupBy("km").agg({"_size": "max", "_row": "count"}).collect()
     assert {r.km: r["max(_size)"] for r in cells} == {5.0: 0.25, 15000.0: 180.0}
     assert max(r["count(_row)"] for r in cells) <= 9
+
+
+def test_enrichment_marks_restricted_zones_without_moving_events(spark):
+    points = [*made_up_points(), (None, "u1", -17.0, -179.9), (7, None, -17.0, -179.9)]
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
+    # Events made up for the test, at two times; those without an id or user lie in no zone.
+    silver = spark.createDataFrame([(*p, (early, late)[i % 2]) for i, p in enumerate(points)],
+                                   "event_id long, user_id string, latitude double, longitude double, timestamp timestamp")
+    zones = spark.createDataFrame([(*z, dt.datetime(2024, 2, 1) if z[0] == 5 else None, late if z[0] == 1 else None) for z in ZONES],
+                                  "zone_id long, zone_name string, center_lat double, center_lon double, radius_km double, "
+                                  "restricted boolean, valid_from timestamp, valid_to timestamp")
+    places = spark.createDataFrame([(1, "AA", "Town", 0.0, 0.0)], "place_id long, country_code string, city string, lat double, lon double")
+    pois = spark.createDataFrame([(1, "office", 0.0, 0.0)], "poi_id long, kind string, lat double, lon double")
+    for lookup, timed in ((zones.drop("valid_from", "valid_to"), False), (zones, True)):
+        out = spatial.geo_enrich(silver, lookup, places, pois)
+        assert "hashpartitioning(event_id" not in out._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.event_id or -1, r.user_id or "", r.in_restricted_zone, r.geographic_risk_score) for r in out.collect())
+        want = []
+        for i, (e, u, lat, lon) in enumerate(points):
+            held = {z for z, _, clat, clon, rad, closed in ZONES if closed and rad is not None and hav(clat, clon, lat, lon) <= rad}
+            if timed:
+                held -= {1} if i % 2 else {5}  # over by the late events, and not yet begun at the early ones
+            inside = bool(held) and e is not None and u is not None
+            want.append((e or -1, u or "", inside, float(inside)))
+        assert got == sorted(want) and sum(w[2] for w in want) > 20
