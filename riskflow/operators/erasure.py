account_erasure: find the erased devices and events once

Symptom: The devices of the erased accounts were worked out from all location records for each of the four tables, their removed events for two, and every table was shuffled whole to look them up.
Evidence: On 132,560 location and 51,239 WiFi records the job read 1,884,001 rows, shuffled 66 MB and took 2,224 CPU seconds a GB.
Fix: Both short lists are stored once, so Spark knows their size and broadcasts them while they are small. The rows of each table are counted while it is rewritten, not in a scan of its own.
Effect: at 1 GB of input CPU 1498 -> 1375 s, shuffle 7.25 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.55 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6736 -> 5311 s, shuffle 44.27 -> 25.07 GB, spill 0.00 -> 0.00 GB, read 25.62 -> 22.35 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1804 -> 1474 s, shuffle 8.18 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.81 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,28 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from riskflow.sources.tables import stored
+
 
 def _name(user: str = "user_id") -> Column:
     """The account a row names, in one spelling; empty when it names nobody."""
     return F.lower(F.trim(F.coalesce(F.col(user), F.lit(""))))
 
 
-def remaining_rows(tables: dict[str, DataFrame], accounts: Sequence[str]) -> dict[str, DataFrame]:
+def remaining_rows(tables: dict[str, DataFrame], accounts: Sequence[str],
+                   before: dict[str, Observation]) -> dict[str, DataFrame]:
     """Each table without the rows of ``accounts``; other rows are unchanged.
 
     ``tables`` are location_raw, location_score_log, location_labels and
     wifi_raw.  Names count without case and outer spaces.  A device belongs to
     the accounts if its named location records name them and nobody else; its
     unnamed records go too, as do scores and labels of removed events.
+
+    Both lists of keys are found once and stored: they hold only what belongs to
+    ``accounts``, so Spark can usually broadcast them and the tables stay in place.
+    ``before`` gets the ``rows`` of each table when its remaining rows are written.
     """
     wanted = [a.strip(" ").lower() for a in accounts if a.strip(" ")]
     own, nobody = _name().isin(wanted), _name() == ""
     events = tables["location_raw"]
-    devices = events.where("device_id <> ''").groupBy("device_id").agg(
-        F.max(own).alias("own"), F.max(~own & ~nobody).alias("other")).where("own and not other").select("device_id")
+    devices = stored(events.where("device_id <> ''").groupBy("device_id").agg(
+        F.max(own).alias("own"), F.max(~own & ~nobody).alias("other")).where("own and not other").select("device_id"), "own-devices")
 
     def without(rows: DataFrame, keys: DataFrame, key: str, unnamed_only: bool) -> DataFrame:
         marked = rows.join(keys.withColumns({"_hit": F.lit(True)}), key, "left")
@@ -34,9 +41,10 @@ def remaining_rows(tables: dict[str, DataFrame], accounts: Sequence[str]) -> dic
         return marked.withColumn("_gone", gone).select(*rows.columns, "_gone")
 
     marked = without(events, devices, "device_id", True)
-    erased = marked.where("_gone").select("event_id").distinct()
+    erased = stored(marked.where("_gone").select("event_id").distinct(), "erased-events")
     out = {"location_raw": marked}
     for name in ("location_score_log", "location_labels"):
         out[name] = without(tables[name], erased, "event_id", True)
     out["wifi_raw"] = without(tables["wifi_raw"], devices, "device_id", False)
-    return {name: rows.where("not _gone").drop("_gone") for name, rows in out.items()}
+    return {name: rows.observe(before[name], F.count(F.lit(1)).alias("rows")).where("not _gone").drop("_gone")
+            for name, rows in out.items()}
