@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators import quality
 from riskflow.sources.raw import LOCATION_RAW_SCHEMA, WIFI_RAW_SCHEMA
+from riskflow.sources.tables import overwrite_table
 from riskflow.streaming import ingest, jobs, silver
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
@@ -122,6 +123,28 @@ def test_location_refresh_equals_batch_gold(spark, sf_odd):
     assert got.select(rounded).exceptAll(want.select(rounded)).count() == 0
 
 
+def test_refresh_enriches_silver_in_one_pass(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def overwrite(df, path):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return overwrite_table(df, path)
+
+    monkeypatch.setattr(jobs, "overwrite_table", overwrite)
+    # Lookup tables and records made up for the test.
+    zones = spark.createDataFrame([(10.0, 20.0, 5.0, True)], "center_lat double, center_lon double, radius_km double, restricted boolean")
+    places = spark.createDataFrame([(1, "AA", "Town", 10.0, 20.1)], "place_id long, country_code string, city string, lat double, lon double")
+    pois = spark.createDataFrame([(1, "office", 10.0, 20.0)], "poi_id long, kind string, lat double, lon double")
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "layers")
+    for i, rows in enumerate([[loc_row(1, "a", "2024-03-01 01:00:00", "10.0", "20.0", 0)],
+                              [loc_row(1, "a", "2024-03-01 01:00:00", "50.0", "20.0", 1), loc_row(2, "a", "2024-03-01 02:00:00", "50.0", "20.0", 1)]]):
+        spark.createDataFrame(rows, LOCATION_RAW_SCHEMA).write.parquet(f"{landing}/drop={i}")
+        jobs.refresh_location_layers(spark, landing, root, zones, places, pois)
+    found = {(r.event_id, r.in_restricted_zone, r.city) for r in spark.read.parquet(f"{root}/geo_enriched").collect()}
+    assert found == {(1, True, "Town"), (2, False, "UNKNOWN")}
+    assert plans["geo_enriched"].count("FileScan parquet [event_id") == 1
+
+
 def test_wifi_stream_quality_equals_report(spark, sf_odd):
     from riskflow.plans.wifi import wifi_quality_report
 
